@@ -1,13 +1,13 @@
 """Column expressions shared by the jobs."""
 
 from marketfin.functions.calendar import calendar_columns, date_key, utc_date
-from marketfin.functions.numeric import (MONEY, as_double, div, money, pct,
-                                         round_half_up)
+from marketfin.functions.numeric import (MONEY, as_double, mean_of, money, pct,
+                                         ratio, round_half_up)
 from marketfin.functions.parse import (is_blank_id, parse_int, parse_number,
                                        parse_timestamp)
 
 __all__ = [
-    "MONEY", "as_double", "calendar_columns", "date_key", "div", "is_blank_id",
-    "money", "parse_int", "parse_number", "parse_timestamp", "pct",
+    "MONEY", "as_double", "calendar_columns", "date_key", "is_blank_id", "mean_of",
+    "money", "parse_int", "parse_number", "parse_timestamp", "pct", "ratio",
     "round_half_up", "utc_date",
 ]

@@ -14,8 +14,10 @@ from pyspark.sql.types import DecimalType
 
 # Summation type for money: ten decimal places keep every parsed value exact.
 MONEY = DecimalType(38, 10)
-# Working type for ratios and for rounding stored doubles.
+# Working type for rounding stored doubles.
 EXACT = DecimalType(38, 18)
+# Counts as decimals: no fraction, so quotients keep many fractional digits.
+COUNT = DecimalType(20, 0)
 
 
 def _col(c: Column | str) -> Column:
@@ -36,14 +38,24 @@ def round_half_up(c: Column | str, places: int) -> Column:
     return F.round(_col(c).cast(EXACT), places).cast("double")
 
 
-def div(num: Column | str, den: Column | str) -> Column:
-    """Exact decimal quotient; NULL when the denominator is 0 or NULL."""
-    return F.try_divide(_col(num).cast(EXACT), _col(den).cast(EXACT))
+def mean_of(total: Column | str, count: Column | str) -> Column:
+    """A money total divided by a row count, as a decimal with at least ten
+    fractional digits; NULL when the count is 0."""
+    return F.try_divide(_col(total).cast(MONEY), _col(count).cast(COUNT))
+
+
+def ratio(num: Column | str, den: Column | str) -> Column:
+    """num / den in double precision; NULL when den is 0 or NULL."""
+    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
 def pct(num: Column | str, den: Column | str, places: int | None = None) -> Column:
-    """num × 100 / den as a double, optionally rounded half away from zero."""
-    value = F.try_divide(_col(num).cast(EXACT) * F.lit(100), _col(den).cast(EXACT))
-    if places is None:
-        return value.cast("double")
-    return F.round(value, places).cast("double")
+    """num × 100 / den as a double, optionally rounded half away from zero.
+
+    One correctly rounded double division of exact inputs yields the double
+    nearest the true quotient, whose shortest decimal form is the quotient
+    itself whenever that has few digits; rounding that decimal form half up
+    therefore rounds ties the way exact arithmetic does.
+    """
+    value = F.try_divide(_col(num).cast("double") * F.lit(100.0), _col(den).cast("double"))
+    return value if places is None else round_half_up(value, places)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import days_between
-from marketfin.functions.numeric import as_double, div, money
+from marketfin.functions.numeric import as_double, money, ratio
 from marketfin.functions.parse import (is_blank_id, parse_int, parse_number,
                                        parse_timestamp)
 from marketfin.operators.dedup import first_row_per_key
@@ -120,7 +120,7 @@ def clean_items(raw_items: DataFrame) -> DataFrame:
     items = items.where(~is_blank_id("order_id") & (F.col("price") > 0))
     items = items.withColumns({
         "line_total": as_double(money("price") + money("freight_value")),
-        "freight_ratio": as_double(div(money("freight_value"), money("price"))),
+        "freight_ratio": ratio("freight_value", "price"),
     })
     return conform(items, "ods.order_items")
 

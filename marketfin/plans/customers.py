@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfin.functions.numeric import EXACT, money
+from marketfin.functions.numeric import COUNT, MONEY, mean_of, money, pct
 from marketfin.operators.joins import left_join_spread_nulls
 from marketfin.operators.ranking import lower_quantile
 
@@ -35,15 +35,16 @@ def customer_spend(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     agg = paid.groupBy(*keys).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum(money("payment_value")).alias("_total"),
-        F.avg(money("payment_value")).alias("_avg"),
+        F.count("payment_value").alias("_values"),
         F.sum("is_installment").alias("_inst_payments"),
         F.count("is_installment").alias("_inst_rows"),
         F.sum("payment_installments").alias("_inst_sum"),
         F.count("payment_installments").alias("_inst_count"))
     return agg.select(
-        *keys, "total_orders", "_total", "_avg",
-        F.try_divide(F.col("_inst_payments").cast(EXACT) * 100, F.col("_inst_rows").cast(EXACT)).alias("_pct_inst"),
-        F.try_divide(F.col("_inst_sum").cast(EXACT), F.col("_inst_count").cast(EXACT)).alias("_avg_inst"))
+        *keys, "total_orders", "_total", "_values",
+        mean_of("_total", "_values").alias("_avg"),
+        pct("_inst_payments", "_inst_rows").alias("_pct_inst"),
+        mean_of("_inst_sum", "_inst_count").alias("_avg_inst"))
 
 
 def top_quartile(spend: DataFrame, value: str = "_total", q: float = 0.75,
@@ -86,14 +87,22 @@ def customer_recency(fact_orders: DataFrame, payments: DataFrame) -> DataFrame:
             .drop("_newest"))
 
 
-def clv_estimate(avg_payment: str = "_avg", orders: str = "total_orders",
+def clv_estimate(total: str = "_total", values: str = "_values", orders: str = "total_orders",
                  first: str = "first_order_date", last: str = "last_order_date") -> F.Column:
-    """Annualised lifetime value: mean payment × 365 / max(gap, 30), where
-    gap is the mean days between orders, or 180 for a single order.  A NULL
-    gap falls back to the 30-day floor.  Rounded half away from zero."""
-    span = F.datediff(F.to_date(last), F.to_date(first))
-    gap = (F.when(F.col(orders) > 1,
-                  F.try_divide(span.cast(EXACT), (F.col(orders) - 1).cast(EXACT)))
-           .otherwise(F.lit(180).cast(EXACT)))
-    floor_gap = F.greatest(gap, F.lit(30).cast(EXACT))
-    return F.round(F.try_divide(F.col(avg_payment).cast(EXACT) * 365, floor_gap), 2)
+    """Annualised lifetime value, rounded half away from zero:
+    mean payment × 365 / max(gap, 30), where gap is the days from the first
+    to the last order divided by (orders − 1), or 180 for a single order; a
+    NULL gap falls back to the 30-day floor.
+
+    With mean = total / values, each case is one exact decimal division:
+    total·365·(orders−1) / (span·values) when gap ≥ 30, total·365 / (30·values)
+    for a shorter or unknown gap, and total·365 / (180·values) for one order.
+    """
+    n = F.col(orders).cast(COUNT)
+    span = F.datediff(F.to_date(last), F.to_date(first)).cast(COUNT)
+    scaled = F.col(total).cast(MONEY) * F.lit(365)
+    values_n = F.col(values).cast(COUNT)
+    clv = (F.when((n > 1) & (span >= (n - 1) * 30), F.try_divide(scaled * (n - 1), span * values_n))
+           .when(n > 1, F.try_divide(scaled, values_n * 30))
+           .otherwise(F.try_divide(scaled, values_n * 180)))
+    return F.round(clv, 2)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import calendar_columns
-from marketfin.functions.numeric import EXACT, as_double, money, pct
+from marketfin.functions.numeric import EXACT, as_double, mean_of, money, pct
 from marketfin.operators.ranking import ranked_running_total
 from marketfin.plans.customers import (PERSON, clv_estimate, customer_recency,
                                        customer_spend, payments_with_person,
@@ -105,10 +105,10 @@ def mart_geo_payment(fact_payments: DataFrame, dim_customer: DataFrame,
         F.coalesce(F.sum("_hv"), F.lit(0)).alias("high_value_customer_count"))
     out = agg.withColumns({
         "total_payment_value": as_double("_sum"),
-        "avg_payment_value": as_double(F.try_divide(F.col("_sum"), F.col("_values").cast(EXACT))),
+        "avg_payment_value": as_double(mean_of("_sum", "_values")),
         "pct_high_value": pct("high_value_customer_count", "_persons", 2),
-        "avg_lat": as_double(F.try_divide(F.col("_lat_sum"), F.col("_lat_n").cast(EXACT))),
-        "avg_lng": as_double(F.try_divide(F.col("_lng_sum"), F.col("_lng_n").cast(EXACT))),
+        "avg_lat": as_double(F.try_divide(F.col("_lat_sum"), F.col("_lat_n").cast("decimal(20,0)"))),
+        "avg_lng": as_double(F.try_divide(F.col("_lng_sum"), F.col("_lng_n").cast("decimal(20,0)"))),
     })
     return conform(out, "mart.geo_payment")
 
@@ -136,9 +136,7 @@ def mart_installment_impact(fact_payments: DataFrame, fact_orders: DataFrame) ->
         _r("_avg_order", 2).alias("avg_order_value"),
         _r("_avg_inst", 2).alias("avg_installments"),
         _r("_sum", 2).alias("total_revenue"),
-        F.round(F.try_divide(F.round("_sum", 2).cast(EXACT) * 100,
-                             F.sum("_sum").over(everything).cast(EXACT)), 2)
-        .cast("double").alias("pct_of_total_revenue"))
+        pct(F.round("_sum", 2), F.sum("_sum").over(everything), 2).alias("pct_of_total_revenue"))
     return conform(out, "mart.installment_impact")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketfin.functions.numeric import EXACT, money, pct
+from marketfin.functions.numeric import EXACT, mean_of, money, pct
 from marketfin.plans.clean import INSTALLMENT_BUCKETS
 from marketfin.sources.schemas import conform_columns
 
@@ -68,7 +68,7 @@ def card_avg_value_by_bucket(m: DataFrame) -> DataFrame:
     agg = cards.groupBy("installment_bucket").agg(
         F.sum(money("total_payment_value")).alias("_sum"),
         F.sum("total_transactions").alias("_n"))
-    out = agg.withColumn("avg_payment_value", _r(F.try_divide(F.col("_sum"), F.col("_n").cast(EXACT)), 2))
+    out = agg.withColumn("avg_payment_value", _r(mean_of("_sum", "_n"), 2))
     out = out.orderBy(_bucket_order(), "installment_bucket")
     return conform_columns(out, "installment_bucket string, avg_payment_value double")
 
@@ -102,7 +102,7 @@ def state_revenue_overview(m: DataFrame) -> DataFrame:
     out = agg.select(
         "customer_state", "total_transactions",
         _r("_sum", 2).alias("total_revenue"),
-        _r(F.try_divide(F.col("_sum"), F.col("total_transactions").cast(EXACT)), 2).alias("avg_payment_value"),
+        _r(mean_of("_sum", "total_transactions"), 2).alias("avg_payment_value"),
         F.col("_hvc").alias("total_hvc_count"),
         _r("_pct_hv", 2).alias("avg_pct_high_value"),
         _r("_lat", 4).alias("avg_lat"), _r("_lng", 4).alias("avg_lng"))
@@ -148,7 +148,7 @@ def low_aov_states(m: DataFrame) -> DataFrame:
     rows = agg.select(
         "customer_state", "total_transactions",
         _r("_sum", 2).alias("total_revenue"),
-        _r(F.try_divide(F.col("_sum"), F.col("total_transactions").cast(EXACT)), 2).alias("avg_payment_value"),
+        _r(mean_of("_sum", "total_transactions"), 2).alias("avg_payment_value"),
         F.col("_hvc").alias("hvc_count"),
         _r("_lat", 4).alias("lat"), _r("_lng", 4).alias("lng"))
     out = (rows.crossJoin(F.broadcast(benchmark))
@@ -285,7 +285,7 @@ def installment_aov_lift(m: DataFrame) -> DataFrame:
         "installment_bucket",
         _r("avg_payment_value", 2).alias("avg_payment_value"),
         _r(v - b, 2).alias("lift_vs_single_payment"),
-        _r(F.try_divide((v - b) * 100, b), 2).alias("lift_pct"))
+        pct(v - b, b, 2).alias("lift_pct"))
     out = out.orderBy(F.desc_nulls_last("avg_payment_value"), "installment_bucket")
     return conform_columns(out, "installment_bucket string, avg_payment_value double, "
                                 "lift_vs_single_payment double, lift_pct double")
@@ -412,7 +412,8 @@ def gini_coefficient(m: DataFrame) -> DataFrame:
     agg = m.agg(F.sum(weight * x).alias("_weighted"), F.sum(x).alias("_sum"),
                 F.max("total_customers").alias("_n"))
     out = agg.select(_r(
-        F.try_divide(F.col("_weighted") * 2, F.col("_n").cast(EXACT) * F.col("_sum")) - 1, 2)
+        F.try_divide(F.col("_weighted").cast("double") * 2,
+                     F.col("_n").cast("double") * F.col("_sum").cast("double")) - 1, 2)
         .alias("gini_coefficient"))
     return conform_columns(out, "gini_coefficient double")
 
