@@ -11,7 +11,8 @@ _SPREAD = 1024
 
 
 def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str,
-                           right_columns: Sequence[str]) -> DataFrame:
+                           right_columns: Sequence[str],
+                           spread_by: Sequence[str] | None = None) -> DataFrame:
     """``left`` left-joined to ``right`` on ``key``, adding ``right_columns``.
 
     A NULL key never matches, but a hash join still sends every NULL-key row
@@ -19,8 +20,12 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str,
     right row can carry (a flag the right side never has, plus a spread
     derived from the row), so they are distributed evenly and come back with
     NULL right columns.  ``right`` must be unique on ``key``.
+
+    ``spread_by`` names the left columns hashed for the spread (by default
+    all); naming only a row key keeps other columns prunable.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(_SPREAD))
+    spread_cols = list(spread_by) if spread_by else left.columns
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(_SPREAD))
     keyed_left = (left
                   .withColumn("_jk_null", F.col(key).isNull())
                   .withColumn("_jk", F.coalesce(F.col(key), spread.cast("string"))))

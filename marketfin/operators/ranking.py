@@ -97,3 +97,13 @@ def lower_quantile(df: DataFrame, column: str, q: float,
     hit = ranked.where((F.col("_cum") - F.col("_c") < target) & (target <= F.col("_cum")))
     # A global aggregate always yields exactly one row, NULL when empty.
     return hit.agg(F.max("_v").alias(alias))
+
+
+def lower_quantile_value(df: DataFrame, column: str, q: float, exact: bool = True,
+                         accuracy: int = 10000) -> Column:
+    """``lower_quantile`` as a scalar subquery column.
+
+    Spark computes the subquery once, before the query that uses it, and
+    drops it altogether when no output column depends on it.
+    """
+    return lower_quantile(df, column, q, exact=exact, accuracy=accuracy).scalar()

@@ -16,7 +16,7 @@ from marketfin.functions.numeric import as_double, money, ratio
 from marketfin.functions.parse import (is_blank_id, parse_int, parse_number,
                                        parse_timestamp)
 from marketfin.operators.dedup import first_row_per_key
-from marketfin.operators.ranking import lower_quantile
+from marketfin.operators.ranking import lower_quantile_value
 from marketfin.sources.schemas import conform
 
 # The order statuses the marketplace uses, compared exactly.
@@ -78,11 +78,9 @@ def installment_features(payments: DataFrame) -> DataFrame:
 def flag_high_value_payments(payments: DataFrame, q: float = 0.75, exact: bool = True) -> DataFrame:
     """``is_high_value_payment`` = 1 when the value is at least the lower
     ``q``-quantile of all non-NULL payment values, else 0."""
-    threshold = lower_quantile(payments, "payment_value", q, exact=exact)
-    flagged = payments.crossJoin(F.broadcast(threshold)).withColumn(
-        "is_high_value_payment",
-        F.when(F.col("payment_value") >= F.col("threshold"), 1).otherwise(0))
-    return flagged.drop("threshold")
+    threshold = lower_quantile_value(payments, "payment_value", q, exact=exact)
+    return payments.withColumn(
+        "is_high_value_payment", F.when(F.col("payment_value") >= threshold, 1).otherwise(0))
 
 
 def clean_payments(raw_payments: DataFrame, high_value_quantile: float = 0.75,

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from marketfin.functions.numeric import COUNT, MONEY, mean_of, money, pct
 from marketfin.operators.joins import left_join_spread_nulls
-from marketfin.operators.ranking import lower_quantile
+from marketfin.operators.ranking import lower_quantile_value
 
 PERSON = "customer_unique_id"
 
 
 def payments_with_person(fact_payments: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Payment fact rows with the paying person (NULL when unknown)."""
-    return left_join_spread_nulls(fact_payments, dim_customer, "customer_id", [PERSON])
+    return left_join_spread_nulls(fact_payments, dim_customer, "customer_id", [PERSON],
+                                  spread_by=["order_id", "payment_sequential"])
 
 
 def customer_spend(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,10 +52,7 @@ def top_quartile(spend: DataFrame, value: str = "_total", q: float = 0.75,
                  exact: bool = True) -> DataFrame:
     """Rows whose ``value`` is at least the lower ``q``-quantile of all
     rows' values, ties included."""
-    threshold = lower_quantile(spend, value, q, alias="_threshold", exact=exact)
-    return (spend.crossJoin(F.broadcast(threshold))
-            .where(F.col(value) >= F.col("_threshold"))
-            .drop("_threshold"))
+    return spend.where(F.col(value) >= lower_quantile_value(spend, value, q, exact=exact))
 
 
 def preferred_payment_type(payments: DataFrame) -> DataFrame:
@@ -81,10 +79,8 @@ def customer_recency(fact_orders: DataFrame, payments: DataFrame) -> DataFrame:
     per_person = dated.groupBy(PERSON).agg(
         F.min("date_id").alias("first_order_date"),
         F.max("date_id").alias("last_order_date"))
-    newest = fact_orders.agg(F.max("date_id").alias("_newest"))
-    return (per_person.crossJoin(F.broadcast(newest))
-            .withColumn("recency_days", F.datediff(F.to_date("_newest"), F.to_date("last_order_date")))
-            .drop("_newest"))
+    newest = fact_orders.agg(F.max("date_id")).scalar()
+    return per_person.withColumn("recency_days", F.datediff(F.to_date(newest), F.to_date("last_order_date")))
 
 
 def clv_estimate(total: str = "_total", values: str = "_values", orders: str = "total_orders",

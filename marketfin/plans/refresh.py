@@ -89,10 +89,10 @@ def revenue_reconciliation(fact_payments: DataFrame, dim_customer: DataFrame,
     """Σ stored revenue of each restating mart against Σ payment_value of
     the payment fact (only payments with a known person for the
     concentration mart), within a per-row rounding allowance."""
-    expected = fact_payments.agg(F.sum(money("payment_value")).cast("double").alias("_all"))
+    expected = fact_payments.agg(F.sum(money("payment_value")).cast("double")).scalar()
     expected_person = (payments_with_person(fact_payments, dim_customer)
                        .where(F.col(PERSON).isNotNull())
-                       .agg(F.sum(money("payment_value")).cast("double").alias("_person")))
+                       .agg(F.sum(money("payment_value")).cast("double")).scalar())
     column = {"installment_impact": "total_revenue"}
     parts = [df.agg(F.sum(money(column.get(source, "total_payment_value"))).cast("double").alias("mart_revenue"),
                     F.count(F.lit(1)).alias("rows"))
@@ -101,8 +101,7 @@ def revenue_reconciliation(fact_payments: DataFrame, dim_customer: DataFrame,
     sums = parts[0]
     for p in parts[1:]:
         sums = sums.unionByName(p)
-    joined = sums.crossJoin(F.broadcast(expected)).crossJoin(F.broadcast(expected_person))
-    exp = F.when(F.col("source") == "revenue_concentration", F.col("_person")).otherwise(F.col("_all"))
-    return joined.select(
+    exp = F.when(F.col("source") == "revenue_concentration", expected_person).otherwise(expected)
+    return sums.select(
         "source", "mart_revenue", exp.alias("expected_revenue"), "rows",
         (F.abs(F.col("mart_revenue") - exp) <= F.col("rows") * 0.005 + F.abs(exp) * 1e-6).alias("agrees"))

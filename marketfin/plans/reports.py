@@ -144,15 +144,14 @@ def low_aov_states(m: DataFrame) -> DataFrame:
     """States whose rounded mean payment is below the unweighted mean of the
     mart rows' mean payments, by transaction volume (volume does not filter)."""
     agg = _state_rollup(m)
-    benchmark = m.agg(F.avg(F.col("avg_payment_value").cast(EXACT)).alias("_benchmark"))
+    benchmark = m.agg(F.avg(F.col("avg_payment_value").cast(EXACT))).scalar()
     rows = agg.select(
         "customer_state", "total_transactions",
         _r("_sum", 2).alias("total_revenue"),
         _r(mean_of("_sum", "total_transactions"), 2).alias("avg_payment_value"),
         F.col("_hvc").alias("hvc_count"),
         _r("_lat", 4).alias("lat"), _r("_lng", 4).alias("lng"))
-    out = (rows.crossJoin(F.broadcast(benchmark))
-           .where(F.col("avg_payment_value").cast(EXACT) < F.col("_benchmark")))
+    out = rows.where(F.col("avg_payment_value").cast(EXACT) < benchmark)
     out = out.orderBy(F.desc("total_transactions"), F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_state string, total_transactions bigint, total_revenue double, "
                                 "avg_payment_value double, hvc_count bigint, lat double, lng double")
@@ -215,14 +214,14 @@ def hvc_payment_preference(m: DataFrame) -> DataFrame:
 def hvc_buyer_segments(m: DataFrame) -> DataFrame:
     """Label each high-value row by frequency (≥ 2 orders) and basket
     (mean payment ≥ the mart-wide mean of mean payments)."""
-    mean_basket = m.agg(F.avg(F.col("avg_payment_value").cast(EXACT)).alias("_m"))
+    mean_basket = m.agg(F.avg(F.col("avg_payment_value").cast(EXACT))).scalar()
     high_freq = F.col("total_orders") >= 2
-    high_basket = F.col("avg_payment_value").cast(EXACT) >= F.col("_m")
+    high_basket = F.col("avg_payment_value").cast(EXACT) >= mean_basket
     label = (F.when(high_freq & high_basket, "High Frequency + High Basket")
              .when(high_freq & ~high_basket, "High Frequency + Low Basket")
              .when(~high_freq & high_basket, "Low Frequency + High Basket")
              .otherwise("Low Frequency + Low Basket"))
-    out = m.crossJoin(F.broadcast(mean_basket)).withColumn("buyer_type", label)
+    out = m.withColumn("buyer_type", label)
     out = out.orderBy(F.desc_nulls_last("total_payment_value"), "customer_unique_id",
                       F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_unique_id string, customer_state string, total_orders bigint, "

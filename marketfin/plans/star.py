@@ -81,5 +81,6 @@ def fact_payments(payments: DataFrame, orders: DataFrame, customers: DataFrame,
     with_orders = (payments.join(order_side, "order_id", "left")
                    .join(order_totals, "order_id", "left"))
     with_customers = left_join_spread_nulls(
-        with_orders, customers, "customer_id", ["customer_state", "lat", "lng"])
+        with_orders, customers, "customer_id", ["customer_state", "lat", "lng"],
+        spread_by=["order_id", "payment_sequential"])
     return conform(with_customers, "dwh.fact_payments")

@@ -98,7 +98,9 @@ def load_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> R
         if fmt == "csv":
             frames[export] = read_raw_csv(spark, path, table)
         else:
-            frames[export] = bind_by_name(spark.read.parquet(path), table)
+            # Parquet resolves columns by name, so declaring the all-text
+            # schema binds by name and spares a footer-reading job per table.
+            frames[export] = spark.read.schema(TABLES[table]).parquet(path)
     return RawTables.from_export_names(frames)
 
 
