@@ -78,7 +78,7 @@ def lower_quantile(df: DataFrame, column: str, q: float,
 
     The lower quantile is the smallest value with at least ``q`` of the
     non-NULL values at or below it, i.e. the value of ascending rank
-    ⌈q·n⌉; it is always an observed value and never interpolated.  The result
+    max(⌈q·n⌉, 1); it is always an observed value and never interpolated.  The result
     is NULL when there is no non-NULL value.
 
     ``exact=True`` counts each distinct value once (a partial aggregation, so
@@ -93,7 +93,8 @@ def lower_quantile(df: DataFrame, column: str, q: float,
     counts = values.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     ranked = ranked_running_total(counts, [F.col("_v").asc()], "_c",
                                   running_col="_cum", total_col="_n")
-    target = F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(repr(float(q))).cast("decimal(20,18)"))
+    target = F.greatest(F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(repr(float(q))).cast("decimal(20,18)")),
+                        F.lit(1))
     hit = ranked.where((F.col("_cum") - F.col("_c") < target) & (target <= F.col("_cum")))
     # A global aggregate always yields exactly one row, NULL when empty.
     return hit.agg(F.max("_v").alias(alias))

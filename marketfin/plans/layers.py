@@ -1,5 +1,9 @@
 """The refresh's layers wired together as lazy DataFrames.
 
+Marts that read no customer attribute are given the cleaned payments (with
+the purchase date key where needed) instead of the payment fact: the rows
+are the same, and their plans never scan customers or geolocation.
+
 ``Layers`` builds every table of the refresh from the nine raw tables without
 running anything: each property is a DataFrame whose plan reaches back to the
 raw scans, and Spark reuses shuffles that several branches share.  The full
@@ -67,6 +71,12 @@ class Layers:
     def fact_orders(self) -> DataFrame:
         return star.fact_orders(self.clean_orders, self.order_item_totals)
 
+    @cached_property
+    def payments_dated(self) -> DataFrame:
+        """Cleaned payments with their order's purchase date key: the rows
+        of the payment fact with the columns the payment summary reads."""
+        return self.clean_payments.join(self.fact_orders.select("order_id", "date_id"), "order_id", "left")
+
     @cached_property
     def fact_payments(self) -> DataFrame:
         return star.fact_payments(self.clean_payments, self.clean_orders,
@@ -75,7 +85,7 @@ class Layers:
     # Marts.
     @cached_property
     def mart_payment_summary(self) -> DataFrame:
-        return marts.mart_payment_summary(self.fact_payments)
+        return marts.mart_payment_summary(self.payments_dated)
 
     @cached_property
     def mart_high_value_customers(self) -> DataFrame:
@@ -88,7 +98,7 @@ class Layers:
 
     @cached_property
     def mart_installment_impact(self) -> DataFrame:
-        return marts.mart_installment_impact(self.fact_payments, self.fact_orders)
+        return marts.mart_installment_impact(self.clean_payments, self.fact_orders)
 
     @cached_property
     def mart_revenue_concentration(self) -> DataFrame:
@@ -96,8 +106,8 @@ class Layers:
 
     @cached_property
     def mart_payment_distribution(self) -> DataFrame:
-        return marts.mart_payment_distribution(self.fact_payments)
+        return marts.mart_payment_distribution(self.clean_payments)
 
     @cached_property
     def mart_revenue_leakage(self) -> DataFrame:
-        return marts.mart_revenue_leakage(self.fact_payments, self.fact_orders)
+        return marts.mart_revenue_leakage(self.clean_payments, self.fact_orders)

@@ -26,6 +26,9 @@ def _r(c, places: int):
 def mart_payment_summary(fact_payments: DataFrame) -> DataFrame:
     """Payment mix by type, installment bucket and purchase month.
 
+    Reads payment_type, installment_bucket, date_id, payment_value and
+    is_installment of the payment fact's rows.
+
     Year, month and month name are the date dimension's attributes of each
     payment's ``date_id``; they are derived from the key with the same
     calendar function that builds the dimension, which gives the same values
@@ -115,7 +118,8 @@ def mart_geo_payment(fact_payments: DataFrame, dim_customer: DataFrame,
 
 def mart_installment_impact(fact_payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Payment size, order value (items without freight) and revenue share
-    by installment bucket.
+    by installment bucket, over the payment fact's rows (or the cleaned
+    payments, which are the same rows).
 
     The grand total for the revenue share is taken over the bucket rows,
     of which there are at most five.
@@ -170,7 +174,8 @@ def mart_revenue_concentration(fact_payments: DataFrame, dim_customer: DataFrame
 
 
 def mart_payment_distribution(fact_payments: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Payment value distribution per type.
+    """Payment value distribution per type, over the payment fact's rows
+    (the cleaned payments hold the same rows and values).
 
     The five percentiles come from one mergeable quantile sketch per type
     (rank error at most n / ``accuracy``), never interpolated.
@@ -195,7 +200,8 @@ def mart_payment_distribution(fact_payments: DataFrame, accuracy: int = 10000) -
 
 def mart_revenue_leakage(fact_payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Payments by order status and type, every status included; payments
-    of unknown orders form the NULL status group."""
+    of unknown orders form the NULL status group.  Reads the payment fact's
+    rows (or the cleaned payments, which are the same rows)."""
     statuses = fact_orders.select("order_id", "order_status")
     joined = fact_payments.join(statuses, "order_id", "left")
     agg = joined.groupBy("order_status", "payment_type").agg(

@@ -65,21 +65,31 @@ def fact_orders(orders: DataFrame, totals: DataFrame) -> DataFrame:
     return conform(joined, "dwh.fact_orders")
 
 
+def payments_with_orders(payments: DataFrame, orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every cleaned payment with its order's customer id, purchase date key
+    and order total *with* freight; the order-level part of the payment fact.
+
+    Marts that read no customer attribute use this directly: it has the same
+    rows as the payment fact and spares the customer and geolocation scans.
+    Both joins are on ``order_id`` and share one partitioning.
+    """
+    order_side = orders.select(
+        "order_id", "customer_id", date_key("order_purchase_timestamp").alias("date_id"))
+    order_totals = totals.select("order_id", F.col("total_order_revenue").alias("total_order_value"))
+    return (payments.join(order_side, "order_id", "left")
+            .join(order_totals, "order_id", "left"))
+
+
 def fact_payments(payments: DataFrame, orders: DataFrame, customers: DataFrame,
                   totals: DataFrame) -> DataFrame:
     """Every cleaned payment, payments of unknown orders included, with its
     order's customer and purchase date, the order total *with* freight, and
     the customer's state and coordinates.
 
-    Both order-keyed joins come first so they share one partitioning on
-    ``order_id``; payments of unknown orders then carry a NULL customer id,
-    which the customer join spreads instead of piling onto one task.
+    Payments of unknown orders carry a NULL customer id, which the customer
+    join spreads over many tasks instead of piling onto one.
     """
-    order_side = orders.select(
-        "order_id", "customer_id", date_key("order_purchase_timestamp").alias("date_id"))
-    order_totals = totals.select("order_id", F.col("total_order_revenue").alias("total_order_value"))
-    with_orders = (payments.join(order_side, "order_id", "left")
-                   .join(order_totals, "order_id", "left"))
+    with_orders = payments_with_orders(payments, orders, totals)
     with_customers = left_join_spread_nulls(
         with_orders, customers, "customer_id", ["customer_state", "lat", "lng"],
         spread_by=["order_id", "payment_sequential"])
