@@ -31,3 +31,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return f"{data_root()}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return f"{data_root()}/odd"

@@ -16,9 +16,24 @@ def con(small_dir):
     return duck(small_dir)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, small_dir, con, name):
-    df = getattr(jobs, name)(spark, small_dir)
+    check(spark, small_dir, con, name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    check(spark, odd_dir, odd_con, name)
+
+
+def check(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
     columns, expected = duck_rows(con, reference.statement(name))
     assert df.columns == columns
     actual = [tuple(r) for r in df.collect()]
