@@ -2,19 +2,26 @@
 
 Each function takes a session and the folder holding the nine exports as
 Parquet (``raw_orders.parquet`` and so on) and returns the job's result as a
-lazy DataFrame: the cleaned tables, the star schema, the marts, the
-dashboard reports, the profiling queries, the quality gate and the full
-refresh.  They are thin: each wires ``Layers`` to one function of ``plans``.
+DataFrame: the cleaned tables, the star schema, the marts, the dashboard
+reports, the profiling queries, the quality gate and the full refresh.  They
+are thin: each wires ``Layers`` to one function of ``plans``.
+
+Within one Spark application, jobs over the same folder share their layers:
+each cleaned table, dimension, fact and mart is written once as Parquet
+under the session's shared work folder when a job first needs it, and later
+jobs read that copy, as dashboards read marts.  ``forget`` drops the
+association (for example after the exports change).
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfin.plans import profiling, reports
-from marketfin.plans.layers import Layers
+from marketfin.plans.layers import Layers, parquet_keeper
 from marketfin.plans.quality import quality_gate as _quality_gate
 from marketfin.plans.refresh import full_refresh as _full_refresh
 from marketfin.plans.refresh import revenue_reconciliation as _reconciliation
@@ -22,19 +29,33 @@ from marketfin.session import checkpoint_root
 from marketfin.sources.raw import load_raw_tables
 
 
+_SHARED: dict[tuple[str, str], Layers] = {}
+
+
 def _layers(spark: SparkSession, folder: str) -> Layers:
-    return Layers.from_folder(spark, folder)
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _SHARED:
+        root = f"{work_root(spark)}/layers-{uuid.uuid4().hex[:12]}"
+        _SHARED[key] = Layers.from_folder(spark, folder, keep=parquet_keeper(spark, root))
+    return _SHARED[key]
+
+
+def forget(spark: SparkSession, folder: str) -> None:
+    """Stop reusing the layers built from ``folder`` in this application."""
+    _SHARED.pop((spark.sparkContext.applicationId, folder), None)
 
 
 def work_root(spark: SparkSession) -> str:
     """Where jobs keep the tables they write: under the cluster's shared
     checkpoint folder.  Only a local-mode session, which has no cluster,
-    may fall back to a fresh local folder."""
+    may get a fresh local folder, set as its checkpoint folder."""
     root = checkpoint_root(spark)
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="marketfin-")
+        root = tempfile.mkdtemp(prefix="marketfin-")
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir() or root
     raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 

@@ -12,6 +12,7 @@ refresh instead writes each layer and reads it back (see ``refresh``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,36 @@ from marketfin.plans import clean, marts, star
 from marketfin.sources.raw import RawTables, load_raw_tables
 
 
+Keeper = Callable[[DataFrame, str], DataFrame]
+
+
+def parquet_keeper(spark: SparkSession, root: str) -> Keeper:
+    """Write each layer once as Parquet under ``root`` and read it back.
+
+    Later jobs then scan the written table (with column pruning) instead of
+    recomputing its lineage, and the lineage of every job stays short.
+    ``root`` should be a folder shared by the cluster.
+    """
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{root.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return keep
+
+
 class Layers:
-    def __init__(self, raw: RawTables, exact_thresholds: bool = True):
+    """Every table of the refresh, built on first use.
+
+    Without a ``keep`` function each table is a lazy plan over the raw
+    tables.  With one (for example ``parquet_keeper``), each table is
+    materialized when first used and later tables build on the stored copy.
+    """
+
+    def __init__(self, raw: RawTables, exact_thresholds: bool = True, keep: Keeper | None = None):
         self.raw = raw
         self.exact = exact_thresholds
+        self._keep = keep or (lambda df, name: df)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet", **kwargs) -> "Layers":
@@ -32,44 +59,46 @@ class Layers:
     # Cleaned layer.
     @cached_property
     def clean_orders(self) -> DataFrame:
-        return clean.clean_orders(self.raw.orders)
+        return self._keep(clean.clean_orders(self.raw.orders), "clean_orders")
 
     @cached_property
     def clean_payments(self) -> DataFrame:
-        return clean.clean_payments(self.raw.order_payments, exact=self.exact)
+        return self._keep(clean.clean_payments(self.raw.order_payments, exact=self.exact),
+                          "clean_payments")
 
     @cached_property
     def clean_items(self) -> DataFrame:
-        return clean.clean_items(self.raw.order_items)
+        return self._keep(clean.clean_items(self.raw.order_items), "clean_items")
 
     @cached_property
     def zip_centroids(self) -> DataFrame:
-        return clean.zip_centroids(self.raw.geolocation)
+        return self._keep(clean.zip_centroids(self.raw.geolocation), "zip_centroids")
 
     @cached_property
     def clean_customers(self) -> DataFrame:
-        return clean.clean_customers(self.raw.customers, self.zip_centroids)
+        return self._keep(clean.clean_customers(self.raw.customers, self.zip_centroids),
+                          "clean_customers")
 
     # Star schema.
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return star.dim_customer(self.clean_customers)
+        return self._keep(star.dim_customer(self.clean_customers), "dim_customer")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.clean_orders)
+        return self._keep(star.dim_date(self.clean_orders), "dim_date")
 
     @cached_property
     def dim_payment_method(self) -> DataFrame:
-        return star.dim_payment_method(self.clean_payments)
+        return self._keep(star.dim_payment_method(self.clean_payments), "dim_payment_method")
 
     @cached_property
     def order_item_totals(self) -> DataFrame:
-        return star.order_item_totals(self.clean_items)
+        return self._keep(star.order_item_totals(self.clean_items), "order_item_totals")
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.fact_orders(self.clean_orders, self.order_item_totals)
+        return self._keep(star.fact_orders(self.clean_orders, self.order_item_totals), "fact_orders")
 
     @cached_property
     def payments_dated(self) -> DataFrame:
@@ -79,35 +108,41 @@ class Layers:
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return star.fact_payments(self.clean_payments, self.clean_orders,
-                                  self.clean_customers, self.order_item_totals)
+        return self._keep(star.fact_payments(self.clean_payments, self.clean_orders,
+                                             self.clean_customers, self.order_item_totals),
+                          "fact_payments")
 
     # Marts.
     @cached_property
     def mart_payment_summary(self) -> DataFrame:
-        return marts.mart_payment_summary(self.payments_dated)
+        return self._keep(marts.mart_payment_summary(self.payments_dated), "mart_payment_summary")
 
     @cached_property
     def mart_high_value_customers(self) -> DataFrame:
-        return marts.mart_high_value_customers(self.fact_payments, self.dim_customer,
-                                               self.fact_orders, exact=self.exact)
+        return self._keep(marts.mart_high_value_customers(self.fact_payments, self.dim_customer,
+                                                          self.fact_orders, exact=self.exact),
+                          "mart_high_value_customers")
 
     @cached_property
     def mart_geo_payment(self) -> DataFrame:
-        return marts.mart_geo_payment(self.fact_payments, self.dim_customer, exact=self.exact)
+        return self._keep(marts.mart_geo_payment(self.fact_payments, self.dim_customer, exact=self.exact),
+                          "mart_geo_payment")
 
     @cached_property
     def mart_installment_impact(self) -> DataFrame:
-        return marts.mart_installment_impact(self.clean_payments, self.fact_orders)
+        return self._keep(marts.mart_installment_impact(self.clean_payments, self.fact_orders),
+                          "mart_installment_impact")
 
     @cached_property
     def mart_revenue_concentration(self) -> DataFrame:
-        return marts.mart_revenue_concentration(self.fact_payments, self.dim_customer)
+        return self._keep(marts.mart_revenue_concentration(self.fact_payments, self.dim_customer),
+                          "mart_revenue_concentration")
 
     @cached_property
     def mart_payment_distribution(self) -> DataFrame:
-        return marts.mart_payment_distribution(self.clean_payments)
+        return self._keep(marts.mart_payment_distribution(self.clean_payments),
+                          "mart_payment_distribution")
 
     @cached_property
     def mart_revenue_leakage(self) -> DataFrame:
-        return marts.mart_revenue_leakage(self.clean_payments, self.fact_orders)
+        return self._keep(marts.mart_revenue_leakage(self.clean_payments, self.fact_orders), "mart_revenue_leakage")

@@ -18,6 +18,7 @@ from marketfin.plans import clean, marts, star
 from marketfin.plans.customers import PERSON, payments_with_person
 from marketfin.plans.quality import Rules, gate_passed, quality_gate
 from marketfin.sources.raw import RAW_TABLES, RawTables, load_raw_tables
+from marketfin.sources.schemas import TABLES
 from marketfin.sources.warehouse import Warehouse
 
 # Sort keys for each written table: rows are ordered within files only.
@@ -30,7 +31,7 @@ _SORT = {
 
 
 def _counts(warehouse: Warehouse) -> DataFrame:
-    parts = [warehouse.read(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [warehouse.read(layer, name, TABLES.get(f"{layer}.{name}")).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(f"{layer}.{name}").alias("table_name"), "row_count")
              for layer, name in warehouse.written]
     out = parts[0]
@@ -52,7 +53,7 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
 
     def put(df: DataFrame, layer: str, name: str) -> DataFrame:
         wh.write(df, layer, name, _SORT.get((layer, name)))
-        return wh.read(layer, name)
+        return wh.read(layer, name, df.schema)
 
     exports = load_raw_tables(spark, source_dir, fmt).by_export_name()
     raw = RawTables.from_export_names({

@@ -116,7 +116,7 @@ def ingest_raw(spark: SparkSession, source_dir: str, warehouse, fmt: str = "csv"
     for export, table in RAW_TABLES.items():
         layer, name = table.split(".", 1)
         warehouse.write(raw.by_export_name()[export], layer, name)
-        counts.append(warehouse.read(layer, name)
+        counts.append(warehouse.read(layer, name, TABLES[table])
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(export).alias("table_name"), "row_count"))
     result = counts[0]

@@ -48,8 +48,11 @@ class Warehouse:
         if (layer, name) not in self.written:
             self.written.append((layer, name))
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+    def read(self, layer: str, name: str, schema=None) -> DataFrame:
+        """Read a table of this refresh; a known ``schema`` spares the
+        footer-reading job that schema inference would run."""
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(layer, name))
 
     def publish(self) -> None:
         marker = self.spark.createDataFrame([(self.refresh_id,)], "refresh_id string")
