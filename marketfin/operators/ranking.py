@@ -5,7 +5,9 @@ A window with an ORDER BY and no PARTITION BY makes Spark move every row to
 one task.  Here the rows are range-partitioned on the full sort order
 instead: each range partition is a contiguous slice of the global order, so
 ranks and running sums are computed inside each slice and then shifted by the
-row count and total of all earlier slices.  Those per-slice figures form a
+row count and total of all earlier slices.  The sliced rows are checkpointed
+(to the folder named by ``spark.checkpoint.dir``) so that every use sees the
+same slices; this also cuts the lineage there.  Those per-slice figures form a
 table with one row per slice, which is small by construction and is broadcast
 back.  Because the sort order includes tie-breakers, one value shared by a
 third of all rows is still cut across many slices.
@@ -38,11 +40,16 @@ def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
     """
     order = list(order)
     n = _slices(df, partitions)
-    # A repartition with an explicit partition count is never coalesced by
-    # adaptive execution, so the partition id is exactly the slice index and
-    # every branch that reads the slices sees the same ids.
+    # Range bounds come from sampling the input, and the order in which
+    # shuffled rows arrive is not fixed, so two evaluations of the same range
+    # repartition may cut different slices.  The slice ranks and the slice
+    # totals below must see the same slices, so the sliced rows are written
+    # once to the session's checkpoint folder and both read that copy.  (A
+    # repartition with an explicit count is never coalesced by adaptive
+    # execution, so the partition id is the slice index.)
     sliced = (df.repartitionByRange(n, *order)
-                .withColumn("_slice", F.spark_partition_id()))
+                .withColumn("_slice", F.spark_partition_id())
+                .checkpoint(eager=True))
     in_slice = Window.partitionBy("_slice").orderBy(*order)
     local = (sliced
              .withColumn("_rank_in_slice", F.row_number().over(in_slice))

@@ -1,5 +1,7 @@
 """Physical plans have the shape the jobs rely on at scale."""
 
+import re
+
 from marketfin.plans.layers import Layers
 from marketfin.plans.quality import quality_gate
 from marketfin.sources.raw import load_raw_tables
@@ -26,10 +28,11 @@ def test_jobs_run_without_python_evaluation(spark, small_dir):
 def test_concentration_ranks_in_slices_not_one_partition(spark, small_dir):
     df = lazy(spark, small_dir).mart_revenue_concentration
     df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
-    logical = df._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "spark_partition_id" in logical
+    plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
+    # Ranks are numbered inside range slices; the only unpartitioned
+    # windows run over the per-slice table.
+    assert "windowspecdefinition(_slice, _spend DESC NULLS LAST" in plan
+    assert "windowspecdefinition(_spend" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
