@@ -10,6 +10,9 @@ refresh is published only when all 25 tables are written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,17 @@ _SORT = {
 }
 
 
+# Every table of a refresh, in dependency order.
+_ORDER = [
+    "raw.orders", "raw.order_payments", "raw.order_items", "raw.customers", "raw.geolocation",
+    "raw.order_reviews", "raw.products", "raw.sellers", "raw.product_category_translation",
+    "ods.orders", "ods.order_payments", "ods.order_items", "ods.customers",
+    "dwh.dim_customer", "dwh.dim_date", "dwh.dim_payment_method", "dwh.fact_orders", "dwh.fact_payments",
+    "mart.payment_summary", "mart.high_value_customers", "mart.geo_payment", "mart.installment_impact",
+    "mart.revenue_concentration", "mart.payment_distribution", "mart.revenue_leakage",
+]
+
+
 def _counts(warehouse: Warehouse) -> DataFrame:
     parts = [warehouse.read(layer, name, TABLES.get(f"{layer}.{name}")).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(f"{layer}.{name}").alias("table_name"), "row_count")
@@ -42,45 +56,63 @@ def _counts(warehouse: Warehouse) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
                  fmt: str = "csv", rules: Rules | None = None,
-                 refresh_id: str | None = None) -> DataFrame:
+                 refresh_id: str | None = None, parallel_jobs: int = 8) -> DataFrame:
     """Ingest, gate, clean, model and aggregate; publish when complete.
 
     Returns one row per written table (``layer.name``, ``row_count``).  When
     a row-count rule fails, only the raw layer is written, the refresh is not
     published and only the raw tables are listed.
+
+    Tables of one layer do not depend on each other, so each layer's writes
+    run as concurrent Spark jobs (up to ``parallel_jobs``), sharing the
+    cluster instead of queueing behind one another.
     """
     wh = Warehouse(spark, warehouse_root, refresh_id)
 
-    def put(df: DataFrame, layer: str, name: str) -> DataFrame:
-        wh.write(df, layer, name, _SORT.get((layer, name)))
-        return wh.read(layer, name, df.schema)
+    def put_all(tasks: dict[tuple[str, str], Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        def run(key):
+            layer, name = key
+            df = tasks[key]()
+            wh.write(df, layer, name, _SORT.get(key))
+            return name, wh.read(layer, name, df.schema)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(tasks)))) as pool:
+            done = dict(pool.map(run, list(tasks)))
+        # Keep the listing in dependency order, whatever order threads finished in.
+        wh.written.sort(key=lambda t: _ORDER.index(f"{t[0]}.{t[1]}"))
+        return done
 
     exports = load_raw_tables(spark, source_dir, fmt).by_export_name()
-    raw = RawTables.from_export_names({
-        export: put(exports[export], *table.split(".", 1)) for export, table in RAW_TABLES.items()})
+    raw_tables = put_all({tuple(table.split(".", 1)): (lambda e=export: exports[e])
+                          for export, table in RAW_TABLES.items()})
+    raw = RawTables(**raw_tables)
     if not gate_passed(quality_gate(raw, rules)):
         return _counts(wh)
 
-    orders = put(clean.clean_orders(raw.orders), "ods", "orders")
-    payments = put(clean.clean_payments(raw.order_payments), "ods", "order_payments")
-    items = put(clean.clean_items(raw.order_items), "ods", "order_items")
-    customers = put(clean.clean_customers(raw.customers, clean.zip_centroids(raw.geolocation)),
-                    "ods", "customers")
-
-    dim_customer = put(star.dim_customer(customers), "dwh", "dim_customer")
-    put(star.dim_date(orders), "dwh", "dim_date")
-    put(star.dim_payment_method(payments), "dwh", "dim_payment_method")
-    totals = star.order_item_totals(items)
-    fact_orders = put(star.fact_orders(orders, totals), "dwh", "fact_orders")
-    fact_payments = put(star.fact_payments(payments, orders, customers, totals), "dwh", "fact_payments")
-
-    put(marts.mart_payment_summary(fact_payments), "mart", "payment_summary")
-    put(marts.mart_high_value_customers(fact_payments, dim_customer, fact_orders), "mart", "high_value_customers")
-    put(marts.mart_geo_payment(fact_payments, dim_customer), "mart", "geo_payment")
-    put(marts.mart_installment_impact(fact_payments, fact_orders), "mart", "installment_impact")
-    put(marts.mart_revenue_concentration(fact_payments, dim_customer), "mart", "revenue_concentration")
-    put(marts.mart_payment_distribution(fact_payments), "mart", "payment_distribution")
-    put(marts.mart_revenue_leakage(fact_payments, fact_orders), "mart", "revenue_leakage")
+    ods = put_all({
+        ("ods", "orders"): lambda: clean.clean_orders(raw.orders),
+        ("ods", "order_payments"): lambda: clean.clean_payments(raw.order_payments),
+        ("ods", "order_items"): lambda: clean.clean_items(raw.order_items),
+        ("ods", "customers"): lambda: clean.clean_customers(raw.customers, clean.zip_centroids(raw.geolocation)),
+    })
+    totals = star.order_item_totals(ods["order_items"])
+    dwh = put_all({
+        ("dwh", "dim_customer"): lambda: star.dim_customer(ods["customers"]),
+        ("dwh", "dim_date"): lambda: star.dim_date(ods["orders"]),
+        ("dwh", "dim_payment_method"): lambda: star.dim_payment_method(ods["order_payments"]),
+        ("dwh", "fact_orders"): lambda: star.fact_orders(ods["orders"], totals),
+        ("dwh", "fact_payments"): lambda: star.fact_payments(ods["order_payments"], ods["orders"],
+                                                             ods["customers"], totals),
+    })
+    fp, fo, dc = dwh["fact_payments"], dwh["fact_orders"], dwh["dim_customer"]
+    put_all({
+        ("mart", "payment_summary"): lambda: marts.mart_payment_summary(fp),
+        ("mart", "high_value_customers"): lambda: marts.mart_high_value_customers(fp, dc, fo),
+        ("mart", "geo_payment"): lambda: marts.mart_geo_payment(fp, dc),
+        ("mart", "installment_impact"): lambda: marts.mart_installment_impact(fp, fo),
+        ("mart", "revenue_concentration"): lambda: marts.mart_revenue_concentration(fp, dc),
+        ("mart", "payment_distribution"): lambda: marts.mart_payment_distribution(fp),
+        ("mart", "revenue_leakage"): lambda: marts.mart_revenue_leakage(fp, fo),
+    })
     wh.publish()
     return _counts(wh)
 

@@ -12,6 +12,7 @@ between layers.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -31,6 +32,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.refresh_id = refresh_id or new_refresh_id()
         self.written: list[tuple[str, str]] = []
+        self._lock = threading.Lock()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/refresh={self.refresh_id}/{layer}/{name}"
@@ -45,8 +47,9 @@ class Warehouse:
         if sort_keys:
             df = df.sortWithinPartitions(*sort_keys)
         df.write.mode("overwrite").parquet(self.path(layer, name))
-        if (layer, name) not in self.written:
-            self.written.append((layer, name))
+        with self._lock:
+            if (layer, name) not in self.written:
+                self.written.append((layer, name))
 
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         """Read a table of this refresh; a known ``schema`` spares the
