@@ -110,6 +110,40 @@ def quality_gate(raw: RawTables, rules: Rules | None = None) -> DataFrame:
     return report
 
 
+def _only(kind: str, rules: Rules) -> Rules:
+    """``rules`` restricted to one rule family."""
+    return Rules(min_rows=rules.min_rows if kind == "row_count" else {},
+                 null_rate=rules.null_rate if kind == "null_rate" else (),
+                 duplicates=rules.duplicates if kind == "duplicates" else (),
+                 valid_values=rules.valid_values if kind == "valid_values" else (),
+                 orphans=rules.orphans if kind == "orphans" else ())
+
+
+def dq_row_counts(raw: RawTables, rules: Rules | None = None) -> DataFrame:
+    """Row-count rules only (severity 'error')."""
+    return quality_gate(raw, _only("row_count", rules or Rules()))
+
+
+def dq_null_rates(raw: RawTables, rules: Rules | None = None) -> DataFrame:
+    """NULL-rate rules only."""
+    return quality_gate(raw, _only("null_rate", rules or Rules()))
+
+
+def dq_duplicates(raw: RawTables, rules: Rules | None = None) -> DataFrame:
+    """Duplicate-key rules only."""
+    return quality_gate(raw, _only("duplicates", rules or Rules()))
+
+
+def dq_valid_values(raw: RawTables, rules: Rules | None = None) -> DataFrame:
+    """Allowed-value rules only."""
+    return quality_gate(raw, _only("valid_values", rules or Rules()))
+
+
+def dq_orphans(raw: RawTables, rules: Rules | None = None) -> DataFrame:
+    """Orphan-row rules only."""
+    return quality_gate(raw, _only("orphans", rules or Rules()))
+
+
 def gate_passed(report: DataFrame) -> bool:
     """True when no 'error' rule failed.  Reads only the error rows."""
     failed = report.where((F.col("severity") == "error") & ~F.col("passed")).limit(1).count()

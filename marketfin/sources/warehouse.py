@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfin.sources.schemas import TABLES
+
 
 def new_refresh_id() -> str:
     """Sortable by start time, unique across concurrent starts."""
@@ -76,3 +78,40 @@ class Warehouse:
     def published(cls, spark: SparkSession, root: str) -> "Warehouse | None":
         refresh_id = cls.published_id(spark, root)
         return cls(spark, root, refresh_id) if refresh_id else None
+
+
+def read_table(spark: SparkSession, root: str, table: str, columns: list[str] | None = None,
+               not_null: list[str] | None = None, distinct: bool = False) -> DataFrame:
+    """Read ``layer.name`` from the newest published refresh under ``root``.
+
+    Optionally project ``columns``, keep rows where the ``not_null`` columns
+    are set, and drop repeated rows; the projection and the filter reach the
+    Parquet scan.
+    """
+    published = Warehouse.published(spark, root)
+    if published is None:
+        raise ValueError(f"no published refresh under {root}")
+    layer, name = table.split(".", 1)
+    df = published.read(layer, name)
+    if columns:
+        df = df.select(*columns)
+    for c in not_null or []:
+        df = df.where(F.col(c).isNotNull())
+    return df.distinct() if distinct else df
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every table of the newest published refresh as a temporary
+    view named ``<layer>_<name>`` (for example ``mart_payment_summary``), for
+    ad hoc ``spark.sql``.  Returns the view names."""
+    published = Warehouse.published(spark, root)
+    if published is None:
+        raise ValueError(f"no published refresh under {root}")
+    views = []
+    for table in TABLES:
+        layer, name = table.split(".", 1)
+        if layer == "ods" and name == "zip_centroids":
+            continue  # kept inside the customer cleaning, not written
+        published.read(layer, name, TABLES[table]).createOrReplaceTempView(f"{layer}_{name}")
+        views.append(f"{layer}_{name}")
+    return views

@@ -182,3 +182,25 @@ def test_failed_gate_keeps_published_refresh(spark, refreshed):
     assert {r["table_name"].split(".")[0] for r in counts} == {"raw"}
     assert len(counts) == 9
     assert Warehouse.published_id(spark, root) == before
+
+
+def test_published_tables_read_and_query_as_views(spark, refreshed):
+    from marketfin.sources.warehouse import read_table, register_views
+    _, root, _, _ = refreshed
+    states = read_table(spark, root, "dwh.fact_payments", ["customer_state"], not_null=["customer_state"],
+                        distinct=True)
+    assert sorted(r[0] for r in states.collect()) == ["MG", "RJ", "SP"]
+    assert "mart_revenue_leakage" in register_views(spark, root)
+    total = spark.sql("SELECT sum(total_payment_value) FROM mart_revenue_leakage").first()[0]
+    assert total == pytest.approx(500.0)
+
+
+def test_rule_families_run_alone(spark, refreshed):
+    from marketfin.plans.quality import dq_duplicates, dq_orphans
+    from marketfin.sources.raw import load_raw_tables
+    exports, _, _, _ = refreshed
+    raw = load_raw_tables(spark, str(exports), "csv")
+    dups = {r["table_name"]: r["observed"] for r in dq_duplicates(raw).collect()}
+    assert dups == {"raw_orders": 1.0, "raw_order_payments": 2.0, "raw_order_items": 2.0, "raw_customers": 0.0}
+    orphans = {r["table_name"]: r["observed"] for r in dq_orphans(raw).collect()}
+    assert orphans == {"raw_order_items": 1.0, "raw_order_payments": 0.0}
