@@ -53,8 +53,20 @@ class VersionedTotals:
             return None
         return versions.where(F.col("v") == newest).drop("v")
 
+    def _version(self, batch_id: int) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/v={batch_id}")
+        except AnalysisException:
+            return None
+
     def add(self, delta: DataFrame, batch_id: int) -> None:
-        previous = self.latest(before=batch_id)
+        # Every batch writes a version, so the previous one is normally
+        # batch_id − 1; reading it directly keeps each batch's cost
+        # independent of how many batches came before.  Only the first batch
+        # (or one after a gap) scans for the newest older version.
+        previous = self._version(batch_id - 1) if batch_id > 0 else None
+        if previous is None:
+            previous = self.latest(before=batch_id)
         combined = delta if previous is None else previous.unionByName(delta)
         summed = combined.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         summed.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
