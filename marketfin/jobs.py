@@ -164,6 +164,11 @@ def revenue_leakage_kpi(spark, folder):
     return reports.revenue_leakage_kpi(_layers(spark, folder).mart_revenue_leakage)
 
 
+def delivery_performance(spark, folder):
+    layers = _layers(spark, folder)
+    return reports.delivery_performance(layers.fact_orders, layers.dim_customer)
+
+
 # Profiling and the quality gate over the raw exports.
 def _raw(spark, folder):
     return load_raw_tables(spark, folder)

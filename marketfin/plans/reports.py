@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketfin.functions.calendar import calendar_columns
 from marketfin.functions.numeric import EXACT, mean_of, money, pct
 from marketfin.plans.clean import INSTALLMENT_BUCKETS
 from marketfin.sources.schemas import conform_columns
@@ -449,3 +450,31 @@ def revenue_leakage_kpi(m: DataFrame, statuses: tuple[str, ...] = ("canceled", "
         pct("_lost", "_all", 2).alias("pct_of_all_revenue"))
     return conform_columns(out, "total_lost_revenue double, cancelled_transactions bigint, "
                                 "avg_cancelled_order_value double, pct_of_all_revenue double")
+
+
+# Delivery, over the order fact and the customer dimension.
+
+def delivery_performance(fact_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Delivered orders per customer state and purchase month: how many,
+    how many arrived after the estimate (``late_pct``), mean days from
+    purchase to delivery and mean days past the estimate (negative when
+    early).  Means skip orders without a delivery date; a NULL state or
+    month forms its own group."""
+    cal = calendar_columns("date_id")
+    delivered = (fact_orders.where(F.col("is_delivered") == 1)
+                 .join(dim_customer.select("customer_id", "customer_state"), "customer_id", "left")
+                 .withColumns({"year": cal["year"], "month": cal["month"]}))
+    agg = delivered.groupBy("customer_state", "year", "month").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum("is_late").alias("late_orders"),
+        F.avg(F.col("days_to_deliver_actual").cast(EXACT)).alias("_days"),
+        F.avg(F.col("delivery_delay_days").cast(EXACT)).alias("_delay"))
+    out = agg.select(
+        "customer_state", "year", "month", "delivered_orders", "late_orders",
+        pct("late_orders", "delivered_orders", 2).alias("late_pct"),
+        _r("_days", 2).alias("avg_days_to_deliver"),
+        _r("_delay", 2).alias("avg_delay_days"))
+    out = out.orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"), F.asc_nulls_last("customer_state"))
+    return conform_columns(out, "customer_state string, year int, month int, delivered_orders bigint, "
+                                "late_orders bigint, late_pct double, avg_days_to_deliver double, "
+                                "avg_delay_days double")
