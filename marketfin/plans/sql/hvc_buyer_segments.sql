@@ -7,5 +7,5 @@ SELECT customer_unique_id, customer_state, total_orders, total_payment_value, av
             WHEN total_orders < 2 AND avg_payment_value >= m THEN 'Low Frequency + High Basket'
             ELSE 'Low Frequency + Low Basket' END AS buyer_type
 FROM mart_high_value_customers,
-     (SELECT avg(avg_payment_value::DECIMAL(38,10)) AS m FROM mart_high_value_customers)
+     (SELECT (sum(avg_payment_value::DECIMAL(38,10)) / count(avg_payment_value)) AS m FROM mart_high_value_customers)
 ORDER BY total_payment_value DESC

@@ -1,8 +1,8 @@
 -- High-value customers by days since their last order.
 -- needs: mart_high_value_customers
 SELECT recency_segment, count(*) AS customer_count,
-       round(CAST(CAST(avg(total_payment_value::DECIMAL(38,10)) AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS avg_spend,
-       round(CAST(CAST(avg(clv_estimate::DECIMAL(38,10)) AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS avg_clv,
+       round(CAST(CAST((sum(total_payment_value::DECIMAL(38,10)) / count(total_payment_value)) AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS avg_spend,
+       round(CAST(CAST((sum(clv_estimate::DECIMAL(38,10)) / count(clv_estimate)) AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS avg_clv,
        round(CAST(CAST(avg(total_orders) AS VARCHAR) AS DECIMAL(38,18)), 1)::DOUBLE AS avg_orders
 FROM (SELECT *, CASE WHEN recency_days <= 30 THEN 'Active (≤30d)'
                      WHEN recency_days <= 90 THEN 'Recent (31-90d)'

@@ -13,7 +13,7 @@ WITH person_spend AS (
 SELECT p.customer_state, p.payment_type,
        count(*) AS total_transactions,
        sum(p.payment_value::DECIMAL(38,10))::DOUBLE AS total_payment_value,
-       avg(p.payment_value::DECIMAL(38,10))::DOUBLE AS avg_payment_value,
+       (sum(p.payment_value::DECIMAL(38,10)) / count(p.payment_value))::DOUBLE AS avg_payment_value,
        count(DISTINCT h.customer_unique_id) AS high_value_customer_count,
        round(CAST(CAST(count(DISTINCT h.customer_unique_id) * 100.0
              / nullif(count(DISTINCT p.customer_unique_id), 0) AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS pct_high_value,

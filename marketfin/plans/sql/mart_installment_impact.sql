@@ -5,8 +5,8 @@ WITH joined AS (
     FROM fact_payments f LEFT JOIN fact_orders o ON f.order_id = o.order_id
 ), agg AS (
     SELECT installment_bucket, count(*) AS total_transactions,
-           avg(payment_value::DECIMAL(38,10)) AS mean_value,
-           avg(total_order_value::DECIMAL(38,10)) AS mean_order,
+           (sum(payment_value::DECIMAL(38,10)) / count(payment_value)) AS mean_value,
+           (sum(total_order_value::DECIMAL(38,10)) / count(total_order_value)) AS mean_order,
            avg(payment_installments) AS mean_inst,
            sum(payment_value::DECIMAL(38,10)) AS revenue
     FROM joined GROUP BY installment_bucket

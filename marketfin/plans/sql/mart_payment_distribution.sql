@@ -15,7 +15,7 @@ WITH ranked AS (
     FROM ranked GROUP BY payment_type
 ), stats AS (
     SELECT payment_type, count(payment_value) AS transaction_count,
-           avg(payment_value::DECIMAL(38,10)) AS mean, stddev_samp(payment_value) AS sd,
+           (sum(payment_value::DECIMAL(38,10)) / count(payment_value)) AS mean, stddev_samp(payment_value) AS sd,
            max(payment_value) AS mx, min(payment_value) AS mn
     FROM fact_payments GROUP BY payment_type
 )

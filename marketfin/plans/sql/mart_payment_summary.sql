@@ -3,7 +3,7 @@
 SELECT f.payment_type, f.installment_bucket, d.year, d.month, d.month_name,
        count(*) AS total_transactions,
        sum(f.payment_value::DECIMAL(38,10))::DOUBLE AS total_payment_value,
-       avg(f.payment_value::DECIMAL(38,10))::DOUBLE AS avg_payment_value,
+       (sum(f.payment_value::DECIMAL(38,10)) / count(f.payment_value))::DOUBLE AS avg_payment_value,
        max(f.payment_value) AS max_payment_value,
        sum(f.is_installment) AS total_installment_users,
        round(CAST(CAST(sum(f.is_installment) * 100.0 / count(*) AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS pct_installment
