@@ -16,6 +16,10 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(38, 10)
 # Working type for rounding stored doubles.
 EXACT = DecimalType(38, 18)
+# Accuracy of Spark's quantile sketches for per-group medians and
+# percentiles: rank error at most n / 20000, half of the n / 10000 the
+# reports promise, so the promise holds with margin.
+SKETCH_ACCURACY = 20000
 # Counts as decimals: no fraction, so quotients keep many fractional digits.
 COUNT = DecimalType(20, 0)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import days_between
-from marketfin.functions.numeric import as_double, money, ratio
+from marketfin.functions.numeric import SKETCH_ACCURACY, as_double, money, ratio
 from marketfin.functions.parse import (is_blank_id, parse_int, parse_number,
                                        parse_timestamp)
 from marketfin.operators.dedup import first_row_per_key
@@ -124,7 +124,7 @@ def clean_items(raw_items: DataFrame) -> DataFrame:
 
 
 def zip_centroids(raw_geolocation: DataFrame, lat_range=LAT_RANGE, lng_range=LNG_RANGE,
-                  accuracy: int = 10000) -> DataFrame:
+                  accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Per zip prefix text, independent lower medians of latitude and
     longitude over the samples inside the bounding box.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import calendar_columns
-from marketfin.functions.numeric import EXACT, as_double, mean_of, money, pct
+from marketfin.functions.numeric import EXACT, SKETCH_ACCURACY, as_double, mean_of, money, pct
 from marketfin.operators.ranking import ranked_running_total
 from marketfin.plans.customers import (PERSON, clv_estimate, customer_recency,
                                        customer_spend, payments_with_person,
@@ -173,7 +173,7 @@ def mart_revenue_concentration(fact_payments: DataFrame, dim_customer: DataFrame
     return conform(out, "mart.revenue_concentration")
 
 
-def mart_payment_distribution(fact_payments: DataFrame, accuracy: int = 10000) -> DataFrame:
+def mart_payment_distribution(fact_payments: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Payment value distribution per type, over the payment fact's rows
     (the cleaned payments hold the same rows and values).
 

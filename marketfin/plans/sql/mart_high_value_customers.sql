@@ -26,18 +26,16 @@ WITH spend AS (
 )
 SELECT s.customer_unique_id, s.customer_state, s.total_orders,
        round(s.total, 2)::DOUBLE AS total_payment_value,
-       round(CAST(CAST(s.mean AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS avg_payment_value,
+       (CASE WHEN (s.total) < 0 THEN -1 ELSE 1 END * ((2 * abs(CAST((s.total) * 10000000000 AS HUGEINT)) * 100 + (nullif(s.cnt, 0)) * 10000000000) // (2 * (nullif(s.cnt, 0)) * 10000000000)) / 100.0)::DOUBLE AS avg_payment_value,
        pp.preferred_payment_type,
        round(CAST(CAST(s.pct_inst AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS pct_installment_usage,
        round(CAST(CAST(s.avg_inst AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS avg_installments,
        d.last_order_date, d.first_order_date,
        date_diff('day', CAST(d.last_order_date AS DATE), CAST((SELECT d FROM newest) AS DATE))::INTEGER AS recency_days,
-       round(CAST(CAST(CASE
-           WHEN s.total_orders > 1 AND date_diff('day', CAST(d.first_order_date AS DATE), CAST(d.last_order_date AS DATE)) >= 30 * (s.total_orders - 1)
-               THEN s.total * 365 * (s.total_orders - 1)
-                    / (date_diff('day', CAST(d.first_order_date AS DATE), CAST(d.last_order_date AS DATE)) * s.cnt)
-           WHEN s.total_orders > 1 THEN s.total * 365 / (30 * s.cnt)
-           ELSE s.total * 365 / (180 * s.cnt) END AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE AS clv_estimate
+       CASE WHEN s.total_orders > 1 AND date_diff('day', CAST(d.first_order_date AS DATE), CAST(d.last_order_date AS DATE)) >= 30 * (s.total_orders - 1)
+            THEN (CASE WHEN (s.total * 365 * (s.total_orders - 1)) < 0 THEN -1 ELSE 1 END * ((2 * abs(CAST((s.total * 365 * (s.total_orders - 1)) * 10000000000 AS HUGEINT)) * 100 + (date_diff('day', CAST(d.first_order_date AS DATE), CAST(d.last_order_date AS DATE)) * s.cnt) * 10000000000) // (2 * (date_diff('day', CAST(d.first_order_date AS DATE), CAST(d.last_order_date AS DATE)) * s.cnt) * 10000000000)) / 100.0)::DOUBLE
+            WHEN s.total_orders > 1 THEN (CASE WHEN (s.total * 365) < 0 THEN -1 ELSE 1 END * ((2 * abs(CAST((s.total * 365) * 10000000000 AS HUGEINT)) * 100 + (30 * s.cnt) * 10000000000) // (2 * (30 * s.cnt) * 10000000000)) / 100.0)::DOUBLE
+            ELSE (CASE WHEN (s.total * 365) < 0 THEN -1 ELSE 1 END * ((2 * abs(CAST((s.total * 365) * 10000000000 AS HUGEINT)) * 100 + (180 * s.cnt) * 10000000000) // (2 * (180 * s.cnt) * 10000000000)) / 100.0)::DOUBLE END AS clv_estimate
 FROM spend s
 LEFT JOIN preferred_payment_type pp ON s.customer_unique_id = pp.customer_unique_id
 LEFT JOIN dates d ON s.customer_unique_id = d.customer_unique_id
