@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, used to test them against an independent engine.
+"""Independent SQL for the jobs, used to test them on another engine.
 
 Each ``<name>.sql`` file holds one SELECT computing the relation ``name`` from
 the raw tables (registered as views under their export names) or from other

@@ -1,4 +1,4 @@
-"""Raw exports, table contracts and the warehouse."""
+"""Raw exports, table schemas and the warehouse."""
 
 from marketfin.sources.raw import (RAW_TABLES, RawTables, ingest_raw,
                                    load_raw_tables, read_raw_csv)
