@@ -1,26 +1,29 @@
-"""The refresh's layers wired together as lazy DataFrames.
+"""The refresh's layers wired together.
+
+``Layers`` builds every table of the refresh from the nine raw tables.
+Without a ``keep`` function nothing runs: each table is a DataFrame whose
+plan reaches back to the raw scans, and Spark reuses shuffles that several
+branches share.  With one (for example ``parquet_keeper``), each table is
+written once when first needed and later tables build on the stored copy;
+the independent inputs of a table are then built as concurrent Spark jobs.
 
 Marts that read no customer attribute are given the cleaned payments (with
 the purchase date key where needed) instead of the payment fact: the rows
 are the same, and their plans never scan customers or geolocation.
-
-``Layers`` builds every table of the refresh from the nine raw tables without
-running anything: each property is a DataFrame whose plan reaches back to the
-raw scans, and Spark reuses shuffles that several branches share.  The full
-refresh instead writes each layer and reads it back (see ``refresh``).
 """
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfin.plans import clean, marts, star
 from marketfin.sources.raw import RawTables, load_raw_tables
 
-
 Keeper = Callable[[DataFrame, str], DataFrame]
 
 
@@ -39,110 +42,130 @@ def parquet_keeper(spark: SparkSession, root: str) -> Keeper:
     return keep
 
 
-class Layers:
-    """Every table of the refresh, built on first use.
+def layer(*inputs: str, kept: bool = True):
+    """Declare a table of the refresh built from the tables named in
+    ``inputs``.  The table is built once (per ``Layers``, thread-safely);
+    ``kept=False`` marks a thin helper that is never materialized."""
+    def wrap(build: Callable[["Layers"], DataFrame]):
+        name = build.__name__
 
-    Without a ``keep`` function each table is a lazy plan over the raw
-    tables.  With one (for example ``parquet_keeper``), each table is
-    materialized when first used and later tables build on the stored copy.
-    """
+        def get(self: "Layers") -> DataFrame:
+            with self._locks[name]:
+                if name not in self._built:
+                    self._prepare(inputs)
+                    df = build(self)
+                    self._built[name] = self._keep(df, name) if kept else df
+                return self._built[name]
+
+        get.__doc__ = build.__doc__
+        return property(get)
 
-    def __init__(self, raw: RawTables, exact_thresholds: bool = True, keep: Keeper | None = None):
+    return wrap
+
+
+class Layers:
+    """Every table of the refresh, built on first use."""
+
+    def __init__(self, raw: RawTables, exact_thresholds: bool = True, keep: Keeper | None = None,
+                 parallel_jobs: int = 4):
         self.raw = raw
         self.exact = exact_thresholds
+        self._materialize = keep is not None
         self._keep = keep or (lambda df, name: df)
+        self._parallel = parallel_jobs
+        self._built: dict[str, DataFrame] = {}
+        self._locks: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet", **kwargs) -> "Layers":
         return cls(load_raw_tables(spark, folder, fmt), **kwargs)
 
+    def _prepare(self, inputs: tuple[str, ...]) -> None:
+        """Build missing inputs; concurrently when they are materialized."""
+        missing = [n for n in inputs if n not in self._built]
+        if self._materialize and len(missing) > 1:
+            with ThreadPoolExecutor(max_workers=min(self._parallel, len(missing))) as pool:
+                list(pool.map(lambda n: getattr(self, n), missing))
+
     # Cleaned layer.
-    @cached_property
+    @layer()
     def clean_orders(self) -> DataFrame:
-        return self._keep(clean.clean_orders(self.raw.orders), "clean_orders")
+        return clean.clean_orders(self.raw.orders)
 
-    @cached_property
+    @layer()
     def clean_payments(self) -> DataFrame:
-        return self._keep(clean.clean_payments(self.raw.order_payments, exact=self.exact),
-                          "clean_payments")
+        return clean.clean_payments(self.raw.order_payments, exact=self.exact)
 
-    @cached_property
+    @layer()
     def clean_items(self) -> DataFrame:
-        return self._keep(clean.clean_items(self.raw.order_items), "clean_items")
+        return clean.clean_items(self.raw.order_items)
 
-    @cached_property
+    @layer()
     def zip_centroids(self) -> DataFrame:
-        return self._keep(clean.zip_centroids(self.raw.geolocation), "zip_centroids")
+        return clean.zip_centroids(self.raw.geolocation)
 
-    @cached_property
+    @layer("zip_centroids")
     def clean_customers(self) -> DataFrame:
-        return self._keep(clean.clean_customers(self.raw.customers, self.zip_centroids),
-                          "clean_customers")
+        return clean.clean_customers(self.raw.customers, self.zip_centroids)
 
     # Star schema.
-    @cached_property
+    @layer("clean_customers")
     def dim_customer(self) -> DataFrame:
-        return self._keep(star.dim_customer(self.clean_customers), "dim_customer")
+        return star.dim_customer(self.clean_customers)
 
-    @cached_property
+    @layer("clean_orders")
     def dim_date(self) -> DataFrame:
-        return self._keep(star.dim_date(self.clean_orders), "dim_date")
+        return star.dim_date(self.clean_orders)
 
-    @cached_property
+    @layer("clean_payments")
     def dim_payment_method(self) -> DataFrame:
-        return self._keep(star.dim_payment_method(self.clean_payments), "dim_payment_method")
+        return star.dim_payment_method(self.clean_payments)
 
-    @cached_property
+    @layer("clean_items")
     def order_item_totals(self) -> DataFrame:
-        return self._keep(star.order_item_totals(self.clean_items), "order_item_totals")
+        return star.order_item_totals(self.clean_items)
 
-    @cached_property
+    @layer("clean_orders", "order_item_totals")
     def fact_orders(self) -> DataFrame:
-        return self._keep(star.fact_orders(self.clean_orders, self.order_item_totals), "fact_orders")
+        return star.fact_orders(self.clean_orders, self.order_item_totals)
 
-    @cached_property
+    @layer("clean_payments", "fact_orders", kept=False)
     def payments_dated(self) -> DataFrame:
         """Cleaned payments with their order's purchase date key: the rows
         of the payment fact with the columns the payment summary reads."""
         return self.clean_payments.join(self.fact_orders.select("order_id", "date_id"), "order_id", "left")
 
-    @cached_property
+    @layer("clean_payments", "clean_orders", "clean_customers", "order_item_totals")
     def fact_payments(self) -> DataFrame:
-        return self._keep(star.fact_payments(self.clean_payments, self.clean_orders,
-                                             self.clean_customers, self.order_item_totals),
-                          "fact_payments")
+        return star.fact_payments(self.clean_payments, self.clean_orders,
+                                  self.clean_customers, self.order_item_totals)
 
     # Marts.
-    @cached_property
+    @layer("payments_dated")
     def mart_payment_summary(self) -> DataFrame:
-        return self._keep(marts.mart_payment_summary(self.payments_dated), "mart_payment_summary")
+        return marts.mart_payment_summary(self.payments_dated)
 
-    @cached_property
+    @layer("fact_payments", "dim_customer", "fact_orders")
     def mart_high_value_customers(self) -> DataFrame:
-        return self._keep(marts.mart_high_value_customers(self.fact_payments, self.dim_customer,
-                                                          self.fact_orders, exact=self.exact),
-                          "mart_high_value_customers")
+        return marts.mart_high_value_customers(self.fact_payments, self.dim_customer,
+                                               self.fact_orders, exact=self.exact)
 
-    @cached_property
+    @layer("fact_payments", "dim_customer")
     def mart_geo_payment(self) -> DataFrame:
-        return self._keep(marts.mart_geo_payment(self.fact_payments, self.dim_customer, exact=self.exact),
-                          "mart_geo_payment")
+        return marts.mart_geo_payment(self.fact_payments, self.dim_customer, exact=self.exact)
 
-    @cached_property
+    @layer("clean_payments", "fact_orders")
     def mart_installment_impact(self) -> DataFrame:
-        return self._keep(marts.mart_installment_impact(self.clean_payments, self.fact_orders),
-                          "mart_installment_impact")
+        return marts.mart_installment_impact(self.clean_payments, self.fact_orders)
 
-    @cached_property
+    @layer("fact_payments", "dim_customer")
     def mart_revenue_concentration(self) -> DataFrame:
-        return self._keep(marts.mart_revenue_concentration(self.fact_payments, self.dim_customer),
-                          "mart_revenue_concentration")
+        return marts.mart_revenue_concentration(self.fact_payments, self.dim_customer)
 
-    @cached_property
+    @layer("clean_payments")
     def mart_payment_distribution(self) -> DataFrame:
-        return self._keep(marts.mart_payment_distribution(self.clean_payments),
-                          "mart_payment_distribution")
+        return marts.mart_payment_distribution(self.clean_payments)
 
-    @cached_property
+    @layer("clean_payments", "fact_orders")
     def mart_revenue_leakage(self) -> DataFrame:
-        return self._keep(marts.mart_revenue_leakage(self.clean_payments, self.fact_orders), "mart_revenue_leakage")
+        return marts.mart_revenue_leakage(self.clean_payments, self.fact_orders)
