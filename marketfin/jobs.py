@@ -51,6 +51,8 @@ def work_root(spark: SparkSession) -> str:
     may get a fresh local folder, set as its checkpoint folder."""
     root = checkpoint_root(spark)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)  # the session names it; apply it
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="marketfin-")

@@ -44,13 +44,14 @@ def _load_batch(export: str, table_root: str):
 
 def start_raw_ingest(spark: SparkSession, landing_dir: str, export: str, raw_root: str,
                      checkpoint_dir: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None,
+                     max_files_per_trigger: int | None = 1000,
                      processing_time: str = "1 minute") -> StreamingQuery:
     """Start loading the CSV files of ``<landing_dir>/<export>/*/`` (one
     folder per delivery) into ``<raw_root>/<export>``.
 
     With ``available_now`` the query processes the files present and stops;
-    otherwise it polls every ``processing_time``.
+    otherwise it polls every ``processing_time``.  ``max_files_per_trigger``
+    bounds the files (and so the path list) one micro-batch handles.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.csv"))
