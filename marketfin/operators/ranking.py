@@ -80,29 +80,47 @@ def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
 
 def lower_quantile(df: DataFrame, column: str, q: float,
                    alias: str = "threshold", exact: bool = True,
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, partitions: int | None = None) -> DataFrame:
     """A one-row DataFrame holding the lower ``q``-quantile of ``column``.
 
     The lower quantile is the smallest value with at least ``q`` of the
     non-NULL values at or below it, i.e. the value of ascending rank
-    max(⌈q·n⌉, 1); it is always an observed value and never interpolated.  The result
-    is NULL when there is no non-NULL value.
-
-    ``exact=True`` counts each distinct value once (a partial aggregation, so
-    repeated values cost nothing), ranks the distinct values with
-    ``ranked_running_total`` and picks the one whose cumulative count first
-    reaches ⌈q·n⌉.  ``exact=False`` uses Spark's mergeable quantile sketch,
-    whose rank error is at most n / ``accuracy``.
+    max(⌈q·n⌉, 1); it is always an observed value and never interpolated.
+    The result is NULL when there is no non-NULL value.
+
+    ``exact=True`` counts each distinct value once (a partial aggregation,
+    so repeated values cost nothing) and range-partitions the distinct
+    values into slices.  The count, minimum and maximum of every slice (one
+    row per slice) locate the slice holding rank ⌈q·n⌉; that slice's bounds
+    and the rank inside it form a one-row bracket, which is broadcast, and
+    only the distinct values inside the bracket are ranked.  The range
+    partition is evaluated once, so nothing depends on how it was sampled.
+    ``exact=False`` uses Spark's mergeable quantile sketch, whose rank error
+    is at most n / ``accuracy``.
     """
     values = df.where(F.col(column).isNotNull())
     if not exact:
         return values.agg(F.percentile_approx(column, q, accuracy).alias(alias))
     counts = values.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = ranked_running_total(counts, [F.col("_v").asc()], "_c",
-                                  running_col="_cum", total_col="_n")
+    slices = (counts.repartitionByRange(_slices(df, partitions), F.col("_v").asc())
+              .withColumn("_slice", F.spark_partition_id())
+              .groupBy("_slice")
+              .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_in_slice")))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    placed = slices.select(
+        "_lo", "_hi", "_in_slice",
+        F.coalesce(F.sum("_in_slice").over(before), F.lit(0)).alias("_before"),
+        F.sum("_in_slice").over(Window.partitionBy()).alias("_n"))
     target = F.greatest(F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(repr(float(q))).cast("decimal(20,18)")),
                         F.lit(1))
-    hit = ranked.where((F.col("_cum") - F.col("_c") < target) & (target <= F.col("_cum")))
+    # At most one row: the slice whose cumulative count first reaches the target.
+    bracket = placed.where((F.col("_before") < target) & (target <= F.col("_before") + F.col("_in_slice"))) \
+                    .select("_lo", "_hi", (target - F.col("_before")).alias("_k"))
+    inside = counts.join(F.broadcast(bracket), (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    # One slice's distinct values: bounded by the slice size, not the data.
+    running = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_cum", F.sum("_c").over(running))
+    hit = ranked.where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_cum")))
     # A global aggregate always yields exactly one row, NULL when empty.
     return hit.agg(F.max("_v").alias(alias))
 

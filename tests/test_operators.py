@@ -44,13 +44,14 @@ def test_rank_and_running_total_match_a_global_window(spark, slices):
     assert len(totals) == 1 and totals[0]["row_count"] == 600
 
 
+@pytest.mark.parametrize("slices", [1, 3, 16])
 @pytest.mark.parametrize("q", [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0])
-def test_lower_quantile_is_the_value_of_rank_ceil_qn(spark, q):
+def test_lower_quantile_is_the_value_of_rank_ceil_qn(spark, q, slices):
     rows = skewed_rows(301, 5)
     df = spark.createDataFrame(rows, "person string, state string, v double")
     values = sorted(v for _, _, v in rows if v is not None)
     k = max(1, math.ceil(q * len(values)))
-    assert lower_quantile(df, "v", q).first()[0] == values[k - 1]
+    assert lower_quantile(df, "v", q, partitions=slices).first()[0] == values[k - 1]
 
 
 def test_lower_quantile_of_nothing_is_null(spark):
