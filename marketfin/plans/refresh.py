@@ -61,7 +61,8 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
 
     Returns one row per written table (``layer.name``, ``row_count``).  When
     a row-count rule fails, only the raw layer is written, the refresh is not
-    published and only the raw tables are listed.
+    published and only the raw tables are listed.  The quality gate's full
+    report is kept with the refresh (``Warehouse.report_path``).
 
     Tables of one layer do not depend on each other, so each layer's writes
     run as concurrent Spark jobs (up to ``parallel_jobs``), sharing the
@@ -85,7 +86,9 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
     raw_tables = put_all({tuple(table.split(".", 1)): (lambda e=export: exports[e])
                           for export, table in RAW_TABLES.items()})
     raw = RawTables(**raw_tables)
-    if not gate_passed(quality_gate(raw, rules)):
+    # Every rule's verdict, warnings included, stays with the refresh.
+    report = wh.write_report(quality_gate(raw, rules), "quality_gate")
+    if not gate_passed(report):
         return _counts(wh)
 
     ods = put_all({

@@ -53,6 +53,15 @@ class Warehouse:
             if (layer, name) not in self.written:
                 self.written.append((layer, name))
 
+    def report_path(self, name: str) -> str:
+        return f"{self.root}/refresh={self.refresh_id}/_reports/{name}"
+
+    def write_report(self, df: DataFrame, name: str) -> DataFrame:
+        """Keep a report (such as the quality gate's) with this refresh,
+        outside its tables, and return the written copy."""
+        df.write.mode("overwrite").parquet(self.report_path(name))
+        return self.spark.read.schema(df.schema).parquet(self.report_path(name))
+
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         """Read a table of this refresh; a known ``schema`` spares the
         footer-reading job that schema inference would run."""

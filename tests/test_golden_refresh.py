@@ -204,3 +204,11 @@ def test_rule_families_run_alone(spark, refreshed):
     assert dups == {"raw_orders": 1.0, "raw_order_payments": 2.0, "raw_order_items": 2.0, "raw_customers": 0.0}
     orphans = {r["table_name"]: r["observed"] for r in dq_orphans(raw).collect()}
     assert orphans == {"raw_order_items": 1.0, "raw_order_payments": 0.0}
+
+
+def test_gate_report_is_kept_with_the_refresh(spark, refreshed):
+    _, _, _, wh = refreshed
+    report = spark.read.parquet(wh.report_path("quality_gate"))
+    assert report.count() == 27
+    warnings = {(r["check_name"], r["table_name"]) for r in report.where("NOT passed").collect()}
+    assert ("orphans", "raw_order_items") in warnings and ("duplicates", "raw_orders") in warnings
