@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfin.plans import clean, marts, star
+from marketfin.plans.customers import payments_with_person
 from marketfin.sources.raw import RawTables, load_raw_tables
 
 Keeper = Callable[[DataFrame, str], DataFrame]
@@ -140,27 +141,35 @@ class Layers:
         return star.fact_payments(self.clean_payments, self.clean_orders,
                                   self.clean_customers, self.order_item_totals)
 
+    @layer("fact_payments", "dim_customer")
+    def person_payments(self) -> DataFrame:
+        """The payment fact with the paying person, shared by the three
+        person-level marts."""
+        return payments_with_person(self.fact_payments, self.dim_customer)
+
     # Marts.
     @layer("payments_dated")
     def mart_payment_summary(self) -> DataFrame:
         return marts.mart_payment_summary(self.payments_dated)
 
-    @layer("fact_payments", "dim_customer", "fact_orders")
+    @layer("person_payments", "fact_orders")
     def mart_high_value_customers(self) -> DataFrame:
-        return marts.mart_high_value_customers(self.fact_payments, self.dim_customer,
-                                               self.fact_orders, exact=self.exact)
+        return marts.mart_high_value_customers(self.fact_payments, self.dim_customer, self.fact_orders,
+                                               exact=self.exact, person_payments=self.person_payments)
 
-    @layer("fact_payments", "dim_customer")
+    @layer("person_payments")
     def mart_geo_payment(self) -> DataFrame:
-        return marts.mart_geo_payment(self.fact_payments, self.dim_customer, exact=self.exact)
+        return marts.mart_geo_payment(self.fact_payments, self.dim_customer, exact=self.exact,
+                                      person_payments=self.person_payments)
 
     @layer("clean_payments", "fact_orders")
     def mart_installment_impact(self) -> DataFrame:
         return marts.mart_installment_impact(self.clean_payments, self.fact_orders)
 
-    @layer("fact_payments", "dim_customer")
+    @layer("person_payments")
     def mart_revenue_concentration(self) -> DataFrame:
-        return marts.mart_revenue_concentration(self.fact_payments, self.dim_customer)
+        return marts.mart_revenue_concentration(self.fact_payments, self.dim_customer,
+                                                person_payments=self.person_payments)
 
     @layer("clean_payments")
     def mart_payment_distribution(self) -> DataFrame:

@@ -23,6 +23,11 @@ def _r(c, places: int):
     return F.round(F.col(c).cast(EXACT) if isinstance(c, str) else c.cast(EXACT), places).cast("double")
 
 
+def _person_payments(fact_payments: DataFrame, dim_customer: DataFrame,
+                     person_payments: DataFrame | None) -> DataFrame:
+    return person_payments if person_payments is not None else payments_with_person(fact_payments, dim_customer)
+
+
 def mart_payment_summary(fact_payments: DataFrame) -> DataFrame:
     """Payment mix by type, installment bucket and purchase month.
 
@@ -51,14 +56,17 @@ def mart_payment_summary(fact_payments: DataFrame) -> DataFrame:
 
 
 def mart_high_value_customers(fact_payments: DataFrame, dim_customer: DataFrame,
-                              fact_orders: DataFrame, q: float = 0.75, exact: bool = True) -> DataFrame:
+                              fact_orders: DataFrame, q: float = 0.75, exact: bool = True,
+                              person_payments: DataFrame | None = None) -> DataFrame:
     """Top-quartile spenders per person and state, with preferred type,
     order dates, recency and an annualised lifetime value.
 
     The spend threshold is over (person, state) groups, while the preferred
     type and the order dates are per person across states.
+    ``person_payments`` (the payment fact joined to persons, already
+    materialized) spares repeating that join for each measure.
     """
-    payments = payments_with_person(fact_payments, dim_customer)
+    payments = _person_payments(fact_payments, dim_customer, person_payments)
     spend = customer_spend(payments, [PERSON, "customer_state"])
     top = top_quartile(spend, "_total", q, exact)
     joined = (top.join(preferred_payment_type(payments), PERSON, "left")
@@ -76,7 +84,8 @@ def mart_high_value_customers(fact_payments: DataFrame, dim_customer: DataFrame,
 
 
 def mart_geo_payment(fact_payments: DataFrame, dim_customer: DataFrame,
-                     q: float = 0.75, exact: bool = True) -> DataFrame:
+                     q: float = 0.75, exact: bool = True,
+                     person_payments: DataFrame | None = None) -> DataFrame:
     """Payments by customer state and type, with mean coordinates and the
     count and share of high-value persons.
 
@@ -86,7 +95,7 @@ def mart_geo_payment(fact_payments: DataFrame, dim_customer: DataFrame,
     counts and shrinks the data before the high-value lookup.  A person
     counts once in each (state, type) group they paid in.
     """
-    payments = payments_with_person(fact_payments, dim_customer)
+    payments = _person_payments(fact_payments, dim_customer, person_payments)
     person_spend = (payments.where(F.col(PERSON).isNotNull())
                     .groupBy(PERSON).agg(F.sum(money("payment_value")).alias("_spend")))
     high_value = top_quartile(person_spend, "_spend", q, exact).select(PERSON, F.lit(1).alias("_hv"))
@@ -145,14 +154,15 @@ def mart_installment_impact(fact_payments: DataFrame, fact_orders: DataFrame) ->
 
 
 def mart_revenue_concentration(fact_payments: DataFrame, dim_customer: DataFrame,
-                               partitions: int | None = None) -> DataFrame:
+                               partitions: int | None = None,
+                               person_payments: DataFrame | None = None) -> DataFrame:
     """Every (person, state) spender ranked by spend, with running totals.
 
     Ranks run 1..N by spend descending (NULL spend last), ties broken by
     person then state.  The global rank and running sum are computed over
     range-partitioned slices with broadcast offsets, never in one task.
     """
-    payments = payments_with_person(fact_payments, dim_customer).where(F.col(PERSON).isNotNull())
+    payments = _person_payments(fact_payments, dim_customer, person_payments).where(F.col(PERSON).isNotNull())
     spend = payments.groupBy(PERSON, "customer_state").agg(
         F.sum(money("payment_value")).alias("_spend"),
         F.count_distinct("order_id").alias("total_orders"))

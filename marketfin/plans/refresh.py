@@ -107,12 +107,14 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
                                                              ods["customers"], totals),
     })
     fp, fo, dc = dwh["fact_payments"], dwh["fact_orders"], dwh["dim_customer"]
+    # The person-level marts share one join of payments to persons.
+    pp = wh.write_work(payments_with_person(fp, dc), "person_payments")
     put_all({
         ("mart", "payment_summary"): lambda: marts.mart_payment_summary(fp),
-        ("mart", "high_value_customers"): lambda: marts.mart_high_value_customers(fp, dc, fo),
-        ("mart", "geo_payment"): lambda: marts.mart_geo_payment(fp, dc),
+        ("mart", "high_value_customers"): lambda: marts.mart_high_value_customers(fp, dc, fo, person_payments=pp),
+        ("mart", "geo_payment"): lambda: marts.mart_geo_payment(fp, dc, person_payments=pp),
         ("mart", "installment_impact"): lambda: marts.mart_installment_impact(fp, fo),
-        ("mart", "revenue_concentration"): lambda: marts.mart_revenue_concentration(fp, dc),
+        ("mart", "revenue_concentration"): lambda: marts.mart_revenue_concentration(fp, dc, person_payments=pp),
         ("mart", "payment_distribution"): lambda: marts.mart_payment_distribution(fp),
         ("mart", "revenue_leakage"): lambda: marts.mart_revenue_leakage(fp, fo),
     })

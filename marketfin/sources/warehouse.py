@@ -62,6 +62,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.report_path(name))
         return self.spark.read.schema(df.schema).parquet(self.report_path(name))
 
+    def write_work(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table several jobs of this refresh share
+        (not one of the published tables) and return the written copy."""
+        path = f"{self.root}/refresh={self.refresh_id}/_work/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         """Read a table of this refresh; a known ``schema`` spares the
         footer-reading job that schema inference would run."""
