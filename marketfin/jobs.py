@@ -92,7 +92,7 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "installment_impact": layers.mart_installment_impact,
         "revenue_leakage": layers.mart_revenue_leakage,
         "revenue_concentration": layers.mart_revenue_concentration,
-    })
+    }, person_payments=layers.person_payments)
 
 
 # Reports over the payment summary.

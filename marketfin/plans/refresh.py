@@ -123,13 +123,15 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
 
 
 def revenue_reconciliation(fact_payments: DataFrame, dim_customer: DataFrame,
-                           mart_frames: dict[str, DataFrame]) -> DataFrame:
+                           mart_frames: dict[str, DataFrame],
+                           person_payments: DataFrame | None = None) -> DataFrame:
     """Σ stored revenue of each restating mart against Σ payment_value of
     the payment fact (only payments with a known person for the
     concentration mart), within a per-row rounding allowance."""
     expected = fact_payments.agg(F.sum(money("payment_value")).cast("double")).scalar()
-    expected_person = (payments_with_person(fact_payments, dim_customer)
-                       .where(F.col(PERSON).isNotNull())
+    with_person = (person_payments if person_payments is not None
+                   else payments_with_person(fact_payments, dim_customer))
+    expected_person = (with_person.where(F.col(PERSON).isNotNull())
                        .agg(F.sum(money("payment_value")).cast("double")).scalar())
     column = {"installment_impact": "total_revenue"}
     parts = [df.agg(F.sum(money(column.get(source, "total_payment_value"))).cast("double").alias("mart_revenue"),
