@@ -6,14 +6,21 @@ of the table it judges.  The parameters here are the production ones.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfin.llm.decontamination import find_contamination
 from marketfin.llm.embedding_dedup import linked_vectors
+from marketfin.llm.language_id import identify_language
 from marketfin.llm.line_dedup import remove_wide_lines
 from marketfin.llm.page_text import extract_text
+from marketfin.llm.quality import learn_quality, quality_score
+from marketfin.llm.shared import split_by_crc
 from marketfin.llm.simhash_dedup import near_duplicates
+from marketfin.llm.subword import encode_texts
+from marketfin.llm.toxicity import score_toxicity
 from marketfin.llm.url_filter import judge_urls
 
 #: Host, path and verdict of the URL rules.
@@ -58,3 +65,40 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def _judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """Scores with the fold that was not learned from, and the decision at 0.5."""
+    return scores.select("doc_id", (split_by_crc("doc_id", folds) == held_out).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    training = split_by_crc("doc_id", 5) != 0
+    return _judged(score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), training), 5, 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    training = split_by_crc("doc_id", 3) != 1
+    documents = _table(spark, folder, "documents")
+    model = learn_quality(documents, _table(spark, folder, "labels"), training)
+    return _judged(documents.select("doc_id", quality_score(model, F.col("text")).alias("score")), 3, 1)
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    documents = _table(spark, folder, "documents")
+    found = identify_language(documents, split_by_crc("doc_id", 4) != 2)
+    return found.select("doc_id", (split_by_crc("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def subword_model() -> str:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sampled_subwords(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled subword segmentation of every document."""
+    return encode_texts(_table(spark, folder, "documents"), subword_model())
