@@ -14,6 +14,9 @@ from pyspark.sql.types import DecimalType
 
 # Summation type for money: ten decimal places keep every parsed value exact.
 MONEY = DecimalType(38, 10)
+# Operands of an exactly rounded quotient: wide enough for 20 integer digits,
+# narrow enough that products with small whole numbers lose no digit.
+OPERAND = DecimalType(30, 10)
 # Working type for rounding stored doubles.
 EXACT = DecimalType(38, 18)
 # Accuracy of Spark's quantile sketches for per-group medians and
@@ -29,8 +32,10 @@ def _col(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A double money value as an exact decimal (shortest decimal form)."""
-    return _col(c).cast(MONEY)
+    """A double money value as an exact decimal (shortest decimal form).
+
+    NULL for a value of 10^28 or more, which the decimal cannot hold."""
+    return _col(c).try_cast(MONEY)
 
 
 def as_double(c: Column | str) -> Column:
@@ -54,12 +59,21 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def pct(num: Column | str, den: Column | str, places: int | None = None) -> Column:
-    """num × 100 / den as a double, optionally rounded half away from zero.
+    """num × 100 / den as a double, optionally rounded half away from zero
+    (see ``rounded_quotient``)."""
+    if places is None:
+        return F.try_divide(_col(num).cast("double") * F.lit(100.0), _col(den).cast("double"))
+    return rounded_quotient(num, den, places, scale=100)
+
+
+def rounded_quotient(num: Column | str, den: Column | str, places: int, scale: int = 1) -> Column:
+    """num × scale / den, rounded half away from zero to ``places`` decimals.
 
-    One correctly rounded double division of exact inputs yields the double
-    nearest the true quotient, whose shortest decimal form is the quotient
-    itself whenever that has few digits; rounding that decimal form half up
-    therefore rounds ties the way exact arithmetic does.
+    A decimal or double quotient is itself rounded, and rounding it again can
+    push a value across a tie.  Here the rounded result is one whole-number
+    division of exact decimals.  NULL when den is 0 or either side is NULL.
     """
-    value = F.try_divide(_col(num).cast("double") * F.lit(100.0), _col(den).cast("double"))
-    return value if places is None else round_half_up(value, places)
+    n, d = _col(num).try_cast(OPERAND), _col(den).try_cast(OPERAND)
+    twice = F.abs(n) * F.lit(2 * scale * 10 ** places) + F.abs(d)
+    steps = F.call_function("div", twice, F.abs(d) * F.lit(2)).cast("double") / F.lit(float(10 ** places))
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -steps).otherwise(steps))

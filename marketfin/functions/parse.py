@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers: optional sign, digits, an optional fraction that is truncated.
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # Plain decimal numbers: no thousands separators, exponents, NaN or infinity.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # ISO-8601 date, optionally followed by a time, a fraction and a zone offset.
 TIMESTAMP_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
                   r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?"
-                  r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
+                  r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z")
 
 
 def _col(c: Column | str) -> Column:

@@ -9,8 +9,8 @@ are thin: each wires ``Layers`` to one function of ``plans``.
 Within one Spark application, jobs over the same folder share their layers:
 each cleaned table, dimension, fact and mart is written once as Parquet
 under the session's shared work folder when a job first needs it, and later
-jobs read that copy, as dashboards read marts.  ``forget`` drops the
-association (for example after the exports change).
+jobs read that copy, as dashboards read marts.  When an export's files change,
+the layers are built anew; ``forget`` drops them earlier.
 """
 
 from __future__ import annotations
@@ -26,18 +26,20 @@ from marketfin.plans.quality import quality_gate as _quality_gate
 from marketfin.plans.refresh import full_refresh as _full_refresh
 from marketfin.plans.refresh import revenue_reconciliation as _reconciliation
 from marketfin.session import checkpoint_root
-from marketfin.sources.raw import load_raw_tables
+from marketfin.sources.files import files_version
+from marketfin.sources.raw import RAW_TABLES, load_raw_tables
 
 
-_SHARED: dict[tuple[str, str], Layers] = {}
+_SHARED: dict[tuple[str, str], tuple[int, Layers]] = {}
 
 
 def _layers(spark: SparkSession, folder: str) -> Layers:
     key = (spark.sparkContext.applicationId, folder)
-    if key not in _SHARED:
+    version = files_version(spark, [f"{folder.rstrip('/')}/{export}.parquet" for export in RAW_TABLES])
+    if key not in _SHARED or _SHARED[key][0] != version:
         root = f"{work_root(spark)}/layers-{uuid.uuid4().hex[:12]}"
-        _SHARED[key] = Layers.from_folder(spark, folder, keep=parquet_keeper(spark, root))
-    return _SHARED[key]
+        _SHARED[key] = version, Layers.from_folder(spark, folder, keep=parquet_keeper(spark, root))
+    return _SHARED[key][1]
 
 
 def forget(spark: SparkSession, folder: str) -> None:

@@ -117,7 +117,8 @@ def clean_items(raw_items: DataFrame) -> DataFrame:
     })
     items = items.where(~is_blank_id("order_id") & (F.col("price") > 0))
     items = items.withColumns({
-        "line_total": as_double(money("price") + money("freight_value")),
+        "line_total": F.coalesce(as_double(money("price") + money("freight_value")),
+                                 F.col("price") + F.col("freight_value")),
         "freight_ratio": ratio("freight_value", "price"),
     })
     return conform(items, "ods.order_items")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfin.functions.numeric import COUNT, MONEY, mean_of, money, pct
+from marketfin.functions.numeric import COUNT, OPERAND, mean_of, money, pct, rounded_quotient
 from marketfin.operators.joins import left_join_spread_nulls
 from marketfin.operators.ranking import lower_quantile_value
 
@@ -90,15 +90,15 @@ def clv_estimate(total: str = "_total", values: str = "_values", orders: str = "
     to the last order divided by (orders − 1), or 180 for a single order; a
     NULL gap falls back to the 30-day floor.
 
-    With mean = total / values, each case is one exact decimal division:
+    With mean = total / values, each case is one exactly rounded division:
     total·365·(orders−1) / (span·values) when gap ≥ 30, total·365 / (30·values)
     for a shorter or unknown gap, and total·365 / (180·values) for one order.
     """
     n = F.col(orders).cast(COUNT)
     span = F.datediff(F.to_date(last), F.to_date(first)).cast(COUNT)
-    scaled = F.col(total).cast(MONEY) * F.lit(365)
+    total_n = F.col(total).cast(OPERAND)
     values_n = F.col(values).cast(COUNT)
-    clv = (F.when((n > 1) & (span >= (n - 1) * 30), F.try_divide(scaled * (n - 1), span * values_n))
-           .when(n > 1, F.try_divide(scaled, values_n * 30))
-           .otherwise(F.try_divide(scaled, values_n * 180)))
-    return F.round(clv, 2)
+    long_gap = (n > 1) & (span >= (n - 1) * 30)
+    gaps = F.when(long_gap, n - 1).otherwise(1)
+    days = F.when(long_gap, span).when(n > 1, 30).otherwise(180)
+    return rounded_quotient(total_n * gaps.cast("decimal(7,0)"), values_n * days, 2, scale=365)

@@ -56,7 +56,8 @@ def _counts(warehouse: Warehouse) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
                  fmt: str = "csv", rules: Rules | None = None,
-                 refresh_id: str | None = None, parallel_jobs: int = 8) -> DataFrame:
+                 refresh_id: str | None = None, parallel_jobs: int = 8,
+                 single_line: frozenset[str] | set[str] = frozenset()) -> DataFrame:
     """Ingest, gate, clean, model and aggregate; publish when complete.
 
     Returns one row per written table (``layer.name``, ``row_count``).  When
@@ -82,7 +83,7 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
         wh.written.sort(key=lambda t: _ORDER.index(f"{t[0]}.{t[1]}"))
         return done
 
-    exports = load_raw_tables(spark, source_dir, fmt).by_export_name()
+    exports = load_raw_tables(spark, source_dir, fmt, single_line).by_export_name()
     raw_tables = put_all({tuple(table.split(".", 1)): (lambda e=export: exports[e])
                           for export, table in RAW_TABLES.items()})
     raw = RawTables(**raw_tables)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import calendar_columns
-from marketfin.functions.numeric import EXACT, mean_of, money, pct
+from marketfin.functions.numeric import EXACT, mean_of, money, pct, rounded_quotient
 from marketfin.plans.clean import INSTALLMENT_BUCKETS
 from marketfin.sources.schemas import conform_columns
 
@@ -407,14 +407,12 @@ def gini_coefficient(m: DataFrame) -> DataFrame:
     """Gini index of spend: 2·Σ((N − rank + 0.5)·x) / (N·Σx) − 1, with rank 1
     the biggest spender; NULL when Σx is 0 or the mart is empty.  One
     partially aggregated pass."""
-    x = money("total_payment_value")
-    weight = (F.col("total_customers") - F.col("revenue_rank")).cast(EXACT) + F.lit("0.5").cast(EXACT)
+    x = F.col("total_payment_value").try_cast("decimal(22,4)")
+    weight = ((F.col("total_customers") - F.col("revenue_rank")) * 2 + 1).cast("decimal(13,0)")
     agg = m.agg(F.sum(weight * x).alias("_weighted"), F.sum(x).alias("_sum"),
-                F.max("total_customers").alias("_n"))
-    out = agg.select(_r(
-        F.try_divide(F.col("_weighted").cast("double") * 2,
-                     F.col("_n").cast("double") * F.col("_sum").cast("double")) - 1, 2)
-        .alias("gini_coefficient"))
+                F.max("total_customers").cast("decimal(13,0)").alias("_n"))
+    even = (F.col("_n") * F.col("_sum").cast("decimal(24,4)")).cast("decimal(38,4)")
+    out = agg.select(rounded_quotient(F.col("_weighted") - even, even, 2).alias("gini_coefficient"))
     return conform_columns(out, "gini_coefficient double")
 
 

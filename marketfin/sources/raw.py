@@ -8,10 +8,13 @@ raw columns by name, never by position.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfin.sources.files import if_exists
 from marketfin.sources.schemas import TABLES
 
 # Export name of each raw table, and the raw-layer table it loads into.
@@ -27,6 +30,9 @@ RAW_TABLES: dict[str, str] = {
     "raw_category_translation": "raw.product_category_translation",
 }
 
+# The marketplace's own names for exports whose file is not called like the table.
+FILE_NAMES = {export: export.removeprefix("raw_") for export in RAW_TABLES}
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -51,8 +57,30 @@ def bind_by_name(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in declared])
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
-    """Read one CSV export (a file, or a folder of files sharing one header).
+def _headers(spark: SparkSession, paths: str | list[str], table: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``paths`` by their header, found by one distributed scan.
+
+    A header is the first line of a file's first block; it has to name every
+    declared column, in any order."""
+    declared = [f.name for f in TABLES[table].fields]
+    lines = spark.read.text(paths)
+    names = F.transform(F.split(F.regexp_replace("value", "[\"\\r\ufeff]", ""), ","), lambda c: F.trim(c))
+    first = (lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), names.alias("names"))
+             .where((F.col("block") == 0) & (F.size(F.array_intersect("names", F.lit(declared))) == len(declared)))
+             .groupBy("file").agg(F.first("names").alias("names")))
+    by_header = first.groupBy("names").agg(F.collect_list("file").alias("files")).collect()
+    found = {tuple(r["names"]): sorted(r["files"]) for r in by_header}
+    bare = len(lines.inputFiles()) - sum(map(len, found.values()))
+    if bare:
+        raise ValueError(f"{table}: {bare} export files have no header with the columns {declared}; one or more are missing")
+    return found
+
+
+def read_raw_csv(spark: SparkSession, path: str | list[str], table: str, multi_line: bool = True) -> DataFrame:
+    """Read one CSV export: a file, a folder or a list of files.
+
+    Every file is bound by its own header: files are grouped by header, and each
+    group is read once.  An empty file counts as one without a header.
 
     Quoted fields may hold commas, doubled quotes and line breaks; an empty
     field, quoted or not, becomes NULL; nothing is trimmed.  Multi-line files
@@ -60,8 +88,13 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool =
     ``multi_line=False`` to be read in parallel chunks.
     """
     options = dict(CSV_OPTIONS, multiLine=str(multi_line).lower())
-    df = spark.read.options(**options).csv(path)
-    return bind_by_name(df, table)
+    parts = []
+    for names, files in sorted(_headers(spark, path, table).items()):
+        # Positions stand for names, so a name that a header repeats does no harm.
+        schema = ", ".join(f"c{i} string" for i in range(len(names)))
+        rows = spark.read.schema(schema).options(**options).csv([unquote(f) for f in files])
+        parts.append(rows.select(*[F.col(f"c{names.index(f.name)}").alias(f.name) for f in TABLES[table].fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass(frozen=True)
@@ -86,17 +119,22 @@ class RawTables:
         return RawTables(**{table.split(".", 1)[1]: frames[export] for export, table in RAW_TABLES.items()})
 
 
-def load_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTables:
+def load_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet",
+                    single_line: frozenset[str] | set[str] = frozenset()) -> RawTables:
     """Load the nine exports from ``folder``.
 
     Each export is ``<export name>.parquet`` or ``<export name>.csv`` (a file
-    or a folder of part files).
+    or a folder of part files).  CSV exports may also carry the marketplace's
+    own names, without ``raw_``.  ``single_line`` names the exports whose
+    fields hold no line breaks: Spark can split their CSV files across tasks.
     """
     frames = {}
     for export, table in RAW_TABLES.items():
         path = f"{folder.rstrip('/')}/{export}.{fmt}"
         if fmt == "csv":
-            frames[export] = read_raw_csv(spark, path, table)
+            if if_exists(lambda: spark.read.text(path)) is None:
+                path = f"{folder.rstrip('/')}/{FILE_NAMES[export]}.csv"
+            frames[export] = read_raw_csv(spark, path, table, multi_line=export not in single_line)
         else:
             # Parquet resolves columns by name, so declaring the all-text
             # schema binds by name and spares a footer-reading job per table.
@@ -104,14 +142,15 @@ def load_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> R
     return RawTables.from_export_names(frames)
 
 
-def ingest_raw(spark: SparkSession, source_dir: str, warehouse, fmt: str = "csv") -> DataFrame:
+def ingest_raw(spark: SparkSession, source_dir: str, warehouse, fmt: str = "csv",
+               single_line: frozenset[str] | set[str] = frozenset()) -> DataFrame:
     """Load the nine exports into the raw layer of ``warehouse``.
 
     Each table is written whole, replacing what an earlier run wrote, so a
     rerun never accumulates rows.  Returns one row per export:
     ``table_name`` (the export name) and ``row_count`` as loaded.
     """
-    raw = load_raw_tables(spark, source_dir, fmt)
+    raw = load_raw_tables(spark, source_dir, fmt, single_line)
     counts = []
     for export, table in RAW_TABLES.items():
         layer, name = table.split(".", 1)

@@ -16,10 +16,10 @@ import threading
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfin.sources.files import if_exists
 from marketfin.sources.schemas import TABLES
 
 
@@ -82,10 +82,9 @@ class Warehouse:
     @staticmethod
     def published_id(spark: SparkSession, root: str) -> str | None:
         """The newest committed refresh id under ``root``, or None."""
-        try:
-            markers = (spark.read.option("recursiveFileLookup", "true")
-                       .text(f"{root.rstrip('/')}/_commits"))
-        except AnalysisException:
+        markers = if_exists(lambda: spark.read.option("recursiveFileLookup", "true")
+                            .text(f"{root.rstrip('/')}/_commits"))
+        if markers is None:
             return None
         row = markers.agg(F.max("value").alias("id")).first()
         return row["id"] if row else None

@@ -2,8 +2,8 @@
 
 The stream tracks file *paths* only (the ``binaryFile`` source, whose file
 contents are never read because only the path is selected).  Each
-micro-batch reads its new files with the CSV reader, each file on its own so
-that its own header binds the columns by name, and writes them into a folder
+micro-batch groups its new files by header, so that each file's own header
+binds its columns, reads each group once, and writes them into a folder
 named after the batch id.  A batch replayed after a failure rewrites the
 same folder, and the stream's checkpoint records which files each batch
 took, so every file is loaded exactly once however often the stream stops.
@@ -12,12 +12,13 @@ took, so every file is loaded exactly once however often the stream stops.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketfin.sources.files import if_exists
 from marketfin.sources.raw import RAW_TABLES, read_raw_csv
 from marketfin.sources.schemas import TABLES
 
@@ -34,10 +35,7 @@ def _load_batch(export: str, table_root: str):
         paths = sorted(r["path"] for r in batch.select("path").collect())
         if not paths:
             return
-        spark = batch.sparkSession
-        frames = [read_raw_csv(spark, p, table) for p in paths]
-        rows = reduce(DataFrame.unionByName, frames)
-        rows.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
+        read_raw_csv(batch.sparkSession, [unquote(p) for p in paths], table).write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
     return load
 
@@ -80,10 +78,8 @@ def read_ingested(spark: SparkSession, raw_root: str, export: str) -> DataFrame:
     """The raw table loaded so far: declared columns only, all text."""
     columns = [f.name for f in TABLES[RAW_TABLES[export]].fields]
     path = f"{raw_root.rstrip('/')}/{export}"
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:  # nothing loaded yet
-        return spark.createDataFrame([], TABLES[RAW_TABLES[export]])
+    loaded = if_exists(lambda: spark.read.parquet(path))
+    return spark.createDataFrame([], TABLES[RAW_TABLES[export]]) if loaded is None else loaded.select(*columns)
 
 
 def ingested_row_counts(spark: SparkSession, raw_root: str, exports=tuple(RAW_TABLES)) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +21,7 @@ from marketfin.functions.calendar import utc_date
 from marketfin.functions.numeric import money
 from marketfin.functions.parse import is_blank_id, parse_number, parse_timestamp
 from marketfin.plans.clean import ORDER_STATUSES, PAYMENT_TYPES
+from marketfin.sources.files import if_exists
 from marketfin.sources.raw import RAW_TABLES, bind_by_name
 from marketfin.sources.schemas import TABLES, conform_columns
 from marketfin.streaming.keyed import best_row_changes
@@ -37,10 +37,7 @@ class VersionedTotals:
         self.spark, self.root, self.keys, self.measures = spark, root.rstrip("/"), keys, measures
 
     def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+        return if_exists(lambda: self.spark.read.parquet(self.root))
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         versions = self._versions()
@@ -54,10 +51,7 @@ class VersionedTotals:
         return versions.where(F.col("v") == newest).drop("v")
 
     def _version(self, batch_id: int) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/v={batch_id}")
-        except AnalysisException:
-            return None
+        return if_exists(lambda: self.spark.read.parquet(f"{self.root}/v={batch_id}"))
 
     def add(self, delta: DataFrame, batch_id: int) -> None:
         # Every batch writes a version, so the previous one is normally
