@@ -56,12 +56,12 @@ def ordered_parts(df: DataFrame, key: str, parts_per_task: int = 4):
 
     Returns a function from a string column to the number of its part, which
     rises with the string, and the cut points.  They come from a bounded
-    sample (50 keys for each part, always the same ones); they decide how work is
-    spread and never which rows it covers."""
+    sample (about 10 keys for each part, always the same ones); they decide how
+    work is spread and never which rows it covers."""
     parts = parts_per_task * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(key).orderBy(F.xxhash64(key), key).limit(50 * parts).collect()
+    keys = sampled(df.select(key), F.col(key), 10 * parts, df.count()).collect()
     keys = sorted(row[0] for row in keys if row[0] is not None)
-    cuts = sorted({keys[i] for i in range(0, len(keys), 50)})[1:]
+    cuts = sorted({keys[i] for i in range(0, len(keys), 10)})[1:]
 
     @F.pandas_udf("int")
     def part(values: pd.Series) -> pd.Series:
