@@ -52,24 +52,32 @@ class WordModel:
 
     def guesser(self):
         """A function from a text to its language and the share of belief in it."""
-        rows, logs, nothing = self.rows, self.logs, np.zeros(len(self.languages))
+        logs, known = self.logs, [{} for _ in range(LONGEST + 1)]
+        for (size, term), row in self.rows.items():
+            known[size][term] = row
 
         @lru_cache(maxsize=200_000)
-        def judge(word: str) -> np.ndarray:
-            known = rows.get((0, word))
-            if known is not None:
-                return logs[known]
+        def rows_of(word: str) -> list[int]:
+            """The model's row for a known word, else those of its longest known letter groups."""
+            if (row := known[0].get(word)) is not None:
+                return [row]
             for size in range(min(LONGEST, len(word) + 2), 0, -1):
-                found = [r for g in letter_groups(word, size) if (r := rows.get((size, g))) is not None]
-                if found:
-                    return logs[found].mean(axis=0)
-            return nothing
+                groups = known[size]
+                if found := [groups[g] for g in letter_groups(word, size) if g in groups]:
+                    return found
+            return []
 
         def guess(text: str | None) -> tuple[str, float]:
             words = Counter(WORD.findall((text or "").lower()))
             if not words or not self.languages:
                 return UNKNOWN, 0.0
-            total = sum(n * judge(w) for w, n in words.items()) / words.total()
+            rows: list[int] = []
+            shares: list[float] = []
+            for word, n in words.items():
+                found = rows_of(word)
+                rows += found
+                shares += [n / len(found)] * len(found) if len(found) > 1 else [n] * len(found)
+            total = np.array(shares) @ logs[rows] / words.total() if rows else np.zeros(len(self.languages))
             belief = np.exp((total - total.max()) * min(words.total(), 20))
             return self.languages[int(total.argmax())], float(belief.max() / belief.sum())
 
