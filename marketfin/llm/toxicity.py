@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nsmallest
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
@@ -88,8 +90,9 @@ def learn_insults(training: DataFrame, most: int = 5000, margin: float = 3.0) ->
     """Words and word beginnings that mark toxic texts, with their log-odds.
 
     ``training`` has ``text`` and ``toxic``.  Texts count once for each term;
-    near copies count once together, by their smallest word hash.  A term needs
-    about one in 150 toxic texts (at least three) and odds of e^margin.  At most
+    near copies count once together: those with the same two words of smallest
+    hash and a like number of words.  A term needs
+    about one in 150 toxic texts (at least five) and odds of e^margin.  At most
     ``most`` terms, the commonest, are kept."""
     def list_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,7 +100,8 @@ def learn_insults(training: DataFrame, most: int = 5000, margin: float = 3.0) ->
                 words = set(WORD.findall((text or "").lower()))
                 if words:
                     terms = words | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n}
-                    yield pd.DataFrame({"term": list(terms), "toxic": toxic}).assign(words=" ".join(sorted(words)[:1]), n=len(words))
+                    yield pd.DataFrame({"term": list(terms), "toxic": toxic}).assign(
+                        words=" ".join(nsmallest(2, words, key=lambda w: crc32(w.encode("utf-8", "surrogatepass")))), n=len(words))
 
     texts = training.select("text", "toxic")
     terms = texts.mapInPandas(list_terms, "term string, toxic boolean, words string, n long")
@@ -106,7 +110,7 @@ def learn_insults(training: DataFrame, most: int = 5000, margin: float = 3.0) ->
                                         F.count_if(~F.col("toxic")).alias("good")))
     bad, good = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    found = (counts.where(F.col("bad") >= max(3, bad / 150)).withColumn("odds", odds).where(F.col("odds") > margin)
+    found = (counts.where(F.col("bad") >= max(5, bad / 150)).withColumn("odds", odds).where(F.col("odds") > margin)
              .orderBy(F.desc("bad"), "term").limit(most).collect())
     return {r["term"]: r["odds"] for r in found}
 
