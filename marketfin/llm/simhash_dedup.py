@@ -50,14 +50,14 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
-    """The id of every row and its ``print``, a long with the fingerprint's bits."""
+    """The id of every row (``doc``), its text's XXH64 (``version``) and its ``print``, a long with the fingerprint's bits."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc": batch["doc"], "print": found.view(np.int64)})
+            yield batch[["doc", "version"]].assign(print=found.view(np.int64))
 
-    chosen = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    return chosen.mapInPandas(run, f"doc {chosen.schema['doc'].dataType.simpleString()}, print long")
+    chosen = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    return chosen.mapInPandas(run, f"doc {chosen.schema['doc'].dataType.simpleString()}, version long, print long")
 
 
 def block_masks(prints: int, distance: int) -> list[int]:
@@ -100,6 +100,21 @@ def linked_prints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return units.select("unit_key", "unit_left", "unit_right", "block", "print").mapInPandas(run, "a long, b long")
 
 
+def grouped_prints(docs: DataFrame, doc_id: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """The fingerprints with two columns of their group: ``component_id``, its smallest
+    id, and ``first``, the row that stands for it (known by id and text)."""
+    prints = stored(fingerprints(docs, doc_id, text, shingle), "fingerprints")
+    # A NULL id comes last, so it stands for a group only where no row has an id.
+    row = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "version")
+    classes = stored(prints.groupBy("print").agg(F.min(row).alias("first")), "fingerprint-classes")
+    roots = connected_components(linked_prints(classes.select("print"), distance))
+    placed = (classes.join(roots, F.col("print") == F.col("node"), "left")
+              .select("print", "first", F.coalesce("root", "print").alias("root")))
+    lowest = placed.groupBy("root").agg(F.min("first").alias("first"))
+    groups = placed.select("print", "root").join(lowest, "root").select("print", "first", F.col("first.doc").alias("component_id"))
+    return prints.join(groups, "print")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                     distance: int = 4) -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (16 hexadecimal digits)
@@ -109,22 +124,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty and blank texts all have fingerprint 0.  Rows with the same id are
     separate rows with separate fingerprints.  Other columns are not read.
     """
-    prints = stored(fingerprints(docs, doc_id, text, shingle), "fingerprints")
-    classes = stored(prints.groupBy("print").agg(F.min("doc").alias("first")), "fingerprint-classes")
-    roots = connected_components(linked_prints(classes.select("print"), distance))
-    placed = (classes.join(roots, F.col("print") == F.col("node"), "left")
-              .select("print", "first", F.coalesce("root", "print").alias("root")))
-    lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    component = placed.join(lowest, "root").select("print", "component_id")
-    return prints.join(component, "print").select(
+    return grouped_prints(docs, doc_id, text, shingle, distance).select(
         F.col("doc").alias(doc_id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def remove_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+def remove_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
+                           distance: int = 4) -> DataFrame:
+    """``docs`` with one row of each group: the one with the smallest id.
 
-    Rows that repeat that id are told apart by their text, and exact repeats
-    leave one row.  Rows with a NULL id belong to no group and stay."""
-    groups = near_duplicates(docs.where(F.col(doc_id).isNotNull()), doc_id, text, **options)
-    gone = groups.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    return docs.join(gone, doc_id, "left_anti").select(*docs.columns)
+    Rows that share that id are told apart by their text, and of rows that
+    repeat both, one stays.  A row with a NULL id stays only if its whole group
+    has none."""
+    groups = grouped_prints(docs, doc_id, text, shingle, distance)
+    kept = groups.select(F.col("first.doc").alias("_doc"), F.col("first.version").alias("_version")).distinct()
+    same = docs[doc_id].eqNullSafe(kept["_doc"]) & (F.xxhash64(docs[text]) == kept["_version"])
+    return docs.join(kept, same).dropDuplicates(["_doc", "_version"]).select(*docs.columns)
