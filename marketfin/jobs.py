@@ -20,14 +20,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketfin.plans import profiling, reports
+from marketfin.plans import marketplace, profiling, reports
 from marketfin.plans.layers import Layers, parquet_keeper
 from marketfin.plans.quality import quality_gate as _quality_gate
+from marketfin.plans.quarantine import quarantine_rejected_rows as _quarantine
 from marketfin.plans.refresh import full_refresh as _full_refresh
 from marketfin.plans.refresh import revenue_reconciliation as _reconciliation
 from marketfin.session import checkpoint_root
 from marketfin.sources.files import files_version
 from marketfin.sources.raw import RAW_TABLES, load_raw_tables
+from marketfin.sources.warehouse import Warehouse
 
 
 _SHARED: dict[tuple[str, str], tuple[int, Layers]] = {}
@@ -67,6 +69,7 @@ def work_root(spark: SparkSession) -> str:
 def clean_orders(spark, folder): return _layers(spark, folder).clean_orders
 def clean_payments(spark, folder): return _layers(spark, folder).clean_payments
 def clean_items(spark, folder): return _layers(spark, folder).clean_items
+def clean_reviews(spark, folder): return _layers(spark, folder).clean_reviews
 def zip_centroids(spark, folder): return _layers(spark, folder).zip_centroids
 def clean_customers(spark, folder): return _layers(spark, folder).clean_customers
 def dim_customer(spark, folder): return _layers(spark, folder).dim_customer
@@ -84,6 +87,8 @@ def mart_installment_impact(spark, folder): return _layers(spark, folder).mart_i
 def mart_revenue_concentration(spark, folder): return _layers(spark, folder).mart_revenue_concentration
 def mart_payment_distribution(spark, folder): return _layers(spark, folder).mart_payment_distribution
 def mart_revenue_leakage(spark, folder): return _layers(spark, folder).mart_revenue_leakage
+def mart_category_revenue(spark, folder): return _layers(spark, folder).mart_category_revenue
+def order_payment_reconciliation(spark, folder): return _layers(spark, folder).order_payment_reconciliation
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +178,29 @@ def delivery_performance(spark, folder):
     return reports.delivery_performance(layers.fact_orders, layers.dim_customer)
 
 
+# Reports over sellers, routes, cities, cohorts and reviews.
+def review_score_by_delivery(spark, folder):
+    layers = _layers(spark, folder)
+    return marketplace.review_score_by_delivery(layers.fact_orders, layers.clean_reviews)
+def seller_revenue_concentration(spark, folder):
+    return marketplace.seller_revenue_concentration(_layers(spark, folder).clean_items)
+def freight_by_route(spark, folder):
+    layers = _layers(spark, folder)
+    return marketplace.freight_by_route(layers.clean_items, layers.clean_orders, layers.clean_customers, layers.raw.sellers)
+def customer_cohort_retention(spark, folder):
+    layers = _layers(spark, folder)
+    return marketplace.customer_cohort_retention(layers.clean_orders, layers.clean_customers, layers.clean_payments)
+def city_revenue(spark, folder):
+    layers = _layers(spark, folder)
+    return marketplace.city_revenue(layers.fact_payments, layers.dim_customer)
+
+
+def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per export and outcome; the rejected ones are kept in a
+    quarantine under the session's shared work folder."""
+    return _quarantine(_raw(spark, folder), Warehouse(spark, f"{work_root(spark)}/quarantine"))
+
+
 # Profiling and the quality gate over the raw exports.
 def _raw(spark, folder):
     return load_raw_tables(spark, folder)

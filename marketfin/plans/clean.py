@@ -17,13 +17,15 @@ from marketfin.functions.parse import (is_blank_id, parse_int, parse_number,
                                        parse_timestamp)
 from marketfin.operators.dedup import first_row_per_key
 from marketfin.operators.ranking import lower_quantile_value
-from marketfin.sources.schemas import conform
+from marketfin.sources.schemas import conform, conform_columns
 
 # The order statuses the marketplace uses, compared exactly.
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable",
                   "invoiced", "processing", "created", "approved")
 # The payment types the marketplace uses, compared exactly.
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
+# The scores a review can give, compared exactly.
+REVIEW_SCORES = ("1", "2", "3", "4", "5")
 # Installment buckets in display order.
 INSTALLMENT_BUCKETS = ("1", "2-3", "4-6", "7-12", "12+")
 # The country's bounding box: latitude and longitude ranges, bounds included.
@@ -157,3 +159,17 @@ def clean_customers(raw_customers: DataFrame, centroids: DataFrame) -> DataFrame
         centroids.withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix"),
         "customer_zip_code_prefix", "left")
     return conform(located, "ods.customers")
+
+
+def clean_reviews(raw_reviews: DataFrame) -> DataFrame:
+    """One typed row per (review, order) with a score from 1 to 5.
+
+    An order may keep several reviews, and a review filed against two orders
+    stays with both.  Titles and messages are unchanged.
+    """
+    reviews = first_row_per_key(raw_reviews, ["review_id", "order_id"])
+    reviews = reviews.where(~is_blank_id("order_id") & F.col("review_score").isin(*REVIEW_SCORES))
+    reviews = reviews.withColumns({c: parse_timestamp(c) for c in ("review_creation_date", "review_answer_timestamp")})
+    return conform_columns(reviews, "review_id string, order_id string, review_score int, review_comment_title string, "
+                                    "review_comment_message string, review_creation_date timestamp, "
+                                    "review_answer_timestamp timestamp")

@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketfin.plans import clean, marts, star
+from marketfin.plans import clean, marketplace, marts, star
 from marketfin.plans.customers import payments_with_person
 from marketfin.sources.raw import RawTables, load_raw_tables
 
@@ -109,6 +109,10 @@ class Layers:
     def clean_customers(self) -> DataFrame:
         return clean.clean_customers(self.raw.customers, self.zip_centroids)
 
+    @layer()
+    def clean_reviews(self) -> DataFrame:
+        return clean.clean_reviews(self.raw.order_reviews)
+
     # Star schema.
     @layer("clean_customers")
     def dim_customer(self) -> DataFrame:
@@ -178,3 +182,12 @@ class Layers:
     @layer("clean_payments", "fact_orders")
     def mart_revenue_leakage(self) -> DataFrame:
         return marts.mart_revenue_leakage(self.clean_payments, self.fact_orders)
+
+    @layer("clean_items", "clean_orders")
+    def mart_category_revenue(self) -> DataFrame:
+        return marketplace.mart_category_revenue(self.clean_items, self.clean_orders, self.raw.products,
+                                                 self.raw.product_category_translation)
+
+    @layer("clean_orders", "clean_items", "clean_payments")
+    def order_payment_reconciliation(self) -> DataFrame:
+        return marketplace.order_payment_reconciliation(self.clean_orders, self.clean_items, self.clean_payments)
