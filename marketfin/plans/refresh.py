@@ -1,11 +1,14 @@
-"""The full refresh and the revenue reconciliation.
+"""The full refresh, adding a later delivery, and the revenue reconciliation.
 
 ``full_refresh`` runs every job in dependency order and writes each table
 into a new refresh folder of the warehouse, reading it back before the next
 layer uses it.  Reading back keeps every job's plan short (the lineage ends
-at the written table), lets a restarted job reuse finished layers' files,
-and makes the write the single point where a layer's work happens.  The
-refresh is published only when all 25 tables are written.
+at the written table) and makes the write the single point where a layer's
+work happens.  The refresh is published only when all 25 tables are written.
+
+``add_delivery`` does the same with the rows of one more delivery added to the
+published raw tables.  New rows can change any older result (which duplicate is
+kept, thresholds, ranks), so every table is built anew from the raw layer.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from marketfin.functions.numeric import money
 from marketfin.plans import clean, marts, star
 from marketfin.plans.customers import PERSON, payments_with_person
 from marketfin.plans.quality import Rules, gate_passed, quality_gate
+from marketfin.sources.files import if_exists
 from marketfin.sources.raw import RAW_TABLES, RawTables, load_raw_tables
 from marketfin.sources.schemas import TABLES
 from marketfin.sources.warehouse import Warehouse
@@ -70,7 +74,41 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
     cluster instead of queueing behind one another.
     """
     wh = Warehouse(spark, warehouse_root, refresh_id)
+    _refresh(wh, load_raw_tables(spark, source_dir, fmt, single_line).by_export_name(), rules, parallel_jobs)
+    return _counts(wh)
 
+
+def add_delivery(spark: SparkSession, source_dir: str, warehouse_root: str, delivery: str, fmt: str = "csv",
+                 rules: Rules | None = None, parallel_jobs: int = 8,
+                 single_line: frozenset[str] | set[str] = frozenset()) -> DataFrame:
+    """Bring the published refresh up to date with the exports in ``source_dir``.
+
+    ``delivery`` names the delivery.  One that a published refresh already
+    holds is not added again, so a repeated run changes nothing; one that
+    failed left nothing behind and can be run again.  Returns one row per
+    table: ``table_name``, ``rows_before`` and ``row_count``.  Raises an error,
+    and leaves the published tables as they are, if a row-count rule fails.
+    """
+    before = Warehouse.published(spark, warehouse_root)
+    if before is None:
+        raise ValueError(f"no published refresh under {warehouse_root}")
+    before.written = [tuple(table.split(".", 1)) for table in _ORDER]
+    held = if_exists(lambda: spark.read.schema("delivery string").parquet(before.report_path("deliveries")))
+    added = spark.createDataFrame([(delivery,)], "delivery string")
+    after = before
+    if held is None or held.where(F.col("delivery") == delivery).isEmpty():
+        after = Warehouse(spark, warehouse_root)
+        new = load_raw_tables(spark, source_dir, fmt, single_line).by_export_name()
+        exports = {export: before.read(*table.split(".", 1), TABLES[table]).unionByName(new[export])
+                   for export, table in RAW_TABLES.items()}
+        after.write_report(added if held is None else held.union(added), "deliveries")
+        if not _refresh(after, exports, rules, parallel_jobs):
+            raise ValueError(f"delivery {delivery} fails a row-count rule; see {after.report_path('quality_gate')}")
+    return _counts(before).withColumnRenamed("row_count", "rows_before").join(_counts(after), "table_name")
+
+
+def _refresh(wh: Warehouse, exports: dict[str, DataFrame], rules: Rules | None, parallel_jobs: int) -> bool:
+    """Write and publish every table; False if the quality gate stops it after the raw layer."""
     def put_all(tasks: dict[tuple[str, str], Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         def run(key):
             layer, name = key
@@ -83,14 +121,13 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
         wh.written.sort(key=lambda t: _ORDER.index(f"{t[0]}.{t[1]}"))
         return done
 
-    exports = load_raw_tables(spark, source_dir, fmt, single_line).by_export_name()
     raw_tables = put_all({tuple(table.split(".", 1)): (lambda e=export: exports[e])
                           for export, table in RAW_TABLES.items()})
     raw = RawTables(**raw_tables)
     # Every rule's verdict, warnings included, stays with the refresh.
     report = wh.write_report(quality_gate(raw, rules), "quality_gate")
     if not gate_passed(report):
-        return _counts(wh)
+        return False
 
     ods = put_all({
         ("ods", "orders"): lambda: clean.clean_orders(raw.orders),
@@ -120,7 +157,7 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str,
         ("mart", "revenue_leakage"): lambda: marts.mart_revenue_leakage(fp, fo),
     })
     wh.publish()
-    return _counts(wh)
+    return True
 
 
 def revenue_reconciliation(fact_payments: DataFrame, dim_customer: DataFrame,
