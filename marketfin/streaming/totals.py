@@ -29,6 +29,10 @@ from marketfin.streaming.keyed import best_row_changes
 PAYMENT_TOTALS = "payment_type string, total_transactions bigint, total_payment_value double"
 DAILY_STATUS = "purchase_date date, order_status string, orders bigint"
 
+# Key state grows with the number of keys ever seen, so it is kept on disk.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class VersionedTotals:
     """Small totals table stored as one Parquet version per batch id."""
@@ -75,6 +79,10 @@ def _read_stream(spark: SparkSession, source_dir: str, export: str, max_files: i
 
 def _start(changes: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint_dir: str,
            name: str, available_now: bool) -> StreamingQuery:
+    """Start the stream; its state lies on disk unless the session names another store."""
+    conf = changes.sparkSession.conf
+    if conf.get(STATE_STORE, None) is None:
+        conf.set(STATE_STORE, ON_DISK)
     writer = (changes.writeStream.queryName(name)
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(fold))

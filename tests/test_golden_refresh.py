@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketfin.plans import reports
 from marketfin.plans.quality import Rules
-from marketfin.plans.refresh import full_refresh
+from marketfin.plans.refresh import add_delivery, full_refresh
 from marketfin.sources.warehouse import Warehouse
 
 FILES = {
@@ -212,3 +212,29 @@ def test_gate_report_is_kept_with_the_refresh(spark, refreshed):
     assert report.count() == 27
     warnings = {(r["check_name"], r["table_name"]) for r in report.where("NOT passed").collect()}
     assert ("orphans", "raw_order_items") in warnings and ("duplicates", "raw_orders") in warnings
+
+
+def test_a_delivery_is_added_once(spark, refreshed, tmp_path):
+    exports, _, _, _ = refreshed
+    # The last orders, payments and lines arrive later; other exports bring only their header.
+    late = {"raw_orders": 3, "raw_order_payments": 3, "raw_order_items": 4}
+    for name, text in FILES.items():
+        head, *lines = text.splitlines(keepends=True)
+        cut = len(lines) - late.get(name, 0)
+        for folder, part in (("first", lines[:cut]), ("second", lines[cut:])):
+            (tmp_path / folder).mkdir(exist_ok=True)
+            (tmp_path / folder / f"{name.removeprefix('raw_')}.csv").write_text(head + "".join(part))
+    root, whole = str(tmp_path / "warehouse"), str(tmp_path / "whole")
+    full_refresh(spark, str(tmp_path / "first"), root, rules=NO_MINIMUMS)
+    strict = Rules(min_rows={**NO_MINIMUMS.min_rows, "raw_orders": 1000})
+    with pytest.raises(ValueError, match="row-count rule"):
+        add_delivery(spark, str(tmp_path / "second"), root, "late", rules=strict)
+    counts = {r["table_name"]: (r["rows_before"], r["row_count"])
+              for r in add_delivery(spark, str(tmp_path / "second"), root, "late", rules=NO_MINIMUMS).collect()}
+    assert len(counts) == 25 and counts["raw.orders"] == (5, 8)
+    again = add_delivery(spark, str(tmp_path / "second"), root, "late", rules=NO_MINIMUMS).collect()
+    assert all(r["rows_before"] == r["row_count"] == counts[r["table_name"]][1] for r in again)
+    full_refresh(spark, str(exports), whole, rules=NO_MINIMUMS)
+    for table in counts:
+        a, b = (Warehouse.published(spark, r).read(*table.split(".")) for r in (root, whole))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
