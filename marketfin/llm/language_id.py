@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketfin.llm.shared import sampled
+from marketfin.llm.shared import BUCKETS
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5
@@ -33,7 +33,10 @@ def letter_groups(word: str, size: int) -> list[str]:
 
 
 class WordModel:
-    """Log frequencies per language; ``counts`` has ``term``, ``size`` (0 for words), ``lang`` and ``n``."""
+    """Log frequencies per language; ``counts`` has ``term``, ``size`` (0 for words), ``lang`` and ``n``.
+
+    A term that a language lacks has the same frequency in all of them, however
+    little text they were learned from: ``smoothing`` occurrences in the largest."""
 
     def __init__(self, counts: pd.DataFrame, totals: pd.DataFrame, smoothing: float = 0.5):
         self.languages = sorted(totals["lang"].unique())
@@ -41,13 +44,13 @@ class WordModel:
         self.rows: dict[tuple[int, str], int] = {}
         for key in zip(counts["size"].tolist(), counts["term"].tolist()):
             self.rows.setdefault(key, len(self.rows))
-        seen = np.full((len(self.rows), len(column)), smoothing)
+        seen = np.zeros((len(self.rows), len(column)))
         rows = [self.rows[k] for k in zip(counts["size"].tolist(), counts["term"].tolist())]
         np.add.at(seen, (rows, counts["lang"].map(column).to_numpy(int)), counts["n"].to_numpy(float))
         all_ = np.ones((LONGEST + 1, len(column)))
-        all_[totals["size"].to_numpy(int), totals["lang"].map(column).to_numpy(int)] += totals["n"].to_numpy(float)
+        all_[totals["size"].to_numpy(int), totals["lang"].map(column).to_numpy(int)] = totals["n"].to_numpy(float)
         sizes = np.array([size for size, _ in self.rows], int)
-        self.logs = np.log(seen / all_[sizes]) if len(self.rows) else np.zeros((0, len(column)))
+        self.logs = np.log(seen / all_[sizes] + smoothing / all_[sizes].max(axis=1, keepdims=True)) if len(self.rows) else np.zeros((0, len(column)))
         self.logs -= self.logs.max(axis=1, keepdims=True) if len(self.logs) else 0
 
     def guesser(self):
@@ -87,8 +90,9 @@ class WordModel:
 def learn_languages(training: DataFrame, words: int = 100_000, groups: int = 100_000) -> WordModel:
     """Count the words and letter groups of ``text`` by ``lang``.
 
-    The model keeps the ``words`` commonest words seen at least three times, and
-    the ``groups`` commonest letter groups; its size does not grow with the data."""
+    The model keeps ``words`` words that a language has at least three times, and
+    ``groups`` letter groups: those with the largest share of any language's
+    text.  Its size does not grow with the data."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
@@ -110,23 +114,52 @@ def learn_languages(training: DataFrame, words: int = 100_000, groups: int = 100
     spelt = seen.mapInPandas(spell, "lang string, size int, term string, n long").groupBy("lang", "size", "term").agg(F.sum("n").alias("n")).persist()
     entries = seen.select("lang", F.lit(0).alias("size"), "term", "n")
     totals = entries.union(spelt.select("lang", "size", "term", "n")).groupBy("lang", "size").agg(F.sum("n").alias("n")).toPandas()
-    best = [entries.where("n >= 3").orderBy(F.desc("n"), "term", "lang").limit(words).toPandas(),
-            spelt.orderBy(F.desc("n"), "term", "lang").limit(groups).select("lang", "size", "term", "n").toPandas()]
+    total = _lookup({f"{size} {lang}": n for lang, size, n in totals.itertuples(index=False)}, F.concat_ws(" ", "size", "lang"))
+
+    def commonest(terms: DataFrame, most: int, least: int) -> pd.DataFrame:
+        return (terms.groupBy("size", "term").agg(F.max(F.col("n") / total).alias("share"), F.max("n").alias("most"),
+                                                  F.collect_list(F.struct("lang", "n")).alias("counts"))
+                .where(F.col("most") >= least).orderBy(F.desc("share"), "size", "term").limit(most)
+                .select("size", "term", F.inline("counts")).toPandas())
+
+    best = [commonest(entries, words, 3), commonest(spelt, groups, 1)]
     seen.unpersist(), spelt.unpersist()
     return WordModel(pd.concat(best, ignore_index=True), totals)
 
 
+def _lookup(values: dict[str, float], key: Column) -> Column:
+    """The value of ``key`` in a small table."""
+    return F.create_map(*[F.lit(x) for k, v in values.items() for x in (k, float(v))])[key] if values else F.lit(None).cast("double")
+
+
+def even_shares(counts: dict[str, int], rows: int, least: int) -> dict[str, float]:
+    """The share of each language's documents to take for about ``rows`` in total.
+
+    All languages get the same number, those with fewer documents all of them
+    and the others what these leave; never under ``least``."""
+    left, each = rows, rows
+    for i, n in enumerate(sorted(counts.values())):
+        each = left / (len(counts) - i)
+        if n > each:
+            break
+        left, each = left - n, n
+    return {name: min(1.0, max(each, least) / n) for name, n in counts.items()}
+
+
 def identify_language(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                      sample_rows: int = 8_000) -> DataFrame:
+                      sample_rows: int = 8_000, least_rows: int = 200) -> DataFrame:
     """One row per row of ``docs``: its id, ``lang_pred`` and ``score`` (0 to 1).
 
-    Learns from about ``sample_rows`` documents at most, of those with a
-    language for which ``training`` (a condition on the id) holds.  A text that
+    Learns from about ``sample_rows`` documents, of those with a language for
+    which ``training`` (a condition on the id) holds.  They are shared out evenly
+    between the languages, and each gets ``least_rows`` if it has them.  A text that
     is NULL or has no letter is ``und`` with score 0, as is every text if there
     was nothing to learn from.
     """
     known = docs.where(training & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sample = sampled(known, F.col(doc_id), sample_rows, known.count())
+    counts = {r["lang"]: r["count"] for r in known.groupBy(F.col(lang).alias("lang")).count().collect()}
+    share = _lookup(even_shares(counts, sample_rows, least_rows), F.col(lang))
+    sample = known.where(F.pmod(F.xxhash64(F.col(doc_id), F.lit("sample")), F.lit(BUCKETS)) < share * BUCKETS)
     model = docs.sparkSession.sparkContext.broadcast(learn_languages(sample.select(F.col(text).alias("text"), F.col(lang).alias("lang"))))
     kind = docs.schema[doc_id].dataType.simpleString()
 
