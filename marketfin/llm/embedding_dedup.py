@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -27,17 +26,30 @@ from marketfin.llm.shared import stored
 CODES = 32
 
 
-def cap_code(vectors: int, cosine: float, bucket: int = 128, shared: float = 28.0) -> tuple[int, float]:
-    """Codewords for each half in every code, and the caps' edge in standard deviations.
+def _tail(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising cosines, and the share of random directions in ``size`` dimensions that exceed each."""
+    angle = np.linspace(0, math.pi, 20_001)
+    weight = np.sin((angle[1:] + angle[:-1]) / 2) ** (size - 2)
+    share = np.append(0, np.cumsum(weight)) / weight.sum()
+    return np.cos(angle)[::-1], share[::-1]
+
+
+def cap_code(vectors: int, cosine: float, size: int, bucket: int = 128, shared: float = 28.0) -> tuple[int, float]:
+    """Codewords for each half in every code, and the cosine at the caps' edge.
 
     The cap is so narrow that a filter holds about ``bucket`` unrelated vectors
-    of ``vectors``, and there are so many filters that two vectors at exactly
-    the threshold share ``shared`` of them on average."""
-    normal = NormalDist()
-    share = min(0.25, bucket / max(vectors, 1))
-    edge = normal.inv_cdf(1 - share)
-    steps = [edge + (i + 0.5) / 100 for i in range(800)]
-    both = sum(normal.pdf(x) * normal.cdf((cosine * x - edge) / math.sqrt(1 - cosine ** 2)) for x in steps) / 100
+    of ``vectors``, and there are so many filters that two vectors of length
+    ``size`` at exactly the threshold share ``shared`` of them on average.  Both
+    follow from the exact distribution of a random direction's cosine.  In few
+    dimensions the cap stays wide enough to hold both vectors of such a pair."""
+    at, share = _tail(size)
+    edge = float(np.interp(-min(0.25, bucket / max(vectors, 1)), -share, at))
+    edge = min(edge, math.cos(0.625 * math.acos(cosine)))
+    # Given its cosine x with one vector, a direction's rest is random in one dimension less.
+    x = (at[1:] + at[:-1]) / 2
+    rest = (edge - cosine * x) / np.sqrt((1 - cosine ** 2) * (1 - x ** 2))
+    other = np.interp(rest, *_tail(size - 1), left=1, right=0) if size > 2 else ((rest < 1) + (rest < -1.0)) / 2
+    both = float((-np.diff(share) * other)[x > edge].sum())
     return math.ceil(math.sqrt(shared / CODES / both)), edge
 
 
@@ -86,19 +98,19 @@ def linked_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
               & F.exists("v", lambda x: x != 0))
     copies = stored(whole.where(usable).groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
     total = copies.count()
-    codewords, edge = cap_code(total, cosine)
 
     def list_filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes: dict[int, list] = {}
+        codes: dict[int, tuple[list, float]] = {}
         for batch in batches:
             found = []
             for vector in batch["v"]:
                 size = len(vector)
                 if size not in codes:
-                    codes[size] = product_codes(size, codewords) if size > 1 else []
+                    codewords, edge = cap_code(total, cosine, size) if size > 1 else (0, 0.0)
+                    codes[size] = product_codes(size, codewords) if size > 1 else [], edge
                 unit = vector.astype(np.float64) / np.abs(vector).max()
                 unit /= np.linalg.norm(unit)
-                found.append(cap_filters(unit, codes[size], edge / math.sqrt(size)) if size > 1 else np.zeros(1, np.int32))
+                found.append(cap_filters(unit, *codes[size]) if size > 1 else np.zeros(1, np.int32))
             yield pd.DataFrame({"node": batch["node"], "copies": batch["copies"], "filters": found,
                                 "v": [v.astype(number).tobytes() for v in batch["v"]]})
 
