@@ -34,11 +34,14 @@ FIXED = {word: kind for kind, words in (("target", TARGETS), ("negation", NEGATI
          for word in words.split()}
 
 #: The grammar: state and class give the next state.  Negation and report stay in force until the clause ends.
-MOVES = {("plain", "target"): "aimed", ("plain", "negation"): "soft", ("plain", "report"): "soft",
+#: A threat without a target before it waits for one that follows.
+MOVES = {("plain", "threat"): "waiting", ("waiting", "target"): "aimed", ("waiting", "negation"): "soft", ("waiting", "report"): "soft",
+         ("plain", "target"): "aimed", ("plain", "negation"): "soft", ("plain", "report"): "soft",
          ("aimed", "negation"): "soft", ("aimed", "report"): "soft"}
-#: What an insult or threat is multiplied by in each state, and whether it counts as softened.
+#: What an insult or threat is multiplied by in each state, and whether it counts as softened.  A waiting threat counts
+#: when its target is read.
 OUTPUT = {("plain", "insult"): (1.0, 0), ("aimed", "insult"): (1.5, 0), ("soft", "insult"): (1.0, 1),
-          ("plain", "threat"): (0.0, 0), ("aimed", "threat"): (2.0, 0), ("soft", "threat"): (0.5, 1)}
+          ("waiting", "insult"): (1.0, 0), ("waiting", "target"): (2.0, 0), ("aimed", "threat"): (2.0, 0), ("soft", "threat"): (0.5, 1)}
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
