@@ -5,7 +5,8 @@ that the one before kept, and its result is written before the next starts:
 a lost machine repeats one stage at most.
 
 1. quality: documents that the quality ranking rejects go.
-2. lines: lines that ten or more sources repeat go, but for one occurrence;
+2. lines: lines that ten or more sources repeat (of over 50 words: three or
+   more) go, but for one occurrence;
    a document of which nothing else is left goes too.
 3. near duplicates: of each group of near copies, one document stays.
 4. decontamination: documents with a passage of the benchmark go.

@@ -1,6 +1,8 @@
 """Removing lines that many sites repeat.
 
-A line's spread is the number of distinct sites it occurs on.  Each line
+A line's spread is the number of distinct sites it occurs on.  Short lines
+may agree by chance and go only if many sites have them; a long passage on a
+few sites is a copy.  Each line
 hash gets a HyperLogLog sketch of its sites; sketches merge in the shuffle,
 so a line that half the corpus repeats costs one sketch per task.  Lines
 whose estimate lies too near the threshold to decide get an exact distinct
@@ -18,30 +20,33 @@ from pyspark.sql import functions as F
 from marketfin.llm.shared import stored
 
 
-def wide_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
-    """Hashes (``line``) of the lines found on at least ``min_sites`` distinct ``site`` values.
+def wide_lines(lines: DataFrame, sketch_bits: int = 10) -> DataFrame:
+    """Hashes (``line``) of the lines found on at least ``min_sites`` (a column, the same for
+    all rows of a line) distinct ``site`` values.
 
     ``sketch_bits``: a sketch has 2^bits registers, and so a standard error of
     1.04 / sqrt(2^bits).  Estimates within four errors (and at least one site)
     of the threshold are replaced by exact counts."""
-    band = max(1.0, 4 * 1.04 / math.sqrt(2 ** sketch_bits) * min_sites)
-    estimates = (lines.groupBy("line")
+    band = F.greatest(F.lit(1.0), F.lit(4 * 1.04 / math.sqrt(2 ** sketch_bits)) * F.col("min_sites"))
+    estimates = (lines.groupBy("line", "min_sites")
                  .agg(F.hll_sketch_agg("site", F.lit(sketch_bits)).alias("sketch"))
-                 .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
-                 .where(F.col("sites") >= min_sites - band))
+                 .select("line", "min_sites", F.hll_sketch_estimate("sketch").alias("sites"))
+                 .where(F.col("sites") >= F.col("min_sites") - band))
     estimates = stored(estimates, "line-spread")
-    clear = estimates.where(F.col("sites") > min_sites + band).select("line")
-    near = estimates.where(F.col("sites") <= min_sites + band).select("line")
-    exact = (lines.join(near, "line", "left_semi").select("line", "site").distinct()
-             .groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
+    clear = estimates.where(F.col("sites") > F.col("min_sites") + band).select("line")
+    near = estimates.where(F.col("sites") <= F.col("min_sites") + band).select("line")
+    exact = (lines.join(near, "line", "left_semi").select("line", "min_sites", "site").distinct()
+             .groupBy("line", "min_sites").count().where(F.col("count") >= F.col("min_sites")).select("line"))
     return clear.unionByName(exact)
 
 
 def remove_wide_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
-                      min_sites: int = 10, sketch_bits: int = 10, drop_emptied: bool = False) -> DataFrame:
+                      min_sites: int = 10, sketch_bits: int = 10, drop_emptied: bool = False,
+                      long_words: int = 50, long_min_sites: int = 3) -> DataFrame:
     """``docs`` with cross-site lines removed from ``text``, and ``lines_removed`` (int) added.
 
-    Lines end at ``\\n`` and are compared without surrounding white space by
+    A line goes if it is on ``min_sites`` sites, one of more than ``long_words``
+    words if it is on ``long_min_sites``.  Lines end at ``\\n`` and are compared without surrounding white space by
     their XXH64.  Blank lines are never counted or removed.  A NULL site is no
     site.  Documents with a NULL or empty text are returned as they are; rows
     repeated with the same id and text are treated alike.  ``drop_emptied``
@@ -53,10 +58,11 @@ def remove_wide_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                          F.posexplode(F.split(text, "\n")).alias("at", "content"))
              .select("doc", "version", "site", "at", F.trim(F.regexp_replace("content", r"[\t\r\f]+", " ")).alias("content"))
              .where("content != ''")
-             .select("doc", "version", "site", "at", F.xxhash64("content").alias("line")))
+             .select("doc", "version", "site", "at", F.xxhash64("content").alias("line"),
+                     F.when(F.size(F.split("content", " +")) > long_words, min(long_min_sites, min_sites)).otherwise(min_sites).alias("min_sites")))
     lines = stored(lines, "lines")
-    wide = stored(wide_lines(lines, min_sites, sketch_bits), "wide-lines")
-    places = lines.join(wide, "line", "left_semi")
+    wide = stored(wide_lines(lines, sketch_bits), "wide-lines")
+    places = lines.drop("min_sites").join(wide, "line", "left_semi")
     first = places.groupBy("line").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
     extra = (places.join(first, "line")
              .where(~F.struct("doc", "version", "at").eqNullSafe(F.col("first")))

@@ -42,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_site_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that ten or more sources repeat."""
+    """Every document without the lines that ten or more sources repeat, long ones three or more."""
     return remove_wide_lines(_table(spark, folder, "documents"))
 
 
