@@ -116,7 +116,7 @@ def linked_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
 
     kind = copies.schema["node"].dataType.simpleString()
     listed = stored(copies.mapInPandas(list_filters, f"node {kind}, copies long, filters array<int>, v binary"), "filters")
-    units = work_units(listed.select("*", F.explode("filters").alias("filter")), "filter", F.col("node"), few_keys=True)
+    units = work_units(listed.select("*", F.explode("filters").alias("filter")), "filter", F.col("node"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, stop in whole_units(batches):

@@ -23,16 +23,13 @@ from marketfin.llm.shared import stored
 UNIT = ["unit_key", "unit_left", "unit_right"]
 
 
-def work_units(df: DataFrame, key: str, member: Column, rows: int = 1000, few_keys: bool = False) -> DataFrame:
+def work_units(df: DataFrame, key: str, member: Column, rows: int = 1000) -> DataFrame:
     """Rows of ``df`` whose ``key`` others share, dealt into units and sorted by them.
 
     A group of more than ``rows`` rows is cut into blocks by the hash of
     ``member``.  The unit (i, j) holds blocks i and j, and ``block`` tells them
-    apart; rows of the same block meet in (i, i).  ``few_keys`` states that
-    the number of distinct keys is bounded by a parameter, so that their sizes
-    can be broadcast."""
+    apart; rows of the same block meet in (i, i)."""
     sizes = df.groupBy(F.col(key).alias("unit_key")).agg(F.count("*").alias("unit_rows")).where("unit_rows > 1")
-    sizes = F.broadcast(sizes) if few_keys else sizes
     blocks = F.ceil(F.col("unit_rows") / rows).cast("int")
     met = (df.join(sizes, F.col(key) == F.col("unit_key"))
            .withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
