@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfin.llm.conversation_repair import repair_conversations, summarise_repairs
 from marketfin.llm.decontamination import find_contamination
 from marketfin.llm.embedding_dedup import linked_vectors
 from marketfin.llm.language_id import identify_language
+from marketfin.llm.licence_scan import scan_licences
 from marketfin.llm.line_dedup import remove_wide_lines
 from marketfin.llm.page_text import extract_text
+from marketfin.llm.periodic_runs import periodic_runs
 from marketfin.llm.quality import learn_quality, quality_score
 from marketfin.llm.shared import split_by_crc
 from marketfin.llm.simhash_dedup import near_duplicates
@@ -102,3 +105,38 @@ def subword_model() -> str:
 def sampled_subwords(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled subword segmentation of every document."""
     return encode_texts(_table(spark, folder, "documents"), subword_model())
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and texts in every document, with their labels."""
+    found = scan_licences(_table(spark, folder, "documents"))
+
+    def joined(labels: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "spans.label")).alias("labels"), "score")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of the conversations in ``turns`` and their cheapest repair, for every id in ``conversations``."""
+    return summarise_repairs(repair_conversations(turns), conversations)
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, the one with the most repeats, and digests of all runs
+    and of the text without the repeats."""
+    found = periodic_runs(documents)
+    ratio = lambda run, other: run["length"] * other["period"] > other["length"] * run["period"]
+    most = F.aggregate("runs", F.element_at("runs", 1), lambda best, run: F.when(ratio(run, best), run).otherwise(best))
+    strongest = F.when(F.size("runs") > 0, most)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), strongest.alias("best"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.call_function("div", F.col("best.length") * 1000, F.col("best.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
