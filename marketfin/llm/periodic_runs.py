@@ -33,9 +33,9 @@ PLACE[COVER] = np.arange(len(COVER))
 STEPS = np.array([[next(d for d in range(CYCLE) if PLACE[(a + d) % CYCLE] >= 0 and PLACE[(b + d) % CYCLE] >= 0)
                    for b in range(CYCLE)] for a in range(CYCLE)])
 #: Words compared at once; a longer text is taken whole.
-CHUNK = 200_000
+CHUNK = 100_000
 #: Grid points compared at once.
-POINTS = 2_000_000
+POINTS = 500_000
 
 
 class SharedLengths:
