@@ -31,14 +31,19 @@ def _slices(df: DataFrame, partitions: int | None) -> int:
 def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
                          partitions: int | None = None,
                          rank_col: str = "rank", running_col: str = "running",
-                         count_col: str = "row_count", total_col: str = "grand_total") -> DataFrame:
+                         count_col: str = "row_count", total_col: str = "grand_total",
+                         more: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add a global 1-based rank, a running sum of ``value`` in rank order,
     the total row count and the grand total of ``value`` to every row.
 
+    ``more`` names further columns to sum, each with the names of its running
+    sum and its grand total.
+
     ``order`` must be a total order (ties broken down to a unique key) for the
     ranks to be deterministic.  NULL values add nothing to the sums.
     """
     order = list(order)
+    sums = {value: (running_col, total_col), **(more or {})}
     n = _slices(df, partitions)
     # Range bounds come from sampling the input, and the order in which
     # shuffled rows arrive is not fixed, so two evaluations of the same range
@@ -51,31 +56,27 @@ def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
                 .withColumn("_slice", F.spark_partition_id())
                 .checkpoint(eager=True))
     in_slice = Window.partitionBy("_slice").orderBy(*order)
-    local = (sliced
-             .withColumn("_rank_in_slice", F.row_number().over(in_slice))
-             .withColumn("_sum_in_slice", F.sum(value).over(
-                 in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumns({
+        "_rank_in_slice": F.row_number().over(in_slice),
+        **{f"_in_slice_{c}": F.sum(c).over(so_far) for c in sums}})
     # One row per slice: bounded by the slice count, never by the data.
     per_slice = sliced.groupBy("_slice").agg(
-        F.count(F.lit(1)).alias("_slice_rows"),
-        F.sum(value).alias("_slice_sum"))
+        F.count(F.lit(1)).alias("_slice_rows"), *[F.sum(c).alias(f"_slice_{c}") for c in sums])
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     offsets = per_slice.select(
         "_slice",
         F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.sum("_slice_sum").over(earlier).alias("_sum_before"),
-        F.sum("_slice_rows").over(everything).alias(count_col),
-        F.sum("_slice_sum").over(everything).alias(total_col))
+        F.sum("_slice_rows").over(everything).cast("long").alias(count_col),
+        *[F.sum(f"_slice_{c}").over(earlier).alias(f"_before_{c}") for c in sums],
+        *[F.sum(f"_slice_{c}").over(everything).alias(whole) for c, (_, whole) in sums.items()])
     joined = local.join(F.broadcast(offsets), "_slice")
-    zero = F.lit(0).cast(joined.schema[value].dataType)
-    return (joined
-            .withColumn(rank_col, (F.col("_rows_before") + F.col("_rank_in_slice")).cast("long"))
-            .withColumn(running_col, F.when(
-                F.col("_sum_before").isNull() & F.col("_sum_in_slice").isNull(), F.lit(None))
-                .otherwise(F.coalesce(F.col("_sum_before"), zero) + F.coalesce(F.col("_sum_in_slice"), zero)))
-            .withColumn(count_col, F.col(count_col).cast("long"))
-            .drop("_slice", "_rank_in_slice", "_sum_in_slice", "_rows_before", "_sum_before"))
+    # NULL until the first value.
+    running = {name: F.coalesce(F.col(f"_before_{c}") + F.col(f"_in_slice_{c}"), f"_before_{c}", f"_in_slice_{c}")
+               for c, (name, _) in sums.items()}
+    return (joined.withColumns({rank_col: (F.col("_rows_before") + F.col("_rank_in_slice")).cast("long"), **running})
+            .drop("_slice", "_rank_in_slice", "_rows_before", *[f"_{part}_{c}" for c in sums for part in ("in_slice", "before")]))
 
 
 def lower_quantile(df: DataFrame, column: str, q: float,

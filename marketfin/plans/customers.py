@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfin.functions.numeric import COUNT, OPERAND, mean_of, money, pct, rounded_quotient
+from marketfin.functions.numeric import COUNT, OPERAND, amount, mean_of, pct, ratio, rounded_quotient, total
 from marketfin.operators.joins import left_join_spread_nulls
 from marketfin.operators.ranking import lower_quantile_value
 
@@ -27,7 +27,7 @@ def payments_with_person(fact_payments: DataFrame, dim_customer: DataFrame) -> D
 
 
 def customer_spend(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys``: distinct orders, Σ and mean payment (exact decimals),
+    """Per ``keys``: distinct orders, Σ of payments (a total, and ``_spend`` as a double),
     share of payments in installments (× 100) and mean installment count.
 
     NULL persons are excluded.  Means are per payment row, skipping NULLs.
@@ -35,20 +35,19 @@ def customer_spend(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     paid = payments.where(F.col(PERSON).isNotNull())
     agg = paid.groupBy(*keys).agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum(money("payment_value")).alias("_total"),
+        total("payment_value").alias("_total"),
         F.count("payment_value").alias("_values"),
         F.sum("is_installment").alias("_inst_payments"),
         F.count("is_installment").alias("_inst_rows"),
         F.sum("payment_installments").alias("_inst_sum"),
         F.count("payment_installments").alias("_inst_count"))
     return agg.select(
-        *keys, "total_orders", "_total", "_values",
-        mean_of("_total", "_values").alias("_avg"),
+        *keys, "total_orders", "_total", amount("_total").alias("_spend"), "_values",
         pct("_inst_payments", "_inst_rows").alias("_pct_inst"),
         mean_of("_inst_sum", "_inst_count").alias("_avg_inst"))
 
 
-def top_quartile(spend: DataFrame, value: str = "_total", q: float = 0.75,
+def top_quartile(spend: DataFrame, value: str = "_spend", q: float = 0.75,
                  exact: bool = True) -> DataFrame:
     """Rows whose ``value`` is at least the lower ``q``-quantile of all
     rows' values, ties included."""
@@ -83,7 +82,7 @@ def customer_recency(fact_orders: DataFrame, payments: DataFrame) -> DataFrame:
     return per_person.withColumn("recency_days", F.datediff(F.to_date(newest), F.to_date("last_order_date")))
 
 
-def clv_estimate(total: str = "_total", values: str = "_values", orders: str = "total_orders",
+def clv_estimate(spend: str = "_total", values: str = "_values", orders: str = "total_orders",
                  first: str = "first_order_date", last: str = "last_order_date") -> F.Column:
     """Annualised lifetime value, rounded half away from zero:
     mean payment × 365 / max(gap, 30), where gap is the days from the first
@@ -96,9 +95,10 @@ def clv_estimate(total: str = "_total", values: str = "_values", orders: str = "
     """
     n = F.col(orders).cast(COUNT)
     span = F.datediff(F.to_date(last), F.to_date(first)).cast(COUNT)
-    total_n = F.col(total).cast(OPERAND)
+    total_n = F.col(spend)["exact"].try_cast(OPERAND)
     values_n = F.col(values).cast(COUNT)
     long_gap = (n > 1) & (span >= (n - 1) * 30)
     gaps = F.when(long_gap, n - 1).otherwise(1)
     days = F.when(long_gap, span).when(n > 1, 30).otherwise(180)
-    return rounded_quotient(total_n * gaps.cast("decimal(7,0)"), values_n * days, 2, scale=365)
+    exact = rounded_quotient(total_n * gaps.cast("decimal(7,0)"), values_n * days, 2, scale=365)
+    return F.when(total_n.isNotNull(), exact).otherwise(ratio(F.col(spend)["rough"] * gaps * 365, values_n * days))

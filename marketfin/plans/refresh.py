@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfin.functions.numeric import money
+from marketfin.functions.numeric import amount, total
 from marketfin.plans import clean, marts, star
 from marketfin.plans.customers import PERSON, payments_with_person
 from marketfin.plans.quality import Rules, gate_passed, quality_gate
@@ -166,13 +166,13 @@ def revenue_reconciliation(fact_payments: DataFrame, dim_customer: DataFrame,
     """Σ stored revenue of each restating mart against Σ payment_value of
     the payment fact (only payments with a known person for the
     concentration mart), within a per-row rounding allowance."""
-    expected = fact_payments.agg(F.sum(money("payment_value")).cast("double")).scalar()
+    expected = fact_payments.agg(amount(total("payment_value"))).scalar()
     with_person = (person_payments if person_payments is not None
                    else payments_with_person(fact_payments, dim_customer))
     expected_person = (with_person.where(F.col(PERSON).isNotNull())
-                       .agg(F.sum(money("payment_value")).cast("double")).scalar())
+                       .agg(amount(total("payment_value"))).scalar())
     column = {"installment_impact": "total_revenue"}
-    parts = [df.agg(F.sum(money(column.get(source, "total_payment_value"))).cast("double").alias("mart_revenue"),
+    parts = [df.agg(amount(total(column.get(source, "total_payment_value"))).alias("mart_revenue"),
                     F.count(F.lit(1)).alias("rows"))
              .select(F.lit(source).alias("source"), "mart_revenue", "rows")
              for source, df in mart_frames.items()]

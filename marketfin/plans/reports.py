@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import calendar_columns
-from marketfin.functions.numeric import EXACT, mean_of, money, pct, rounded_quotient
+from marketfin.functions.numeric import (EXACT, PART, amount, mean, pct, pct_of_total, ratio, rounded,
+                                         rounded_quotient, total, total_over)
 from marketfin.plans.clean import INSTALLMENT_BUCKETS
 from marketfin.sources.schemas import conform_columns
 
@@ -23,9 +24,14 @@ def _everything() -> Window:
     return Window.partitionBy()
 
 
-def _r(c, places: int) -> F.Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.round(col.cast(EXACT), places).cast("double")
+def _average(c: str, places: int | None = None) -> F.Column:
+    """Aggregate: the mean of a money column, NULLs skipped."""
+    return mean(total(c), F.count(c), places)
+
+
+def _difference(a: str, b: str) -> F.Column:
+    """Two stored amounts subtracted without the error of their double form."""
+    return F.coalesce((F.col(a).try_cast(PART) - F.col(b).try_cast(PART)).cast("double"), F.col(a) - F.col(b))
 
 
 def _bucket_order(c: str = "installment_bucket") -> F.Column:
@@ -47,7 +53,7 @@ def transactions_by_payment_type(m: DataFrame) -> DataFrame:
 def revenue_by_payment_type(m: DataFrame) -> DataFrame:
     """Σ payment value per type, unrounded, largest first."""
     out = m.groupBy("payment_type").agg(
-        F.sum(money("total_payment_value")).cast("double").alias("total_revenue"))
+        amount(total("total_payment_value")).alias("total_revenue"))
     out = out.orderBy(F.desc_nulls_last("total_revenue"), "payment_type")
     return conform_columns(out, "payment_type string, total_revenue double")
 
@@ -67,9 +73,9 @@ def card_avg_value_by_bucket(m: DataFrame) -> DataFrame:
     """Mean credit-card payment per bucket, in bucket display order."""
     cards = m.where(F.col("payment_type") == "credit_card")
     agg = cards.groupBy("installment_bucket").agg(
-        F.sum(money("total_payment_value")).alias("_sum"),
+        total("total_payment_value").alias("_sum"),
         F.sum("total_transactions").alias("_n"))
-    out = agg.withColumn("avg_payment_value", _r(mean_of("_sum", "_n"), 2))
+    out = agg.withColumn("avg_payment_value", mean("_sum", "_n", 2))
     out = out.orderBy(_bucket_order(), "installment_bucket")
     return conform_columns(out, "installment_bucket string, avg_payment_value double")
 
@@ -78,7 +84,7 @@ def card_revenue_by_bucket(m: DataFrame) -> DataFrame:
     """Credit-card revenue per bucket, unrounded, in bucket display order."""
     cards = m.where(F.col("payment_type") == "credit_card")
     out = cards.groupBy("installment_bucket").agg(
-        F.sum(money("total_payment_value")).cast("double").alias("total_revenue"))
+        amount(total("total_payment_value")).alias("total_revenue"))
     out = out.orderBy(_bucket_order(), "installment_bucket")
     return conform_columns(out, "installment_bucket string, total_revenue double")
 
@@ -88,7 +94,7 @@ def card_revenue_by_bucket(m: DataFrame) -> DataFrame:
 def _state_rollup(m: DataFrame) -> DataFrame:
     return m.groupBy("customer_state").agg(
         F.sum("total_transactions").alias("total_transactions"),
-        F.sum(money("total_payment_value")).alias("_sum"),
+        total("total_payment_value").alias("_sum"),
         F.sum("high_value_customer_count").alias("_hvc"),
         F.avg(F.col("pct_high_value").cast(EXACT)).alias("_pct_hv"),
         F.avg(F.col("avg_lat").cast(EXACT)).alias("_lat"),
@@ -102,11 +108,11 @@ def state_revenue_overview(m: DataFrame) -> DataFrame:
     agg = _state_rollup(m)
     out = agg.select(
         "customer_state", "total_transactions",
-        _r("_sum", 2).alias("total_revenue"),
-        _r(mean_of("_sum", "total_transactions"), 2).alias("avg_payment_value"),
+        amount("_sum", 2).alias("total_revenue"),
+        mean("_sum", "total_transactions", 2).alias("avg_payment_value"),
         F.col("_hvc").alias("total_hvc_count"),
-        _r("_pct_hv", 2).alias("avg_pct_high_value"),
-        _r("_lat", 4).alias("avg_lat"), _r("_lng", 4).alias("avg_lng"))
+        rounded("_pct_hv", 2).alias("avg_pct_high_value"),
+        rounded("_lat", 4).alias("avg_lat"), rounded("_lng", 4).alias("avg_lng"))
     out = out.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_state string, total_transactions bigint, total_revenue double, "
                                 "avg_payment_value double, total_hvc_count bigint, avg_pct_high_value double, "
@@ -120,8 +126,8 @@ def top_payment_method_by_state(m: DataFrame) -> DataFrame:
     top = states.withColumn("_max", F.max("total_transactions").over(Window.partitionBy("customer_state")))
     out = top.where(F.col("total_transactions") == F.col("_max")).select(
         "customer_state", "payment_type", "total_transactions",
-        _r("total_payment_value", 2).alias("total_revenue"),
-        _r("avg_payment_value", 2).alias("avg_payment_value"))
+        rounded("total_payment_value", 2).alias("total_revenue"),
+        rounded("avg_payment_value", 2).alias("avg_payment_value"))
     out = out.orderBy(F.desc_nulls_last("total_revenue"), "customer_state", "payment_type")
     return conform_columns(out, "customer_state string, payment_type string, total_transactions bigint, "
                                 "total_revenue double, avg_payment_value double")
@@ -131,10 +137,10 @@ def state_payment_matrix(m: DataFrame) -> DataFrame:
     """Every (state, type) row with rounded money and shares."""
     out = m.select(
         "customer_state", "payment_type", "total_transactions",
-        _r("total_payment_value", 2).alias("total_revenue"),
-        _r("avg_payment_value", 2).alias("avg_payment_value"),
+        rounded("total_payment_value", 2).alias("total_revenue"),
+        rounded("avg_payment_value", 2).alias("avg_payment_value"),
         "high_value_customer_count",
-        _r("pct_high_value", 2).alias("pct_high_value"))
+        rounded("pct_high_value", 2).alias("pct_high_value"))
     out = out.orderBy(F.asc_nulls_last("customer_state"), F.desc("total_transactions"), "payment_type")
     return conform_columns(out, "customer_state string, payment_type string, total_transactions bigint, "
                                 "total_revenue double, avg_payment_value double, "
@@ -145,14 +151,14 @@ def low_aov_states(m: DataFrame) -> DataFrame:
     """States whose rounded mean payment is below the unweighted mean of the
     mart rows' mean payments, by transaction volume (volume does not filter)."""
     agg = _state_rollup(m)
-    benchmark = m.agg(F.avg(F.col("avg_payment_value").cast(EXACT))).scalar()
+    benchmark = m.agg(_average("avg_payment_value")).scalar()
     rows = agg.select(
         "customer_state", "total_transactions",
-        _r("_sum", 2).alias("total_revenue"),
-        _r(mean_of("_sum", "total_transactions"), 2).alias("avg_payment_value"),
+        amount("_sum", 2).alias("total_revenue"),
+        mean("_sum", "total_transactions", 2).alias("avg_payment_value"),
         F.col("_hvc").alias("hvc_count"),
-        _r("_lat", 4).alias("lat"), _r("_lng", 4).alias("lng"))
-    out = rows.where(F.col("avg_payment_value").cast(EXACT) < benchmark)
+        rounded("_lat", 4).alias("lat"), rounded("_lng", 4).alias("lng"))
+    out = rows.where(F.col("avg_payment_value") < benchmark)
     out = out.orderBy(F.desc("total_transactions"), F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_state string, total_transactions bigint, total_revenue double, "
                                 "avg_payment_value double, hvc_count bigint, lat double, lng double")
@@ -164,11 +170,11 @@ def card_penetration_by_state(m: DataFrame) -> DataFrame:
     agg = m.groupBy("customer_state").agg(
         F.sum(F.when(card, F.col("total_transactions")).otherwise(0)).alias("cc_transactions"),
         F.sum("total_transactions").alias("all_transactions"),
-        F.sum(F.when(card, money("total_payment_value"))).alias("_cc_sum"))
+        total(F.when(card, F.col("total_payment_value"))).alias("_cc_sum"))
     out = agg.select(
         "customer_state", "cc_transactions", "all_transactions",
         pct("cc_transactions", "all_transactions", 2).alias("cc_penetration_pct"),
-        _r(F.coalesce(F.col("_cc_sum"), F.lit(0)), 2).alias("cc_revenue"))
+        F.coalesce(amount("_cc_sum", 2), F.lit(0.0)).alias("cc_revenue"))
     out = out.orderBy(F.desc_nulls_last("cc_penetration_pct"), F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_state string, cc_transactions bigint, all_transactions bigint, "
                                 "cc_penetration_pct double, cc_revenue double")
@@ -180,11 +186,11 @@ def hvc_overview(m: DataFrame) -> DataFrame:
     """One row summarising all high-value (person, state) rows."""
     out = m.agg(
         F.count(F.lit(1)).alias("total_hvc_count"),
-        _r(F.sum(money("total_payment_value")), 2).alias("total_hvc_revenue"),
-        _r(F.avg(money("total_payment_value")), 2).alias("avg_hvc_spend"),
-        _r(F.avg(F.col("total_orders").cast(EXACT)), 2).alias("avg_orders_per_hvc"),
-        _r(F.avg(money("clv_estimate")), 2).alias("avg_clv"),
-        _r(F.avg(F.col("recency_days").cast(EXACT)), 0).alias("avg_recency_days"))
+        amount(total("total_payment_value"), 2).alias("total_hvc_revenue"),
+        _average("total_payment_value", 2).alias("avg_hvc_spend"),
+        rounded(F.avg(F.col("total_orders").cast(EXACT)), 2).alias("avg_orders_per_hvc"),
+        _average("clv_estimate", 2).alias("avg_clv"),
+        rounded(F.avg(F.col("recency_days").cast(EXACT)), 0).alias("avg_recency_days"))
     return conform_columns(out, "total_hvc_count bigint, total_hvc_revenue double, avg_hvc_spend double, "
                                 "avg_orders_per_hvc double, avg_clv double, avg_recency_days double")
 
@@ -192,9 +198,9 @@ def hvc_overview(m: DataFrame) -> DataFrame:
 def hvc_by_state(m: DataFrame) -> DataFrame:
     out = m.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("hvc_count"),
-        _r(F.sum(money("total_payment_value")), 2).alias("total_revenue"),
-        _r(F.avg(money("total_payment_value")), 2).alias("avg_spend"),
-        _r(F.avg(money("clv_estimate")), 2).alias("avg_clv"))
+        amount(total("total_payment_value"), 2).alias("total_revenue"),
+        _average("total_payment_value", 2).alias("avg_spend"),
+        _average("clv_estimate", 2).alias("avg_clv"))
     out = out.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_state string, hvc_count bigint, total_revenue double, "
                                 "avg_spend double, avg_clv double")
@@ -204,8 +210,8 @@ def hvc_payment_preference(m: DataFrame) -> DataFrame:
     """High-value rows per preferred type, with their share of all rows."""
     agg = m.groupBy("preferred_payment_type").agg(
         F.count(F.lit(1)).alias("hvc_count"),
-        _r(F.avg(money("total_payment_value")), 2).alias("avg_spend"),
-        _r(F.avg(F.col("avg_installments").cast(EXACT)), 2).alias("avg_installments"))
+        _average("total_payment_value", 2).alias("avg_spend"),
+        rounded(F.avg(F.col("avg_installments").cast(EXACT)), 2).alias("avg_installments"))
     out = agg.withColumn("pct_of_hvcs", pct(F.col("hvc_count"), F.sum("hvc_count").over(_everything()), 2))
     out = out.orderBy(F.desc("hvc_count"), F.asc_nulls_last("preferred_payment_type"))
     return conform_columns(out, "preferred_payment_type string, hvc_count bigint, pct_of_hvcs double, "
@@ -215,9 +221,9 @@ def hvc_payment_preference(m: DataFrame) -> DataFrame:
 def hvc_buyer_segments(m: DataFrame) -> DataFrame:
     """Label each high-value row by frequency (≥ 2 orders) and basket
     (mean payment ≥ the mart-wide mean of mean payments)."""
-    mean_basket = m.agg(F.avg(F.col("avg_payment_value").cast(EXACT))).scalar()
+    mean_basket = m.agg(_average("avg_payment_value")).scalar()
     high_freq = F.col("total_orders") >= 2
-    high_basket = F.col("avg_payment_value").cast(EXACT) >= mean_basket
+    high_basket = F.col("avg_payment_value") >= mean_basket
     label = (F.when(high_freq & high_basket, "High Frequency + High Basket")
              .when(high_freq & ~high_basket, "High Frequency + Low Basket")
              .when(~high_freq & high_basket, "Low Frequency + High Basket")
@@ -238,9 +244,9 @@ def hvc_recency_segments(m: DataFrame) -> DataFrame:
                .when(r <= 180, "Lapsing (91-180d)").otherwise("Churned (180d+)"))
     agg = m.withColumn("recency_segment", segment).groupBy("recency_segment").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        _r(F.avg(money("total_payment_value")), 2).alias("avg_spend"),
-        _r(F.avg(money("clv_estimate")), 2).alias("avg_clv"),
-        _r(F.avg(F.col("total_orders").cast(EXACT)), 1).alias("avg_orders"),
+        _average("total_payment_value", 2).alias("avg_spend"),
+        _average("clv_estimate", 2).alias("avg_clv"),
+        rounded(F.avg(F.col("total_orders").cast(EXACT)), 1).alias("avg_orders"),
         F.min("recency_days").alias("_min_recency"))
     out = agg.orderBy(F.asc_nulls_last("_min_recency"), "recency_segment")
     return conform_columns(out, "recency_segment string, customer_count bigint, avg_spend double, "
@@ -253,10 +259,10 @@ def top_hvc_by_clv(m: DataFrame, k: int = 20) -> DataFrame:
                     F.asc_nulls_first("customer_state")).limit(k)
     out = out.select(
         "customer_unique_id", "customer_state", "total_orders",
-        _r("total_payment_value", 2).alias("total_spend"),
-        _r("avg_payment_value", 2).alias("avg_order_value"),
+        rounded("total_payment_value", 2).alias("total_spend"),
+        rounded("avg_payment_value", 2).alias("avg_order_value"),
         "preferred_payment_type", "recency_days",
-        _r("clv_estimate", 2).alias("clv_estimate"))
+        rounded("clv_estimate", 2).alias("clv_estimate"))
     return conform_columns(out, "customer_unique_id string, customer_state string, total_orders bigint, "
                                 "total_spend double, avg_order_value double, preferred_payment_type string, "
                                 "recency_days int, clv_estimate double")
@@ -267,7 +273,7 @@ def top_hvc_by_clv(m: DataFrame, k: int = 20) -> DataFrame:
 def installment_overview(m: DataFrame) -> DataFrame:
     out = m.select(
         "installment_bucket", "total_transactions",
-        *[_r(c, 2).alias(c) for c in ("avg_payment_value", "avg_order_value", "avg_installments",
+        *[rounded(c, 2).alias(c) for c in ("avg_payment_value", "avg_order_value", "avg_installments",
                                       "total_revenue", "pct_of_total_revenue")])
     out = out.orderBy(F.desc_nulls_last("avg_payment_value"), "installment_bucket")
     return conform_columns(out, "installment_bucket string, total_transactions bigint, "
@@ -279,13 +285,12 @@ def installment_aov_lift(m: DataFrame) -> DataFrame:
     """Mean payment per bucket and its lift over bucket '1' (NULL without
     bucket '1' or when its mean is 0).  The mart has at most five rows."""
     base = F.max(F.when(F.col("installment_bucket") == "1", F.col("avg_payment_value"))).over(_everything())
-    v = F.col("avg_payment_value").cast(EXACT)
-    b = F.col("_b").cast(EXACT)
+    lift = _difference("avg_payment_value", "_b")
     out = m.withColumn("_b", base).select(
         "installment_bucket",
-        _r("avg_payment_value", 2).alias("avg_payment_value"),
-        _r(v - b, 2).alias("lift_vs_single_payment"),
-        pct(v - b, b, 2).alias("lift_pct"))
+        rounded("avg_payment_value", 2).alias("avg_payment_value"),
+        rounded(lift, 2).alias("lift_vs_single_payment"),
+        pct(lift, "_b", 2).alias("lift_pct"))
     out = out.orderBy(F.desc_nulls_last("avg_payment_value"), "installment_bucket")
     return conform_columns(out, "installment_bucket string, avg_payment_value double, "
                                 "lift_vs_single_payment double, lift_pct double")
@@ -294,13 +299,13 @@ def installment_aov_lift(m: DataFrame) -> DataFrame:
 def payment_value_spread(m: DataFrame) -> DataFrame:
     out = m.select(
         "payment_type", "transaction_count",
-        _r("mean_payment_value", 2).alias("mean_aov"),
-        _r("stddev_payment_value", 2).alias("stddev"),
-        _r("p25", 2).alias("p25"),
-        _r("p50_median", 2).alias("median"),
-        _r("p75", 2).alias("p75"),
-        _r(F.col("p75").cast(EXACT) - F.col("p25").cast(EXACT), 2).alias("iqr"),
-        _r("p90", 2).alias("p90"))
+        rounded("mean_payment_value", 2).alias("mean_aov"),
+        rounded("stddev_payment_value", 2).alias("stddev"),
+        rounded("p25", 2).alias("p25"),
+        rounded("p50_median", 2).alias("median"),
+        rounded("p75", 2).alias("p75"),
+        rounded(_difference("p75", "p25"), 2).alias("iqr"),
+        rounded("p90", 2).alias("p90"))
     out = out.orderBy(F.desc_nulls_last("mean_aov"), "payment_type")
     return conform_columns(out, "payment_type string, transaction_count bigint, mean_aov double, "
                                 "stddev double, p25 double, median double, p75 double, iqr double, p90 double")
@@ -311,17 +316,22 @@ def installment_uplift(m: DataFrame, rates: tuple[float, float] = (0.10, 0.25))
     installments; empty when either bucket is missing.  All payment types
     count."""
     single = m.where(F.col("installment_bucket") == "1").select(
-        F.col("avg_payment_value").cast(EXACT).alias("_s"), F.col("total_transactions").alias("_c"))
+        F.col("avg_payment_value").alias("_s"), F.col("total_transactions").alias("_c"))
     target = m.where(F.col("installment_bucket") == "4-6").select(
-        F.col("avg_payment_value").cast(EXACT).alias("_t"))
-    lift = F.col("_t") - F.col("_s")
+        F.col("avg_payment_value").alias("_t"))
+    lift = _difference("_t", "_s")
+
+    def uplift(rate: float) -> F.Column:
+        """Whole-number arithmetic in percent, so that no digit is lost before rounding."""
+        exact = rounded_quotient(F.col("_c") * round(rate * 100) * lift.try_cast("decimal(18,4)"), F.lit(100), 2)
+        return F.coalesce(exact, F.col("_c") * rate * lift)
+
     low, high = rates
     out = single.crossJoin(target).select(
-        _r("_s", 2).alias("current_single_aov"),
-        _r("_t", 2).alias("target_installment_aov"),
-        _r(lift, 2).alias("aov_lift_per_customer"),
-        _r(F.col("_c").cast(EXACT) * F.lit(str(low)).cast(EXACT) * lift, 2).alias("uplift_10pct_conversion"),
-        _r(F.col("_c").cast(EXACT) * F.lit(str(high)).cast(EXACT) * lift, 2).alias("uplift_25pct_conversion"))
+        rounded("_s", 2).alias("current_single_aov"),
+        rounded("_t", 2).alias("target_installment_aov"),
+        rounded(lift, 2).alias("aov_lift_per_customer"),
+        uplift(low).alias("uplift_10pct_conversion"), uplift(high).alias("uplift_25pct_conversion"))
     return conform_columns(out, "current_single_aov double, target_installment_aov double, "
                                 "aov_lift_per_customer double, uplift_10pct_conversion double, "
                                 "uplift_25pct_conversion double")
@@ -340,15 +350,16 @@ def pareto_summary(m: DataFrame) -> DataFrame:
             .when(rp <= 50, "Top 50%").otherwise("Bottom 50%"))
     bands = m.withColumn("customer_segment", band).groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.round(F.sum(money("total_payment_value")), 2).alias("_rev"),
+        total("total_payment_value").alias("_rev"),
         F.min("rank_pct").alias("_min_rank"),
         F.max("cumulative_revenue_pct").alias("_max_cum"))
+    bands = bands.withColumn("_rev", F.struct(F.round("_rev.exact", 2).alias("exact"), "_rev.rough"))
     running = Window.orderBy("_min_rank")  # RANGE frame: bands with equal minimum count together
     out = bands.select(
         "customer_segment",
         F.sum("_n").over(running).alias("cumulative_customers"),
-        F.sum("_rev").over(running).cast("double").alias("cumulative_revenue"),
-        _r("_max_cum", 2).alias("cumulative_revenue_pct"),
+        amount(total_over("_rev", running)).alias("cumulative_revenue"),
+        rounded("_max_cum", 2).alias("cumulative_revenue_pct"),
         "_min_rank")
     out = out.orderBy("_min_rank", "customer_segment")
     return conform_columns(out, "customer_segment string, cumulative_customers bigint, "
@@ -371,10 +382,10 @@ def top_customers_by_revenue(m: DataFrame, k: int = 50) -> DataFrame:
     rank selects exactly min(k, N) rows without a sort of the whole mart."""
     out = m.where(F.col("revenue_rank") <= k).select(
         "revenue_rank", "customer_unique_id", "customer_state",
-        _r("total_payment_value", 2).alias("total_spend"),
+        rounded("total_payment_value", 2).alias("total_spend"),
         "total_orders", "preferred_payment_type",
-        _r("rank_pct", 2).alias("rank_pct"),
-        _r("cumulative_revenue_pct", 2).alias("cumulative_revenue_pct")).orderBy("revenue_rank")
+        rounded("rank_pct", 2).alias("rank_pct"),
+        rounded("cumulative_revenue_pct", 2).alias("cumulative_revenue_pct")).orderBy("revenue_rank")
     return conform_columns(out, "revenue_rank bigint, customer_unique_id string, customer_state string, "
                                 "total_spend double, total_orders bigint, preferred_payment_type string, "
                                 "rank_pct double, cumulative_revenue_pct double")
@@ -384,9 +395,9 @@ def top_quintile_by_state(m: DataFrame) -> DataFrame:
     top = m.where(F.col("rank_pct") <= 20)
     out = top.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        _r(F.sum(money("total_payment_value")), 2).alias("total_revenue"),
-        _r(F.avg(F.col("rank_pct").cast(EXACT)), 2).alias("avg_rank_pct"),
-        _r(F.min("rank_pct"), 2).alias("best_rank_pct"))
+        amount(total("total_payment_value"), 2).alias("total_revenue"),
+        rounded(F.avg(F.col("rank_pct").cast(EXACT)), 2).alias("avg_rank_pct"),
+        rounded(F.min("rank_pct"), 2).alias("best_rank_pct"))
     out = out.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_state string, customer_count bigint, total_revenue double, "
                                 "avg_rank_pct double, best_rank_pct double")
@@ -396,7 +407,7 @@ def top_quintile_payment_preference(m: DataFrame) -> DataFrame:
     top = m.where(F.col("rank_pct") <= 20)
     agg = top.groupBy("preferred_payment_type").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        _r(F.sum(money("total_payment_value")), 2).alias("total_revenue"))
+        amount(total("total_payment_value"), 2).alias("total_revenue"))
     out = agg.withColumn("pct", pct(F.col("customer_count"), F.sum("customer_count").over(_everything()), 2))
     out = out.orderBy(F.desc("customer_count"), F.asc_nulls_last("preferred_payment_type"))
     return conform_columns(out, "preferred_payment_type string, customer_count bigint, pct double, "
@@ -407,12 +418,16 @@ def gini_coefficient(m: DataFrame) -> DataFrame:
     """Gini index of spend: 2·Σ((N − rank + 0.5)·x) / (N·Σx) − 1, with rank 1
     the biggest spender; NULL when Σx is 0 or the mart is empty.  One
     partially aggregated pass."""
-    x = F.col("total_payment_value").try_cast("decimal(22,4)")
-    weight = ((F.col("total_customers") - F.col("revenue_rank")) * 2 + 1).cast("decimal(13,0)")
-    agg = m.agg(F.sum(weight * x).alias("_weighted"), F.sum(x).alias("_sum"),
-                F.max("total_customers").cast("decimal(13,0)").alias("_n"))
+    rough = F.col("total_payment_value")
+    x = rough.try_cast("decimal(22,4)")
+    weight = (F.col("total_customers") - F.col("revenue_rank")) * 2 + 1
+    agg = m.agg(F.sum(weight.cast("decimal(13,0)") * x).alias("_weighted"), F.sum(x).alias("_sum"),
+                F.sum(weight * rough).alias("_rough_weighted"), F.sum(rough).alias("_rough"),
+                (F.count(x) == F.count(rough)).alias("_exact"), F.max("total_customers").cast("decimal(13,0)").alias("_n"))
     even = (F.col("_n") * F.col("_sum").cast("decimal(24,4)")).cast("decimal(38,4)")
-    out = agg.select(rounded_quotient(F.col("_weighted") - even, even, 2).alias("gini_coefficient"))
+    exact = rounded_quotient(F.col("_weighted") - even, even, 2)
+    plain = F.round(ratio("_rough_weighted", F.col("_n") * F.col("_rough")) - 1, 2)
+    out = agg.select(F.when(F.col("_exact"), exact).otherwise(plain).alias("gini_coefficient"))
     return conform_columns(out, "gini_coefficient double")
 
 
@@ -421,10 +436,10 @@ def gini_coefficient(m: DataFrame) -> DataFrame:
 def revenue_leakage_detail(m: DataFrame) -> DataFrame:
     out = m.select(
         "order_status", "payment_type", "transaction_count",
-        _r("total_payment_value", 2).alias("lost_or_at_risk_revenue"),
-        _r("avg_payment_value", 2).alias("avg_order_value"),
+        rounded("total_payment_value", 2).alias("lost_or_at_risk_revenue"),
+        rounded("avg_payment_value", 2).alias("avg_order_value"),
         "installment_count",
-        _r("pct_installment", 2).alias("pct_installment"))
+        rounded("pct_installment", 2).alias("pct_installment"))
     out = out.orderBy(F.asc_nulls_last("order_status"), F.desc_nulls_last("lost_or_at_risk_revenue"),
                       "payment_type")
     return conform_columns(out, "order_status string, payment_type string, transaction_count bigint, "
@@ -437,15 +452,15 @@ def revenue_leakage_kpi(m: DataFrame, statuses: tuple[str, ...] = ("canceled", "
     unweighted mean of the matching rows' mean payments."""
     lost = F.col("order_status").isin(*statuses)
     agg = m.agg(
-        F.sum(F.when(lost, money("total_payment_value"))).alias("_lost"),
+        total(F.when(lost, F.col("total_payment_value"))).alias("_lost"),
         F.sum(F.when(lost, F.col("transaction_count"))).alias("cancelled_transactions"),
-        F.avg(F.when(lost, F.col("avg_payment_value").cast(EXACT))).alias("_avg"),
-        F.sum(money("total_payment_value")).alias("_all"))
+        total(F.when(lost, F.col("avg_payment_value"))).alias("_means"), F.count(F.when(lost, F.col("avg_payment_value"))).alias("_rows"),
+        total("total_payment_value").alias("_all"))
     out = agg.select(
-        F.col("_lost").cast("double").alias("total_lost_revenue"),
+        amount("_lost").alias("total_lost_revenue"),
         "cancelled_transactions",
-        _r("_avg", 2).alias("avg_cancelled_order_value"),
-        pct("_lost", "_all", 2).alias("pct_of_all_revenue"))
+        mean("_means", "_rows", 2).alias("avg_cancelled_order_value"),
+        pct_of_total("_lost", "_all", 2).alias("pct_of_all_revenue"))
     return conform_columns(out, "total_lost_revenue double, cancelled_transactions bigint, "
                                 "avg_cancelled_order_value double, pct_of_all_revenue double")
 
@@ -470,8 +485,8 @@ def delivery_performance(fact_orders: DataFrame, dim_customer: DataFrame) -> Dat
     out = agg.select(
         "customer_state", "year", "month", "delivered_orders", "late_orders",
         pct("late_orders", "delivered_orders", 2).alias("late_pct"),
-        _r("_days", 2).alias("avg_days_to_deliver"),
-        _r("_delay", 2).alias("avg_delay_days"))
+        rounded("_days", 2).alias("avg_days_to_deliver"),
+        rounded("_delay", 2).alias("avg_delay_days"))
     out = out.orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"), F.asc_nulls_last("customer_state"))
     return conform_columns(out, "customer_state string, year int, month int, delivered_orders bigint, "
                                 "late_orders bigint, late_pct double, avg_days_to_deliver double, "

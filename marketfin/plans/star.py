@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import calendar_columns, date_key
-from marketfin.functions.numeric import as_double, money
+from marketfin.functions.numeric import amount, plus, total
 from marketfin.operators.joins import left_join_spread_nulls
 from marketfin.sources.schemas import conform
 
@@ -45,14 +45,14 @@ def order_item_totals(items: DataFrame) -> DataFrame:
     one; both facts share this aggregate.
     """
     totals = items.groupBy("order_id").agg(
-        F.sum(money("price")).alias("_value"),
-        F.sum(money("freight_value")).alias("_freight"),
+        total("price").alias("_value"),
+        total("freight_value").alias("_freight"),
         F.count(F.lit(1)).alias("item_count"))
     return totals.select(
         "order_id",
-        as_double("_value").alias("total_order_value"),
-        as_double("_freight").alias("total_freight"),
-        as_double(F.col("_value") + F.col("_freight")).alias("total_order_revenue"),
+        amount("_value").alias("total_order_value"),
+        amount("_freight").alias("total_freight"),
+        amount(plus("_value", "_freight")).alias("total_order_revenue"),
         F.col("item_count").cast("int").alias("item_count"))
 
 
