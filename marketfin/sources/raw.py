@@ -7,13 +7,13 @@ raw columns by name, never by position.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfin.sources.csv_blocks import csv_headers, csv_lines, csv_records
 from marketfin.sources.files import if_exists
 from marketfin.sources.schemas import TABLES
 
@@ -57,44 +57,54 @@ def bind_by_name(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in declared])
 
 
-def _headers(spark: SparkSession, paths: str | list[str], table: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``paths`` by their header, found by one distributed scan.
-
-    A header is the first line of a file's first block; it has to name every
-    declared column, in any order."""
+def _positions(header: str, table: str) -> list[int] | None:
+    """Where a header line has the declared columns of ``table``; None if one is missing."""
+    names = [name.strip() for name in next(csv.reader([header.lstrip("\ufeff").rstrip("\r")]), [])]
     declared = [f.name for f in TABLES[table].fields]
-    lines = spark.read.text(paths)
-    names = F.transform(F.split(F.regexp_replace("value", "[\"\\r\ufeff]", ""), ","), lambda c: F.trim(c))
-    first = (lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), names.alias("names"))
-             .where((F.col("block") == 0) & (F.size(F.array_intersect("names", F.lit(declared))) == len(declared)))
-             .groupBy("file").agg(F.first("names").alias("names")))
-    by_header = first.groupBy("names").agg(F.collect_list("file").alias("files")).collect()
-    found = {tuple(r["names"]): sorted(r["files"]) for r in by_header}
-    bare = len(lines.inputFiles()) - sum(map(len, found.values()))
-    if bare:
-        raise ValueError(f"{table}: {bare} export files have no header with the columns {declared}; one or more are missing")
-    return found
+    return [names.index(c) for c in declared] if set(declared) <= set(names) else None
+
+
+def _bound(records: DataFrame, headers: list[str], table: str, multi_line: bool) -> DataFrame:
+    """Parse ``record`` and select the declared columns by the row's own ``header``."""
+    known = {h: _positions(h, table) for h in headers}
+    if bare := [h for h, places in known.items() if places is None]:
+        raise ValueError(f"{table}: columns are missing from the export header {bare[0][:200]!r}")
+    width = max([max(places) + 1 for places in known.values()], default=1)
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "encoding", "inferSchema")}
+    fields = F.from_csv("record", ", ".join(f"c{i} string" for i in range(width)), dict(options, multiLine=str(multi_line).lower()))
+    parsed = records.select("header", fields.alias("f"))
+
+    def pick(column: int) -> Column:
+        found = F.lit(None).cast("string")
+        for header, places in known.items():
+            found = F.when(F.col("header") == header, F.col(f"f.c{places[column]}")).otherwise(found)
+        return found
+
+    return parsed.select(*[pick(i).alias(f.name) for i, f in enumerate(TABLES[table].fields)])
 
 
 def read_raw_csv(spark: SparkSession, path: str | list[str], table: str, multi_line: bool = True) -> DataFrame:
     """Read one CSV export: a file, a folder or a list of files.
 
-    Every file is bound by its own header: files are grouped by header, and each
-    group is read once.  An empty file counts as one without a header.
+    Every file is bound by its own header, its first line, in which names may be
+    quoted.  A file without the declared columns is an error.
 
     Quoted fields may hold commas, doubled quotes and line breaks; an empty
-    field, quoted or not, becomes NULL; nothing is trimmed.  Multi-line files
-    cannot be split across tasks, so exports known to be single-line can pass
-    ``multi_line=False`` to be read in parallel chunks.
+    field, quoted or not, becomes NULL; nothing is trimmed.  In files whose lines
+    end in CR LF, line breaks inside fields become LF.  Large files are
+    split across tasks (see ``csv_records``).  Exports known to hold no line
+    breaks can pass ``multi_line=False``, which spares one shuffle.
     """
-    options = dict(CSV_OPTIONS, multiLine=str(multi_line).lower())
-    parts = []
-    for names, files in sorted(_headers(spark, path, table).items()):
-        # Positions stand for names, so a name that a header repeats does no harm.
-        schema = ", ".join(f"c{i} string" for i in range(len(names)))
-        rows = spark.read.schema(schema).options(**options).csv([unquote(f) for f in files])
-        parts.append(rows.select(*[F.col(f"c{names.index(f.name)}").alias(f.name) for f in TABLES[table].fields]))
-    return reduce(DataFrame.unionByName, parts)
+    lines = csv_lines(spark, path)
+    by_file = csv_headers(lines)
+    headers = [r["header"] for r in by_file.select("header").distinct().collect()]
+    if empty := len(lines.inputFiles()) - by_file.count():
+        raise ValueError(f"{table}: {empty} export files have no header; all columns are missing")
+    # One row for each file: no more than the list of files that Spark's driver holds anyway.
+    records = csv_records(lines, multi_line).join(F.broadcast(by_file), "file")
+    records = records.where(~F.col("line").eqNullSafe(F.col("header_line")))
+    breaks = F.when(F.col("header").endswith("\r"), F.replace("record", F.lit("\r\n"), F.lit("\n"))).otherwise(F.col("record"))
+    return _bound(records.withColumn("record", breaks), headers, table, multi_line)
 
 
 @dataclass(frozen=True)
