@@ -8,7 +8,7 @@ NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketfin.functions.calendar import days_between
@@ -32,6 +32,9 @@ INSTALLMENT_BUCKETS = ("1", "2-3", "4-6", "7-12", "12+")
 LAT_RANGE = (-35.0, 5.5)
 LNG_RANGE = (-74.0, -34.0)
 
+# Payments count as high value from this quantile of all values on.
+HIGH_VALUE_QUANTILE = 0.75
+
 _ORDER_TIMESTAMPS = ("order_purchase_timestamp", "order_approved_at",
                      "order_delivered_carrier_date", "order_delivered_customer_date",
                      "order_estimated_delivery_date")
@@ -77,31 +80,34 @@ def installment_features(payments: DataFrame) -> DataFrame:
     })
 
 
-def flag_high_value_payments(payments: DataFrame, q: float = 0.75, exact: bool = True) -> DataFrame:
-    """``is_high_value_payment`` = 1 when the value is at least the lower
-    ``q``-quantile of all non-NULL payment values, else 0."""
-    threshold = lower_quantile_value(payments, "payment_value", q, exact=exact)
+def flag_high_value_payments(payments: DataFrame, threshold: Column) -> DataFrame:
+    """``is_high_value_payment`` = 1 when the value is at least ``threshold``, else 0."""
     return payments.withColumn(
         "is_high_value_payment", F.when(F.col("payment_value") >= threshold, 1).otherwise(0))
 
 
-def clean_payments(raw_payments: DataFrame, high_value_quantile: float = 0.75,
-                   exact: bool = True) -> DataFrame:
-    """One typed row per (order, payment sequence) with a known type.
+def type_payments(raw_payments: DataFrame) -> DataFrame:
+    """One typed row per (order, payment sequence) with a known type, not yet flagged.
 
     Whole numbers keep their integer part ('1.5' is 1); values must be plain
     decimals.  Zero, negative and NULL values stay.
     """
     payments = first_row_per_key(raw_payments, ["order_id", "payment_sequential"])
     payments = payments.where(~is_blank_id("order_id") & F.col("payment_type").isin(*PAYMENT_TYPES))
-    payments = payments.withColumns({
+    return installment_features(payments.withColumns({
         "payment_sequential": parse_int("payment_sequential"),
         "payment_installments": parse_int("payment_installments"),
         "payment_value": parse_number("payment_value"),
-    })
-    payments = installment_features(payments)
-    payments = flag_high_value_payments(payments, high_value_quantile, exact)
-    return conform(payments, "ods.order_payments")
+    }))
+
+
+def clean_payments(raw_payments: DataFrame, high_value_quantile: float = HIGH_VALUE_QUANTILE,
+                   exact: bool = True) -> DataFrame:
+    """The typed payments, with a flag on those at or above the lower
+    ``high_value_quantile`` of all non-NULL payment values."""
+    payments = type_payments(raw_payments)
+    threshold = lower_quantile_value(payments, "payment_value", high_value_quantile, exact=exact)
+    return conform(flag_high_value_payments(payments, threshold), "ods.order_payments")
 
 
 def clean_items(raw_items: DataFrame) -> DataFrame:

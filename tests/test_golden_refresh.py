@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from marketfin.plans import reports
 from marketfin.plans.quality import Rules
-from marketfin.plans.refresh import add_delivery, full_refresh
+from marketfin.plans.delivery import add_delivery
+from marketfin.plans.refresh import full_refresh
 from marketfin.sources.warehouse import Warehouse
 
 FILES = {
