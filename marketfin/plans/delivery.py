@@ -52,8 +52,7 @@ def add_delivery(spark: SparkSession, source_dir: str, warehouse_root: str, deli
         new: dict[str, DataFrame] = {}
 
         def load(export: str, table: str) -> None:
-            new[table] = after.write_work(exports[export], export)
-            after.write_changes(before, new[table], *key_of(table))
+            new[table] = after.write_changes(before, exports[export], *key_of(table))
 
         run_together([lambda e=export, t=table: load(e, t) for export, table in RAW_TABLES.items()], parallel_jobs)
         if not gate_passed(after.write_report(quality_gate(raw_tables(after), rules), "quality_gate")):
@@ -86,8 +85,8 @@ class _Update:
     def _keep(self, keys: DataFrame, name: str) -> DataFrame:
         return self.after.write_work(keys, name)
 
-    def _write(self, table: str, rows: DataFrame, gone: DataFrame) -> None:
-        self.after.write_changes(self.before, rows, *key_of(table), gone, SORT_KEYS.get(key_of(table)))
+    def _write(self, table: str, rows: DataFrame, gone: DataFrame) -> DataFrame:
+        return self.after.write_changes(self.before, rows, *key_of(table), gone, SORT_KEYS.get(key_of(table)))
 
     def _clean_orders(self) -> None:
         self._write("ods.orders", clean.clean_orders(within(table_of(self.after, "raw.orders"), self.orders)), self.orders)
@@ -118,8 +117,7 @@ class _Update:
         chosen = within(raw, self.customers)
         homes = _keys(chosen.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")))
         centroids = clean.zip_centroids(within(table_of(self.after, "raw.geolocation"), homes))
-        rows = self._keep(clean.clean_customers(chosen, centroids), "new_customers")
-        self._write("ods.customers", rows, self.customers)
+        rows = self._write("ods.customers", clean.clean_customers(chosen, centroids), self.customers)
         self._write("dwh.dim_customer", star.dim_customer(rows), self.customers)
 
     def _bill_totals(self, orders: DataFrame) -> DataFrame:

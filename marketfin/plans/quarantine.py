@@ -17,6 +17,10 @@ from marketfin.sources.raw import RawTables
 from marketfin.sources.warehouse import Warehouse
 
 
+#: Copies of one row that a task writes at a time.
+LOT = 100_000
+
+
 def row_outcomes(raw: DataFrame, keys: list[str], id_column: str, valid: Column) -> DataFrame:
     """``raw`` with ``outcome``, one row per raw row.
 
@@ -32,9 +36,15 @@ def row_outcomes(raw: DataFrame, keys: list[str], id_column: str, valid: Column)
     judged = distinct.withColumn("_place", place).withColumn(
         "_best", F.when(blank, "missing_id").when(F.col("_place") > 1, "duplicate")
         .when(~F.coalesce(valid, F.lit(False)), "invalid_value").otherwise("kept"))
-    copies = F.transform(F.sequence(F.lit(1), F.col("_copies")), lambda i: F.when(
+    # Copies are dealt out in bounded lots, so a row that is repeated very often is written by many tasks.
+    # The lots are small before they are unpacked; with a stated number of tasks Spark does not merge them again.
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = (judged.withColumn("_lot", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / LOT))))
+            .repartition(tasks, "_lot", *columns))
+    first = F.col("_lot") * LOT + 1
+    copies = F.transform(F.sequence(first, F.least("_copies", first + LOT - 1)), lambda i: F.when(
         (i > 1) & (F.col("_best") != "missing_id"), "duplicate").otherwise(F.col("_best")))
-    return judged.select(*columns, F.explode(copies).alias("outcome"))
+    return lots.select(*columns, F.explode(copies).alias("outcome"))
 
 
 def quarantine_rejected_rows(raw: RawTables, warehouse: Warehouse) -> DataFrame:

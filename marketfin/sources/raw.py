@@ -8,6 +8,7 @@ raw columns by name, never by position.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,8 +98,9 @@ def read_raw_csv(spark: SparkSession, path: str | list[str], table: str, multi_l
     """
     lines = csv_lines(spark, path)
     by_file = csv_headers(lines)
-    headers = [r["header"] for r in by_file.select("header").distinct().collect()]
-    if empty := len(lines.inputFiles()) - by_file.count():
+    counts = {r["header"]: r["count"] for r in by_file.groupBy("header").count().collect()}
+    headers = list(counts)
+    if empty := len(lines.inputFiles()) - sum(counts.values()):
         raise ValueError(f"{table}: {empty} export files have no header; all columns are missing")
     # One row for each file: no more than the list of files that Spark's driver holds anyway.
     records = csv_records(lines, multi_line).join(F.broadcast(by_file), "file")
@@ -138,17 +140,19 @@ def load_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet",
     own names, without ``raw_``.  ``single_line`` names the exports whose
     fields hold no line breaks: Spark can split their CSV files across tasks.
     """
-    frames = {}
-    for export, table in RAW_TABLES.items():
-        path = f"{folder.rstrip('/')}/{export}.{fmt}"
-        if fmt == "csv":
-            if if_exists(lambda: spark.read.text(path)) is None:
-                path = f"{folder.rstrip('/')}/{FILE_NAMES[export]}.csv"
-            frames[export] = read_raw_csv(spark, path, table, multi_line=export not in single_line)
-        else:
+    def load(export: str) -> DataFrame:
+        table, path = RAW_TABLES[export], f"{folder.rstrip('/')}/{export}.{fmt}"
+        if fmt != "csv":
             # Parquet resolves columns by name, so declaring the all-text
             # schema binds by name and spares a footer-reading job per table.
-            frames[export] = spark.read.schema(TABLES[table]).parquet(path)
+            return spark.read.schema(TABLES[table]).parquet(path)
+        if if_exists(lambda: spark.read.text(path)) is None:
+            path = f"{folder.rstrip('/')}/{FILE_NAMES[export]}.csv"
+        return read_raw_csv(spark, path, table, multi_line=export not in single_line)
+
+    # Each CSV export first looks for its headers, all of them at once.
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        frames = dict(zip(RAW_TABLES, pool.map(load, RAW_TABLES)))
     return RawTables.from_export_names(frames)
 
 

@@ -23,12 +23,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from marketfin.sources.files import if_exists
 from marketfin.sources.schemas import TABLES
 
-LOG = "layer string, name string, folder string, base string, keys array<string>, depth int"
+LOG = (StructType().add("layer", "string").add("name", "string").add("folder", "string").add("base", "string")
+       .add("keys", ArrayType(StringType())).add("depth", "integer"))
 
 
 def new_refresh_id() -> str:
@@ -79,7 +80,9 @@ class Warehouse:
 
     def _finish(self, entry: Entry) -> None:
         held = self.written
-        self.spark.createDataFrame([entry], LOG).coalesce(1).write.parquet(f"{self._folder}/_log/{entry.layer}.{entry.name}-{uuid.uuid4().hex[:8]}")
+        row = self.spark.range(1, numPartitions=1).select(*[
+            F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(LOG.fields, entry)])
+        row.write.parquet(f"{self._folder}/_log/{entry.layer}.{entry.name}-{uuid.uuid4().hex[:8]}")
         with self._lock:
             held[entry.layer, entry.name] = entry
 
@@ -104,22 +107,23 @@ class Warehouse:
         self._finish(base.written[layer, name])
 
     def write_changes(self, base: "Warehouse", rows: DataFrame, layer: str, name: str, gone: DataFrame | None = None,
-                      sort_keys: list[str] | None = None) -> None:
+                      sort_keys: list[str] | None = None) -> DataFrame:
         """Write a table as that of the refresh ``base`` without the keys in ``gone`` and with ``rows``.
 
-        ``gone`` has some of the table's columns (NULL is a key value like any
+        Returns the written ``rows``.  ``gone`` has some of the table's columns (NULL is a key value like any
         other); without it, rows are only added."""
         depth = base.written[layer, name].depth + 1
         if depth > self.most_parts:
             older = base.read(layer, name, rows.schema)
             older = older if gone is None else without(older, gone)
             self.write(older.unionByName(rows), layer, name, sort_keys)
-            return
+            return rows
         folder = self._place(layer, name)
         (rows.sortWithinPartitions(*sort_keys) if sort_keys else rows).write.parquet(f"{folder}/rows")
         if gone is not None:
             gone.distinct().write.parquet(f"{folder}/gone")
         self._finish(Entry(layer, name, folder, base.refresh_id, gone and gone.columns, depth))
+        return self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a finished table; a known ``schema`` spares the footer-reading

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketfin.plans import reports
-from marketfin.plans.quality import Rules
+from marketfin.plans.comparison import compare_refreshes, compare_tables
 from marketfin.plans.delivery import add_delivery
-from marketfin.plans.refresh import full_refresh
+from marketfin.plans.quality import Rules
+from marketfin.plans.refresh import full_refresh, resume_refresh
 from marketfin.sources.warehouse import Warehouse
 
 FILES = {
@@ -239,3 +240,37 @@ def test_a_delivery_is_added_once(spark, refreshed, tmp_path):
     for table in counts:
         a, b = (Warehouse.published(spark, r).read(*table.split(".")) for r in (root, whole))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_broken_off_refresh_goes_on(spark, refreshed, tmp_path):
+    exports, _, counts, whole = refreshed
+    root = str(tmp_path)
+    with pytest.raises(ValueError, match="broken off"):
+        resume_refresh(spark, root)
+    full_refresh(spark, str(exports), root, rules=NO_MINIMUMS, until="clean")
+    half = Warehouse.unfinished(spark, root)
+    spark.range(3).write.parquet(f"{root}/refresh={half.refresh_id}/dwh/dim_date/half")
+    assert Warehouse.published(spark, root) is None
+    done = {r["table_name"]: r for r in resume_refresh(spark, root, rules=NO_MINIMUMS).collect()}
+    assert {t: r["row_count"] for t, r in done.items()} == counts
+    assert {t for t, r in done.items() if r["reused"]} == {t for t in counts if t[:3] in ("raw", "ods")}
+    assert all(same_rows(Warehouse.published(spark, root).read(*t.split(".")), whole.read(*t.split(".")))
+               for t in ("dwh.dim_date", "dwh.fact_payments", "mart.payment_summary"))
+    old = Warehouse.published_id(spark, root)
+    again = resume_refresh(spark, root, step="marts", rules=NO_MINIMUMS).collect()
+    assert {r["table_name"]: r["row_count"] for r in again} == counts and sum(not r["reused"] for r in again) == 7
+    new = Warehouse.published_id(spark, root)
+    compared = compare_refreshes(spark, root, old, new, str(tmp_path / "differences")).collect()
+    assert new != old and all((r["added"], r["dropped"], r["changed"]) == (0, 0, 0) and r["unchanged"] for r in compared)
+
+
+def test_compared_values_have_their_outcome(spark):
+    old = spark.createDataFrame([("a", 1.0, "x"), (None, 2.0, None), ("gone", None, "y")], "k string, n double, t string")
+    new = spark.createDataFrame([("a", 1.0 + 1e-14, "z"), (None, 2.5, None), ("came", 3.0, None)], "k string, n double, t string")
+    found = {r["key"]["k"]: {v["column"]: v["outcome"] for v in r["values"]} for r in compare_tables(old, new, ["k"]).collect()}
+    assert found == {"a": {"n": "unchanged", "t": "changed"}, None: {"n": "changed", "t": "unchanged"},
+                     "gone": {"n": "dropped", "t": "dropped"}, "came": {"n": "added", "t": "added"}}

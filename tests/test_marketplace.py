@@ -47,3 +47,11 @@ def test_quarantine_and_cleaned_tables_hold_all_rows(spark, odd_dir, tmp_path):
             rejected = Warehouse.published(spark, str(tmp_path)).read("quarantine", name).count()
             assert counts[name, "kept"] == cleaned[name](spark, odd_dir).count()
             assert rejected + counts[name, "kept"] == table.count() == sum(n for (t, _), n in counts.items() if t == name)
+
+
+def test_a_row_repeated_very_often_is_spread(spark):
+    """Made-up row: 3 million copies, dealt to tasks in lots."""
+    rows = spark.range(3_000_000).select(F.lit("o1").alias("order_id"), F.lit("x").alias("order_status"))
+    judged = row_outcomes(rows, ["order_id"], "order_id", F.lit(True))
+    assert {tuple(r) for r in judged.groupBy("outcome").count().collect()} == {("kept", 1), ("duplicate", 2_999_999)}
+    assert judged.select(F.spark_partition_id()).distinct().count() > 1
