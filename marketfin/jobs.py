@@ -20,7 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketfin.plans import marketplace, profiling, reports
+from marketfin.plans import marketplace, profiling, reports, settlement
 from marketfin.plans.layers import Layers, parquet_keeper
 from marketfin.plans.quality import quality_gate as _quality_gate
 from marketfin.plans.quarantine import quarantine_rejected_rows as _quarantine
@@ -88,6 +88,7 @@ def mart_revenue_concentration(spark, folder): return _layers(spark, folder).mar
 def mart_payment_distribution(spark, folder): return _layers(spark, folder).mart_payment_distribution
 def mart_revenue_leakage(spark, folder): return _layers(spark, folder).mart_revenue_leakage
 def mart_category_revenue(spark, folder): return _layers(spark, folder).mart_category_revenue
+def installment_receivables(spark, folder): return _layers(spark, folder).installment_receivables
 def order_payment_reconciliation(spark, folder): return _layers(spark, folder).order_payment_reconciliation
 
 
@@ -184,6 +185,8 @@ def review_score_by_delivery(spark, folder):
     return marketplace.review_score_by_delivery(layers.fact_orders, layers.clean_reviews)
 def seller_revenue_concentration(spark, folder):
     return marketplace.seller_revenue_concentration(_layers(spark, folder).clean_items)
+def seller_settlement(spark, folder):
+    return settlement.seller_settlement(_layers(spark, folder).payment_shares)
 def freight_by_route(spark, folder):
     layers = _layers(spark, folder)
     return marketplace.freight_by_route(layers.clean_items, layers.clean_orders, layers.clean_customers, layers.raw.sellers)

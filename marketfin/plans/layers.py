@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketfin.plans import clean, marketplace, marts, star
+from marketfin.plans import clean, marketplace, marts, settlement, star
 from marketfin.plans.customers import payments_with_person
 from marketfin.sources.raw import RawTables, load_raw_tables
 
@@ -191,3 +191,11 @@ class Layers:
     @layer("clean_orders", "clean_items", "clean_payments")
     def order_payment_reconciliation(self) -> DataFrame:
         return marketplace.order_payment_reconciliation(self.clean_orders, self.clean_items, self.clean_payments)
+
+    @layer("clean_payments", "clean_items")
+    def payment_shares(self) -> DataFrame:
+        return settlement.payment_shares(self.clean_payments, self.clean_items)
+
+    @layer("payments_dated")
+    def installment_receivables(self) -> DataFrame:
+        return settlement.installment_receivables(self.payments_dated)
