@@ -106,14 +106,15 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "do
     else becomes empty.  NULL texts stay as they are.
     """
     found = find_contamination(docs, benchmark, doc_id, text, **options).where("n_hit > 0")
-    found = found.select(F.col(doc_id).alias("_doc"), F.col("text_hash").alias("_text"), F.col("hits").alias("_hits"))
-    same = docs[doc_id].eqNullSafe(found["_doc"]) & (F.xxhash64(docs[text]) == found["_text"])
+    found = found.select(F.col(doc_id).alias("doc"), F.col("text_hash").alias("hash"), "hits")
+    same = docs[doc_id].eqNullSafe(found["doc"]) & (F.xxhash64(docs[text]) == found["hash"])
     if not spans:
         return docs.join(found, same, "left_anti")
-    hit_words = F.flatten(F.transform("_hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
+    whole, hits = docs[text], found["hits"]
+    hit_words = F.flatten(F.transform(hits, lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
     # Each token is a word with the separators after it; separators before the first word are one more.
-    tokens = F.split(text, f"(?<={SEPARATOR})(?={WORD})")
-    lead = F.when(F.col(text).rlike(f"^{SEPARATOR}"), 1).otherwise(0)
+    tokens = F.split(whole, f"(?<={SEPARATOR})(?={WORD})")
+    lead = F.when(whole.rlike(f"^{SEPARATOR}"), 1).otherwise(0)
     left = F.array_join(F.filter(tokens, lambda _, i: ~F.array_contains(hit_words, i - lead)), "")
-    cleaned = F.when(F.col("_hits").isNull(), docs[text]).otherwise(left)
+    cleaned = F.when(hits.isNull(), whole).otherwise(left)
     return docs.join(found, same, "left").select(*[cleaned.alias(c) if c == text else docs[c] for c in docs.columns])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +26,16 @@ LONGEST = 5
 UNKNOWN = "und"
 
 
+def count_words(texts: Iterable[str | None]) -> Counter:
+    """How often each run of letters occurs; number signs such as ² and ½ are no letters."""
+    found = Counter(w for text in texts for w in WORD.findall((text or "").lower()))
+    for word in [w for w in found if not w.isalpha()]:
+        count = found.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            found[part] += count
+    return found
+
+
 def letter_groups(word: str, size: int) -> list[str]:
     """The runs of ``size`` letters in a word, its two ends marked by a space."""
     marked = f" {word} "
@@ -71,7 +81,7 @@ class WordModel:
             return []
 
         def guess(text: str | None) -> tuple[str, float]:
-            words = Counter(WORD.findall((text or "").lower()))
+            words = count_words([text])
             if not words or not self.languages:
                 return UNKNOWN, 0.0
             rows: list[int] = []
@@ -87,16 +97,16 @@ class WordModel:
         return guess
 
 
-def learn_languages(training: DataFrame, words: int = 100_000, groups: int = 100_000) -> WordModel:
+def learn_languages(training: DataFrame, words: int = 50_000, groups: int = 50_000) -> WordModel:
     """Count the words and letter groups of ``text`` by ``lang``.
 
-    The model keeps ``words`` words that a language has at least three times, and
-    ``groups`` letter groups: those with the largest share of any language's
-    text.  Its size does not grow with the data."""
+    For each language the model has room for ``words`` words that it has at least three
+    times, and for ``groups`` letter groups; kept are those with the largest share of
+    any language's text.  Its size grows with the languages, not with the data."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                found = Counter(w for t in texts for w in WORD.findall(t.lower()))
+                found = count_words(texts)
                 yield pd.DataFrame({"lang": lang, "term": list(found), "n": list(found.values())})
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,7 +132,8 @@ def learn_languages(training: DataFrame, words: int = 100_000, groups: int = 100
                 .where(F.col("most") >= least).orderBy(F.desc("share"), "size", "term").limit(most)
                 .select("size", "term", F.inline("counts")).toPandas())
 
-    best = [commonest(entries, words, 3), commonest(spelt, groups, 1)]
+    languages = totals["lang"].nunique()
+    best = [commonest(entries, words * languages, 3), commonest(spelt, groups * languages, 1)]
     seen.unpersist(), spelt.unpersist()
     return WordModel(pd.concat(best, ignore_index=True), totals)
 

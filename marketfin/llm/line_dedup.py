@@ -66,14 +66,15 @@ def remove_wide_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     first = places.groupBy("line").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
     extra = (places.join(first, "line")
              .where(~F.struct("doc", "version", "at").eqNullSafe(F.col("first")))
-             .groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
-             .agg(F.collect_set("at").alias("_at")))
-    joined = docs.join(extra, docs[doc_id].eqNullSafe(extra["_doc"]) & (F.xxhash64(docs[text]) == extra["_version"]), "left")
-    left = F.array_join(F.filter(F.split(docs[text], "\n"), lambda _, i: ~F.array_contains("_at", i)), "\n")
-    cleaned = F.when(F.col("_at").isNull(), docs[text]).otherwise(left)
-    removed = F.coalesce(F.size("_at"), F.lit(0))
+             .groupBy(F.col("doc"), F.col("version"))
+             .agg(F.collect_set("at").alias("places")))
+    at = extra["places"]
+    joined = docs.join(extra, docs[doc_id].eqNullSafe(extra["doc"]) & (F.xxhash64(docs[text]) == extra["version"]), "left")
+    left = F.array_join(F.filter(F.split(docs[text], "\n"), lambda _, i: ~F.array_contains(at, i)), "\n")
+    cleaned = F.when(at.isNull(), docs[text]).otherwise(left)
+    removed = F.coalesce(F.size(at), F.lit(0))
     result = joined.select(*[cleaned.alias(c) if c == text else docs[c] for c in docs.columns],
-                           F.when(F.col("_at").isNull(), 0).otherwise(removed).alias("lines_removed"))
+                           F.when(at.isNull(), 0).otherwise(removed).alias("lines_removed"))
     if drop_emptied:
         result = result.where((F.col("lines_removed") == 0) | F.col(text).rlike(r"\S"))
     return result

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketfin.session import checkpoint_root
 
-BUCKETS = 1_000_000
+#: Hashed keys are compared with a share of this many values, so a share may be tiny: the table may have any size.
+BUCKETS = 1 << 53
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +44,7 @@ def sampled(df: DataFrame, key: Column, rows: int, total: int) -> DataFrame:
     whose hashed ``key`` falls below a share."""
     if total <= rows:
         return df
-    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(BUCKETS)) < int(BUCKETS * rows / total))
+    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(BUCKETS)) < BUCKETS * rows // total)
 
 
 def split_by_crc(key: str, parts: int) -> Column:

@@ -136,6 +136,7 @@ def remove_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     repeat both, one stays.  A row with a NULL id stays only if its whole group
     has none."""
     groups = grouped_prints(docs, doc_id, text, shingle, distance)
-    kept = groups.select(F.col("first.doc").alias("_doc"), F.col("first.version").alias("_version")).distinct()
-    same = docs[doc_id].eqNullSafe(kept["_doc"]) & (F.xxhash64(docs[text]) == kept["_version"])
-    return docs.join(kept, same).dropDuplicates(["_doc", "_version"]).select(*docs.columns)
+    kept = groups.select(F.col("first.doc").alias("doc"), F.col("first.version").alias("version")).distinct()
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].alias("own"), F.xxhash64(docs[text]).alias("hash"))
+    same = rows["own"].eqNullSafe(kept["doc"]) & (rows["hash"] == kept["version"])
+    return rows.join(kept, same).dropDuplicates(["doc", "version"]).select("row.*")
