@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 from marketfin.llm.shared import stored
 
 
+#: Groups into which the occurrences of one line are dealt, so that no task gets all of a very common one.
+SPREAD = 32
+
+
+def join_lines(lines: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """``lines`` joined by ``line`` to ``chosen``, which has each line once and is copied to every group."""
+    group = F.pmod(F.xxhash64("doc", "version", "at"), F.lit(SPREAD))
+    copies = chosen.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return lines.withColumn("group", group).join(copies, ["line", "group"], how).drop("group")
+
+
 def wide_lines(lines: DataFrame, sketch_bits: int = 10) -> DataFrame:
     """Hashes (``line``) of the lines found on at least ``min_sites`` (a column, the same for
     all rows of a line) distinct ``site`` values.
@@ -35,7 +46,7 @@ def wide_lines(lines: DataFrame, sketch_bits: int = 10) -> DataFrame:
     estimates = stored(estimates, "line-spread")
     clear = estimates.where(F.col("sites") > F.col("min_sites") + band).select("line")
     near = estimates.where(F.col("sites") <= F.col("min_sites") + band).select("line")
-    exact = (lines.join(near, "line", "left_semi").select("line", "min_sites", "site").distinct()
+    exact = (join_lines(lines, near, "left_semi").select("line", "min_sites", "site").distinct()
              .groupBy("line", "min_sites").count().where(F.col("count") >= F.col("min_sites")).select("line"))
     return clear.unionByName(exact)
 
@@ -62,9 +73,9 @@ def remove_wide_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                      F.when(F.size(F.split("content", " +")) > long_words, min(long_min_sites, min_sites)).otherwise(min_sites).alias("min_sites")))
     lines = stored(lines, "lines")
     wide = stored(wide_lines(lines, sketch_bits), "wide-lines")
-    places = lines.drop("min_sites").join(wide, "line", "left_semi")
+    places = join_lines(lines.drop("min_sites"), wide, "left_semi")
     first = places.groupBy("line").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
-    extra = (places.join(first, "line")
+    extra = (join_lines(places, first, "inner")
              .where(~F.struct("doc", "version", "at").eqNullSafe(F.col("first")))
              .groupBy(F.col("doc"), F.col("version"))
              .agg(F.collect_set("at").alias("places")))
