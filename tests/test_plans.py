@@ -31,8 +31,8 @@ def test_concentration_ranks_in_slices_not_one_partition(spark, small_dir):
     plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
     # Ranks are numbered inside range slices; the only unpartitioned
     # windows run over the per-slice table.
-    assert "windowspecdefinition(_slice, _spend DESC NULLS LAST" in plan
-    assert "windowspecdefinition(_spend" not in plan
+    assert "windowspecdefinition(_slice, huge DESC NULLS LAST" in plan
+    assert "windowspecdefinition(huge" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
