@@ -82,8 +82,8 @@ def customer_recency(fact_orders: DataFrame, payments: DataFrame) -> DataFrame:
     return per_person.withColumn("recency_days", F.datediff(F.to_date(newest), F.to_date("last_order_date")))
 
 
-def clv_estimate(spend: str = "_total", values: str = "_values", orders: str = "total_orders",
-                 first: str = "first_order_date", last: str = "last_order_date") -> F.Column:
+def clv_estimate(total: str = "_total", values: str = "_values", orders: str = "total_orders",
+                 first: str = "first_order_date", last: str = "last_order_date", rough: str | None = None) -> F.Column:
     """Annualised lifetime value, rounded half away from zero:
     mean payment × 365 / max(gap, 30), where gap is the days from the first
     to the last order divided by (orders − 1), or 180 for a single order; a
@@ -92,13 +92,14 @@ def clv_estimate(spend: str = "_total", values: str = "_values", orders: str = "
     With mean = total / values, each case is one exactly rounded division:
     total·365·(orders−1) / (span·values) when gap ≥ 30, total·365 / (30·values)
     for a shorter or unknown gap, and total·365 / (180·values) for one order.
+    ``rough`` names the total as a double, for where no exact one exists.
     """
     n = F.col(orders).cast(COUNT)
     span = F.datediff(F.to_date(last), F.to_date(first)).cast(COUNT)
-    total_n = F.col(spend)["exact"].try_cast(OPERAND)
+    total_n = F.col(total).try_cast(OPERAND)
     values_n = F.col(values).cast(COUNT)
     long_gap = (n > 1) & (span >= (n - 1) * 30)
     gaps = F.when(long_gap, n - 1).otherwise(1)
     days = F.when(long_gap, span).when(n > 1, 30).otherwise(180)
     exact = rounded_quotient(total_n * gaps.cast("decimal(7,0)"), values_n * days, 2, scale=365)
-    return F.when(total_n.isNotNull(), exact).otherwise(ratio(F.col(spend)["rough"] * gaps * 365, values_n * days))
+    return F.when(total_n.isNotNull(), exact).otherwise(ratio(F.col(rough or total).cast("double") * gaps * 365, values_n * days))

@@ -76,7 +76,7 @@ def mart_high_value_customers(fact_payments: DataFrame, dim_customer: DataFrame,
         rounded("_pct_inst", 2).alias("pct_installment_usage"),
         rounded("_avg_inst", 2).alias("avg_installments"),
         "last_order_date", "first_order_date", "recency_days",
-        clv_estimate().cast("double").alias("clv_estimate"))
+        clv_estimate("_total.exact", rough="_total.rough").cast("double").alias("clv_estimate"))
     return conform(out, "mart.high_value_customers")
 
 
