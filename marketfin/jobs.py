@@ -21,6 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfin.plans import marketplace, profiling, reports, settlement
+from marketfin.plans.forecast import revenue_forecast as _forecast
+from marketfin.plans.lateness import late_delivery_risk as _late_risk
 from marketfin.plans.layers import Layers, parquet_keeper
 from marketfin.plans.quality import quality_gate as _quality_gate
 from marketfin.plans.quarantine import quarantine_rejected_rows as _quarantine
@@ -198,6 +200,15 @@ def city_revenue(spark, folder):
     return marketplace.city_revenue(layers.fact_payments, layers.dim_customer)
 
 
+# Looking ahead.
+def revenue_forecast(spark, folder):
+    layers = _layers(spark, folder)
+    return _forecast(layers.monthly_state_revenue, layers.clean_orders)
+def late_delivery_risk(spark, folder):
+    layers = _layers(spark, folder)
+    return _late_risk(layers.clean_orders, layers.clean_items, layers.clean_customers, layers.raw.sellers)
+
+
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows per export and outcome; the rejected ones are kept in a
     quarantine under the session's shared work folder."""

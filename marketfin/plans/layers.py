@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketfin.plans import clean, marketplace, marts, settlement, star
 from marketfin.plans.customers import payments_with_person
+from marketfin.plans.forecast import monthly_state_revenue
 from marketfin.sources.raw import RawTables, load_raw_tables
 
 Keeper = Callable[[DataFrame, str], DataFrame]
@@ -199,3 +200,7 @@ class Layers:
     @layer("payments_dated")
     def installment_receivables(self) -> DataFrame:
         return settlement.installment_receivables(self.payments_dated)
+
+    @layer("fact_payments")
+    def monthly_state_revenue(self) -> DataFrame:
+        return monthly_state_revenue(self.fact_payments)
