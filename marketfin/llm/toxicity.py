@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import nsmallest
+from statistics import median
 from zlib import crc32
 
 import ahocorasick
@@ -26,9 +27,11 @@ from marketfin.llm.logistic import fit_weights, sigmoid
 from marketfin.llm.shared import sampled, stored
 
 #: Words of the fixed classes, in English, German, French and Spanish.
-THREATS = "kill murder hurt destroy beat töten umbringen vernichten tuer frapper matar golpear"
+THREATS = ("kill kills killing murder murders murdering hurt hurts hurting destroy destroys destroying beat beats beating "
+           "töten töte tötet umbringen umbringe umbringt vernichten vernichte vernichtet "
+           "tuer tue tuerai frapper frappe frapperai matar mato mataré golpear golpeo golpearé")
 TARGETS = "you your yourself u they them he she him her these those du dich dir euch sie ihr ihn tu te toi vous ils elle tú usted ustedes ellos"
-NEGATIONS = "not no never neither nor isn't aren't don't nicht kein keine nie niemals ne pas jamais non nunca jamás tampoco"
+NEGATIONS = "not no never neither nor nobody cannot without nicht kein keine keiner keinen nie niemals niemand ne pas jamais non nunca jamás tampoco nadie"
 REPORTS = "said says say called calls wrote writes claimed quoted allegedly sagte sagt schrieb nannte dit disait écrit appelle dijo dice escribió llamó"
 FIXED = {word: kind for kind, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS))
          for word in words.split()}
@@ -46,13 +49,26 @@ OUTPUT = {("plain", "insult"): (1.0, 0), ("aimed", "insult"): (1.5, 0), ("soft",
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 STEMS = range(4, 9)
+#: Letters that a learned beginning leaves out at most: an inflection, not half of the word.
+ENDING = 3
+
+
+def stems(word: str, left: int | None = None) -> list[str]:
+    """The beginnings of a word, each followed by ``*``; with ``left``, those that leave out so many letters at most."""
+    return [word[:n] + "*" for n in STEMS if n <= len(word) and (left is None or len(word) <= n + left)]
+
+
+def plain(text: str | None) -> str:
+    """Lower-case text with one kind of apostrophe."""
+    return (text or "").lower().replace("\u2019", "'")
 
 
 class Grammar:
-    """The composed machine.  ``insults`` maps a word, or a beginning followed by ``*``, to its weight."""
+    """The composed machine.  ``insults`` maps a word, or a beginning followed by ``*``, to its weight; ``threat`` is
+    the weight of a threat."""
 
-    def __init__(self, insults: dict[str, float]):
-        self.insults = insults
+    def __init__(self, insults: dict[str, float], threat: float = 1.0):
+        self.insults, self.threat = insults, threat
         self.finder = ahocorasick.Automaton()
         for term in {*insults, *THREATS.split()}:
             self.finder.add_word(term.rstrip("*"), len(term.rstrip("*")))
@@ -60,8 +76,13 @@ class Grammar:
 
     def read_word(self, word: str) -> tuple[str | None, float]:
         """The lexicon's output for a word: a class and a weight."""
-        weights = [self.insults[t] for t in (word, *(word[:n] + "*" for n in STEMS)) if t in self.insults]
-        return ("insult", max(weights)) if weights else (FIXED.get(word), 1.0)
+        weights = [self.insults[t] for t in (word, *stems(word)) if t in self.insults]
+        if weights:
+            return "insult", max(weights)
+        # Contractions such as "won't" and "n'est".
+        if word.endswith("n't") or word.startswith("n'"):
+            return "negation", 0.0
+        return FIXED.get(word), self.threat
 
     def score_clause(self, clause: str) -> tuple[float, float]:
         """What the clause asserts, and what it merely denies or reports."""
@@ -76,7 +97,7 @@ class Grammar:
 
     def features(self, text: str | None) -> list[float]:
         """Log sums of the asserted and softened clauses, and whether there are any."""
-        text, done, sums = (text or "").lower(), 0, np.zeros(2)
+        text, done, sums = plain(text), 0, np.zeros(2)
         for end, size in self.finder.iter(text):
             start = end - size + 1
             if start < done or start and text[start - 1].isalpha():
@@ -94,15 +115,16 @@ def learn_insults(training: DataFrame, most: int = 5000, margin: float = 3.0) ->
 
     ``training`` has ``text`` and ``toxic``.  Texts count once for each term;
     near copies count once together: those with the same two words of smallest
-    hash and a like number of words.  A term needs
+    hash and a like number of words.  A beginning is learned from words that are
+    little longer, but every harmless word that it would hit counts against it.  A term needs
     about one in 150 toxic texts (at least five) and odds of e^margin.  At most
     ``most`` terms, the commonest, are kept."""
     def list_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = set(WORD.findall((text or "").lower()))
+                words = set(WORD.findall(plain(text)))
                 if words:
-                    terms = words | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n}
+                    terms = words.union(*(stems(w, ENDING if toxic else None) for w in words))
                     yield pd.DataFrame({"term": list(terms), "toxic": toxic}).assign(
                         words=" ".join(nsmallest(2, words, key=lambda w: crc32(w.encode("utf-8", "surrogatepass")))), n=len(words))
 
@@ -133,11 +155,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, doc_id:
     # The sample's size is bounded by the parameter, so its ids can go to every task.
     known = F.broadcast(sampled(known, F.col("id"), sample_rows, known.count()))
     sample = stored(texts.join(known, "id"), "toxicity-sample")
-    grammar_of = learn_insults(sample)
+    insults = learn_insults(sample)
+    # A threat weighs as much as a typical insult.
+    threat = median(insults.values()) if insults else 1.0
 
     def match(columns: list[str]):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            grammar = Grammar(grammar_of)
+            grammar = Grammar(insults, threat)
             for batch in batches:
                 yield batch[columns].assign(features=[grammar.features(t) for t in batch["text"]])
         return run
