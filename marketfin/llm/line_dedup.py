@@ -25,10 +25,12 @@ SPREAD = 32
 
 
 def join_lines(lines: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """``lines`` joined by ``line`` to ``chosen``, which has each line once and is copied to every group."""
+    """``lines`` joined by ``line`` to ``chosen``, which has each line once and is copied to every group.
+
+    ``chosen`` grows with the corpus and Spark sizes it without its copies, so it is never broadcast."""
     group = F.pmod(F.xxhash64("doc", "version", "at"), F.lit(SPREAD))
     copies = chosen.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    return lines.withColumn("group", group).join(copies, ["line", "group"], how).drop("group")
+    return lines.withColumn("group", group).join(copies.hint("merge"), ["line", "group"], how).drop("group")
 
 
 def wide_lines(lines: DataFrame, sketch_bits: int = 10) -> DataFrame:

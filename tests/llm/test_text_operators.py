@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketfin.llm import simhash_dedup
 from marketfin.llm.decontamination import find_contamination, remove_contaminated
 from marketfin.llm.language_id import even_shares, identify_language
-from marketfin.llm.line_dedup import remove_wide_lines
+from marketfin.llm.line_dedup import join_lines, remove_wide_lines
 from marketfin.llm.quality import learn_quality, quality_score
 from marketfin.llm.shared import sampled
 from marketfin.llm.subword import PieceLattice, decode_pieces, encode_texts
@@ -64,6 +64,14 @@ def test_wide_lines_keep_one_occurrence(spark):
     assert texts[1 + 0]["gram"] == "g" and remove_wide_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_are_never_joined_by_broadcast(spark):
+    lines = spark.createDataFrame([(i, 0, 0, i % 5) for i in range(50)], "doc long, version long, at int, line long")
+    chosen = spark.createDataFrame([(1,), (2,)], "line long")
+    joined = join_lines(lines, chosen, "left_semi")
+    assert sorted(r["doc"] for r in joined.collect()) == [i for i in range(50) if i % 5 in (1, 2)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_passages_go_from_three_sites_on(spark):
     rows = []
     for sites in range(2, 11):
