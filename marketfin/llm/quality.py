@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketfin.llm.logistic import fit_weights, sigmoid
-from marketfin.llm.shared import sampled
+from marketfin.llm.logistic import sigmoid
+from marketfin.llm.shared import stored
+from marketfin.operators.ranking import lower_quantile
 
 #: Class of each byte: 0 other, 1 lower-case letter or non-ASCII, 2 upper-case letter, 3 digit, 4 white space,
 #: 5 sentence punctuation, 6 symbol.
@@ -55,46 +56,92 @@ class Ranking:
         return sigmoid(((features - self.mean) / self.scale) @ self.weights - self.cut)
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, partners: int = 20) -> Ranking:
-    """Rank by preference pairs: every document of the rarer label meets ``partners`` of the other.
+def fit_weights(blocks: DataFrame, size: int, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
+    """Bradley-Terry weights of ``size`` scaled features, by Newton steps over all pairs.
+
+    In each row of ``blocks``, every document of ``up`` is preferred to every one of ``down``
+    (their features, one document after the other).  A step sums over the rows where they are."""
+    w = np.zeros(size)
+
+    def slopes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(1 + size + size * size)
+        for batch in batches:
+            for up, down in zip(batch["up"], batch["down"]):
+                down = down.reshape(-1, size)
+                for start in range(0, len(up), 1000 * size):
+                    part = up[start:start + 1000 * size].reshape(-1, size)
+                    lost = sigmoid(np.subtract.outer(-(part @ w), -(down @ w)))
+                    curve = lost * (1 - lost)
+                    cross = part.T @ curve @ down
+                    sums[0] += lost.size
+                    sums[1:size + 1] += down.T @ lost.sum(axis=0) - part.T @ lost.sum(axis=1)
+                    sums[size + 1:] += ((part.T * curve.sum(axis=1)) @ part + (down.T * curve.sum(axis=0)) @ down - cross - cross.T).ravel()
+        yield pd.DataFrame({"sums": [sums]})
+
+    for _ in range(steps):
+        sums = np.sum([r["sums"] for r in blocks.mapInPandas(slopes, "sums array<double>").collect()], axis=0)
+        pairs = max(sums[0], 1)
+        curve = sums[size + 1:].reshape(size, size) / pairs + ridge * np.eye(size)
+        step = np.linalg.solve(curve, sums[1:size + 1] / pairs + ridge * w)
+        w = w - step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-6:
+            break
+    return w
+
+
+def fit_ranking(measured: DataFrame, block: int = 50, partners: int = 20) -> Ranking:
+    """Rank all rows of ``measured`` (``id``, ``good``, ``features``) by preference pairs.
+
+    Documents are dealt into blocks of about ``block`` of the commoner label and at
+    least ``partners`` of the rarer one, which are in several blocks if they are few.
+    In a block, each meets all of the other label.
 
     The cut is the quantile of all strengths that equals the share of bad
     documents.  With one label only there is nothing to rank: every document
     then scores as that label."""
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    x, (up, down) = (features - mean) / scale, (np.flatnonzero(good), np.flatnonzero(~good))
-    if not len(up) or not len(down):
-        return Ranking(mean, scale, np.zeros(features.shape[1]), -2.0 if len(up) else 2.0)
-    random, pairs = np.random.default_rng(0), partners * min(len(up), len(down))
-    better, worse = (np.resize(random.permutation(side), pairs) for side in (up, down))
-    weights = fit_weights(x[better] - x[worse], ridge=1e-3)
-    strengths = np.sort(x @ weights)
-    return Ranking(mean, scale, weights, float(strengths[len(down) - 1:len(down) + 1].mean()))
+    size = len(text_features(None))
+    features = [F.col("features")[i] for i in range(size)]
+    row = measured.agg(F.count_if("good").alias("up"), F.count_if(~F.col("good")).alias("down"),
+                       F.array(*[F.avg(f) for f in features]).alias("mean"), F.array(*[F.stddev_pop(f) for f in features]).alias("scale")).first()
+    up, down = row["up"], row["down"]
+    if not up + down:
+        return Ranking(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
+    mean, scale = np.array(row["mean"]), np.array(row["scale"]) + 1e-6
+    if not up or not down:
+        return Ranking(mean, scale, np.zeros(size), -2.0 if up else 2.0)
+    blocks = math.ceil(max(up, down) / block)
+    copies = F.when(F.col("good") == (up <= down), math.ceil(partners * blocks / min(up, down))).otherwise(1)
+    scaled = F.array(*[(f - float(m)) / float(s) for f, m, s in zip(features, mean, scale)])
+    dealt = (measured.select("id", "good", scaled.alias("x"), F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+             .groupBy(F.pmod(F.xxhash64("id", "copy"), F.lit(blocks)).alias("block"))
+             .agg(*[F.flatten(F.array_sort(F.collect_list(F.when(side, F.col("x"))))).alias(name)
+                    for name, side in (("up", F.col("good")), ("down", ~F.col("good")))]))
+    weights = fit_weights(stored(dealt.select("up", "down"), "quality-pairs"), size)
+    strengths = measured.select(sum((f - float(m)) / float(s) * float(w) for f, m, s, w in zip(features, mean, scale, weights)).alias("strength"))
+    # Halves keep the ranks clear of rounding: the last bad document's, were all ranked rightly, and the next.
+    around = [lower_quantile(strengths, "strength", (down + half) / (up + down)).first()[0] for half in (-0.5, 0.5)]
+    return Ranking(mean, scale, weights, sum(around) / 2)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, training: Column | bool = True, doc_id: str = "doc_id",
-                  text: str = "text", label: str = "quality", sample_rows: int = 20_000) -> Ranking:
+                  text: str = "text", label: str = "quality") -> Ranking:
     """The ranking that the labelled documents teach.
 
-    Uses about ``sample_rows`` labelled documents at most, of those for which
-    ``training`` (a condition on the id) holds, and only their text.  Rows with
-    a NULL label or id are left out; without any, every text scores 0.5."""
-    known = labels.where(F.lit(training) if isinstance(training, bool) else training).where(F.col(label).isNotNull())
-    known = known.select(F.col(doc_id).alias("id"), (F.col(label) > 0).alias("good"))
-    # The sample's size is bounded by the parameter, so its ids can go to every task.
-    known = F.broadcast(sampled(known, F.col("id"), sample_rows, known.count()))
+    Uses all labelled documents for which ``training`` (a condition on the id)
+    holds, and only their text.  Rows with a NULL label or id are left out;
+    without any, every text scores 0.5."""
+    chosen = F.lit(training) if isinstance(training, bool) else training
+    known = labels.where(chosen).where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), (F.col(label) > 0).alias("good"))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["id", "good"]].assign(features=[text_features(t) for t in batch["text"]])
+            yield batch[["id"]].assign(features=[text_features(t) for t in batch["text"]])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    sample = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(known, "id")
-              .mapInPandas(measure, f"id {kind}, good boolean, features array<double>").toPandas())
-    if not len(sample):
-        return Ranking(np.zeros(10), np.ones(10), np.zeros(10), 0.0)
-    sample = sample.sort_values("id", kind="stable")
-    return fit_ranking(np.stack(sample["features"]), sample["good"].to_numpy(bool))
+    # Texts are measured where they are; only their features travel to the labels.
+    features = (docs.where(chosen).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+                .mapInPandas(measure, f"id {kind}, features array<double>"))
+    return fit_ranking(stored(features.join(known, "id"), "quality-features"))
 
 
 def quality_score(model: Ranking, text: Column) -> Column:

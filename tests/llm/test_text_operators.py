@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketfin.llm import simhash_dedup
+from marketfin.llm import logistic, quality, simhash_dedup
 from marketfin.llm.decontamination import find_contamination, remove_contaminated
 from marketfin.llm.language_id import even_shares, identify_language
 from marketfin.llm.line_dedup import join_lines, remove_wide_lines
-from marketfin.llm.quality import learn_quality, quality_score
+from marketfin.llm.quality import fit_ranking, learn_quality, quality_score, text_features
 from marketfin.llm.shared import sampled
 from marketfin.llm.subword import PieceLattice, decode_pieces, encode_texts
 from marketfin.llm.toxicity import Grammar, score_toxicity, stems
@@ -120,6 +120,26 @@ def test_quality_ranks_unseen_texts(spark):
     assert docs.select(quality_score(none, F.col("text")).alias("s")).distinct().collect() == [(0.5,)]
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """More labelled rows than one block of pairs holds, with one label much rarer."""
+    size = len(text_features(None))
+    rows = [(i, i % 100 == 0, [float(i % 100 == 0) + i % 7] + [float(i % (k + 2)) for k in range(1, size)]) for i in range(25_000)]
+    measured = spark.createDataFrame(rows, "id long, good boolean, features array<double>")
+    model = fit_ranking(measured)
+    x = np.array([r[2] for r in rows])
+    assert np.allclose(model.mean, x.mean(axis=0)) and np.allclose(model.scale, x.std(axis=0) + 1e-6)
+    strengths = np.sort((x - model.mean) / model.scale @ model.weights)
+    assert np.isclose(model.cut, strengths[24_749:24_751].mean()) and model.weights[0] > 0
+
+
+def test_pair_weights_minimise_the_loss_of_all_pairs(spark):
+    random = np.random.default_rng(1)
+    blocks = [(random.normal(0.4, 1, (n, 3)), random.normal(0, 1, (m, 3))) for n, m in ((30, 5), (7, 40), (3, 0))]
+    table = spark.createDataFrame([(u.ravel().tolist(), d.ravel().tolist()) for u, d in blocks], "up array<double>, down array<double>")
+    pairs = np.concatenate([(u[:, None] - d[None]).reshape(-1, 3) for u, d in blocks])
+    assert np.allclose(quality.fit_weights(table, 3), logistic.fit_weights(pairs, ridge=1e-3), atol=1e-6)
+
+
 def test_grammar_scores_clauses():
     grammar = Grammar({"rotter": 2.0, "scoun*": 3.0})
     assert grammar.score_clause("what a rotter") == (2.0, 0.0)
