@@ -47,3 +47,8 @@ def test_unused_high_value_flag_is_pruned(spark, small_dir):
     # quantile behind it must not be planned at all.
     logical = lazy(spark, small_dir).mart_payment_summary._jdf.queryExecution().optimizedPlan().toString()
     assert "scalar-subquery" not in logical.lower()
+
+
+def test_geographic_mart_reads_no_order_lines(spark, small_dir):
+    read = " ".join(lazy(spark, small_dir).mart_geo_payment.inputFiles())
+    assert "raw_order_payments" in read and "raw_order_items" not in read
