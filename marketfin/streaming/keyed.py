@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,12 +37,14 @@ def best_row_changes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     out_schema = StructType([StructField("_sign", IntegerType())] +
                             [StructField(c, StringType()) for c in keys + others])
     state_schema = StructType([StructField(c, StringType()) for c in others])
+    names = pd.Index(out_schema.names)
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         old = tuple(state.get) if state.exists else None
         best = old
+        # Most keys have one row, so what pandas takes for each call counts: one array in, one out.
         for pdf in batches:
-            for row in pdf[others].itertuples(index=False, name=None):
+            for row in pdf.to_numpy(object)[:, len(keys):].tolist():
                 row = tuple(_clean(v) for v in row)
                 if best is None or _rank(row) < _rank(best):
                     best = row
@@ -52,7 +55,7 @@ def best_row_changes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         if old is not None:
             rows.append((-1, *key, *old))
         rows.append((1, *key, *best))
-        yield pd.DataFrame(rows, columns=["_sign"] + keys + others)
+        yield pd.DataFrame(np.array(rows, dtype=object), columns=names)
 
-    return stream.groupBy(*keys).applyInPandasWithState(
+    return stream.select(*keys, *others).groupBy(*keys).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
