@@ -7,6 +7,7 @@ import pytest
 from marketfin.plans import clean
 from marketfin.sources.schemas import TABLES
 from marketfin.streaming.ingest import ingest_available, ingested_row_counts, read_ingested
+from marketfin.streaming.keyed import best_row_changes
 from marketfin.streaming.totals import (daily_order_status_counts, payment_type_totals,
                                         start_daily_order_status_counts, start_payment_type_totals)
 
@@ -82,3 +83,24 @@ def test_file_ingest_loads_each_file_once(spark, tmp_path):
     rows = {r["seller_id"]: tuple(r) for r in read_ingested(spark, raw, "raw_sellers").collect()}
     assert rows == {"s1": ("s1", "01001", "x, y", "SP"), "s2": ("s2", "20001", None, "RJ")}
     assert ingested_row_counts(spark, raw, ["raw_sellers"]).first()["row_count"] == 2
+
+
+def test_many_keys_share_few_state_entries(spark, tmp_path):
+    source, columns = tmp_path / "landing", "k string, part string, value string"
+    first = [(f"k{i}", None if i % 7 == 0 else "1", f"{i + 1000}") for i in range(300)]
+    second = [(k, part, "0" if i % 2 else "9999") for i, (k, part, _) in enumerate(first)] + [("new", "1", None)]
+    found = {}
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, columns).write.parquet(str(source / f"d{i}"))
+        changes = best_row_changes(spark.readStream.schema(columns).parquet(f"{source}/*"), ["k", "part"], entries=4)
+
+        def fold(batch, _):
+            for row in batch.collect():
+                found[tuple(row)[1:]] = found.get(tuple(row)[1:], 0) + row["_sign"]
+
+        query = changes.writeStream.option("checkpointLocation", str(tmp_path / "state")).foreachBatch(fold).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    best = {(k, part): min(a, b) for (k, part, a), (_, _, b) in zip(first, second)} | {("new", "1"): None}
+    assert {row for row, count in found.items() if count} == {(*key, value) for key, value in best.items()}
+    assert set(found.values()) == {0, 1}
