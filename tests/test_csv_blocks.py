@@ -65,3 +65,12 @@ def test_headers_may_be_quoted_and_differ(spark, tmp_path):
     (tmp_path / "c.csv").write_text("")
     with pytest.raises(ValueError, match="missing"):
         read_raw_csv(spark, str(tmp_path), "raw.sellers")
+
+
+def test_lines_are_shuffled_only_for_fields_with_line_breaks(spark, small_blocks, tmp_path):
+    lines = [",".join(COLUMNS)] + [f'{i},"x, ""y""",z,' for i in range(100)]
+    for name, broken in (("plain", ""), ("broken", '\n100,"x\ny",z,')):
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + broken)
+        found = read_raw_csv(spark, str(tmp_path / f"{name}.csv"), "raw.sellers")
+        assert rows(found) == rows(read_whole(spark, str(tmp_path / f"{name}.csv")))
+        assert ("Window" in found._jdf.queryExecution().toString()) == bool(broken)
