@@ -1,11 +1,14 @@
 """The main text of web pages.
 
-A page is split into blocks (paragraphs, headings, list items and the like).
-Where the markup says what a block is, that decides: text of an ``article`` or
-``main`` element stays, text of menus, footers, forms, adverts and so on goes.
-Blocks that no element explains are settled by page differencing: pages of a
-host are sorted by URL path, each page is aligned with its nearest neighbour
-by longest common subsequence, and the blocks both have are the site's own.
+Pages are told from their site by page differencing.  A page is split into
+blocks (paragraphs, headings, list items and the like), the pages of a host are
+sorted by URL path, and every page is aligned with its nearest neighbour by
+longest common subsequence: blocks that both have are the site's own.
+
+Markup corrects what a comparison cannot know.  Menus, footers, forms, adverts
+and so on go even if they differ from page to page, and so does all text beside
+an ``article`` or ``main`` element.  Its paragraphs and headings stay even if
+another page quotes them.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from __future__ import annotations
 import html
 import os
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -33,6 +35,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 RAW = set("script style textarea title noscript iframe template svg".split())
 MAIN = {"article", "main"}
 WHOLE = {"html", "body"}
+#: Elements that may hold anything: text right at their start may be a notice as well as a paragraph.
+BOXES = {"div", "section"}
 #: Elements, and whole names in class, id or role, whose text is not the page's own.
 APART = set("nav header footer aside form menu dialog button select head".split())
 APART_NAMES = set("ad ads advert advertisement sponsored promo banner cookie cookies consent notice popup modal newsletter nav "
@@ -90,20 +94,46 @@ class Markup:
         return None
 
 
+#: What markup says of a block: it goes, the comparison with other pages decides, or it stays.
+GOES, COMPARED, STAYS = range(3)
+
+
 def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
-    """The blocks inside an article, and those of the page that no element explains.
+    """The blocks inside an article, and those of the page that no element explains."""
+    blocks = zoned_blocks(page)
+    return [text for text, zone, _ in blocks if zone == article_zone(blocks)], [text for text, zone, _ in blocks if zone == "open"]
+
+
+def article_zone(blocks: list[tuple[str, str, bool]]) -> str | None:
+    """The zone that holds the page's article.
 
     An article in an element whose name sets it apart (a comment or teaser, or
     the page's own in an oddly named frame) counts if there is no other."""
+    zones = {zone for _, zone, _ in blocks}
+    return next((zone for zone in ("main", "framed") if zone in zones), None)
+
+
+def marked_blocks(page: str | None) -> tuple[list[str], list[int]]:
+    """All blocks of the page in order, and what markup says of each."""
+    blocks = zoned_blocks(page)
+    article = article_zone(blocks)
+    return [text for text, _, _ in blocks], [
+        GOES if zone != (article or "open") else COMPARED if boxed or not article else STAYS for _, zone, boxed in blocks]
+
+
+def zoned_blocks(page: str | None) -> list[tuple[str, str, bool]]:
+    """Each block's text, its zone (in an article: main or framed; explained by no element: open;
+    else apart or named) and whether it stands right at the start of a box."""
     page = page or ""
-    blocks: dict[str, list[str]] = {"main": [], "framed": [], "open": []}
+    blocks: list[tuple[str, str, bool]] = []
     text: list[str] = []
+    boxed = False
     stack: list[tuple[str, str]] = []  # open elements that set a zone, with the zone around them
     zone, at = "open", 0
 
     def end_block() -> None:
-        if zone in blocks and (block := " ".join(html.unescape("".join(text)).split())):
-            blocks[zone].append(block)
+        if block := " ".join(html.unescape("".join(text)).split()):
+            blocks.append((block, zone, boxed))
         text.clear()
 
     marks = Markup(page)
@@ -118,6 +148,7 @@ def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
                 text.append(" ")
             continue
         end_block()
+        boxed = not closing and tag in BOXES
         if closing:
             if any(tag == name for name, _ in stack):
                 while True:
@@ -143,29 +174,43 @@ def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
     cut = re.compile("<[!/?a-zA-Z]").search(page, max(at, marks.last + 1))  # a tag that the page's end cuts off
     text.append(page[at:cut.start() if cut else len(page)])
     end_block()
-    return blocks["main"] or blocks["framed"], blocks["open"]
+    return blocks
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
-    """Indexes in ``a`` of a longest common subsequence with ``b``."""
-    places = defaultdict(list)
-    for i, line in enumerate(b):
-        places[line].append(i)
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
-            k = bisect_left(ends, j)
-            link = (i, chains[k - 1] if k else None)
-            if k == len(ends):
-                ends.append(j)
-                chains.append(link)
-            else:
-                ends[k], chains[k] = j, link
-    shared, link = set(), chains[-1] if chains else None
-    while link:
-        shared.add(link[0])
-        link = link[1]
+    """Indexes in ``a`` of a longest common subsequence with ``b``.
+
+    A row of the usual table is one number with a bit for each line of ``b``, so
+    pages that repeat a line thousands of times (table cells) take no longer."""
+    start = end = 0
+    shortest = min(len(a), len(b))
+    while start < shortest and a[start] == b[start]:
+        start += 1
+    while end < shortest - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    shared = {*range(start), *range(len(a) - end, len(a))}
+    known = set(a[start:len(a) - end])
+    places: dict[str, int] = defaultdict(int)
+    width = 0
+    for line in b[start:len(b) - end]:
+        if line in known:
+            places[line] |= 1 << width
+            width += 1
+    lines = [i for i in range(start, len(a) - end) if a[i] in places]
+    full = (1 << width) - 1
+    rows = [full]  # a cleared bit: the subsequence grows by one at this line of b
+    for i in lines:
+        hits = rows[-1] & places[a[i]]
+        rows.append((rows[-1] + hits | rows[-1] - hits) & full)
+    row, column = len(lines), width
+    while row and column:
+        if rows[row] >> column - 1 & 1:
+            column -= 1
+        else:
+            row -= 1
+            if rows[row] >> column - 1 & 1:
+                shared.add(lines[row])
+                column -= 1
     return shared
 
 
@@ -173,12 +218,14 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     """One row per row of ``pages``: its id and URL, ``text`` and ``n_chars`` (code points).
 
     Character references are decoded, white space in a block becomes one space,
-    and blocks are joined by ``\\n`` in page order.  A page with an article keeps
-    the article's blocks.  Any other page keeps its unexplained blocks without
-    those that it shares, in the same order, with the neighbour (previous or
-    next in path order, on the same host) whose path agrees longest; of two such neighbours, the previous.  A page
-    whose blocks are all shared, such as a repeated row, keeps them.  NULL and
-    empty pages give an empty text; a NULL URL is a host of its own.
+    and blocks are joined by ``\\n`` in page order.  Every page is compared with
+    the neighbour (previous or next in path order, on the same host) whose path
+    agrees longest; of two such neighbours, the previous.  Blocks that both have
+    in the same order go, unless they are paragraphs, headings or the like of the
+    page's article.  Of a page with an article only the article is kept, of any
+    other all that is not marked as menu, advert and so on.  A page that would
+    have no block of its own, such as a repeated row, keeps the shared ones.
+    NULL and empty pages give an empty text; a NULL URL is a host of its own.
     """
     chosen = (pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), F.col(page).alias("page"))
               .withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url"))))
@@ -192,8 +239,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [page_blocks(p) for p in batch["page"]]
-            own = batch.drop(columns="page").assign(main=[m for m, _ in found], open=[[] if m else o for m, o in found], guest=False)
+            found = [marked_blocks(p) for p in batch["page"]]
+            own = batch.drop(columns="page").assign(blocks=[b for b, _ in found], marks=[m for _, m in found], guest=False)
             yield own
             for ends, step in ((firsts, -1), (lasts, 1)):
                 if len(end := own[own["place"].isin(ends)]):
@@ -202,7 +249,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     blocks = (chosen.withColumn("place", placed).withColumn("part", part("place"))
               .select("id", "url", "host", "path", "place", "part", "page")
               .mapInPandas(split, f"id {kind}, url string, host string, path string, place string, part int, "
-                                  "main array<string>, open array<string>, guest boolean"))
+                                  "blocks array<string>, marks array<int>, guest boolean"))
     order = blocks.repartition("part").sortWithinPartitions("part", "place", "id")
 
     def difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,7 +258,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
         while here is not None:
             after = next(rows, None)
             if not here.guest:
-                done.append((here.id, here.url, "\n".join(here.main if len(here.main) else _own_blocks(before, here, after))))
+                done.append((here.id, here.url, "\n".join(_own_blocks(before, here, after))))
             before, here = here, after
             if len(done) == 1000 or done and here is None:
                 yield pd.DataFrame(done, columns=["id", "url", "text"])
@@ -222,10 +269,12 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
 
 
 def _own_blocks(before, page, after) -> list[str]:
-    """The open blocks of ``page`` that its nearest neighbour does not have."""
+    """The blocks of ``page`` that its nearest neighbour does not have or that markup keeps."""
+    blocks, marks = list(page.blocks), list(page.marks)
     near = [n for n in (before, after) if n is not None and (n.part, n.host) == (page.part, page.host)]
-    if not near or not len(page.open):
-        return list(page.open)
-    partner = max(near, key=lambda n: len(os.path.commonprefix([n.path, page.path])))
-    shared = common_lines(list(page.open), list(partner.open))
-    return [b for i, b in enumerate(page.open) if i not in shared] or list(page.open)
+    partner = max(near, key=lambda n: len(os.path.commonprefix([n.path, page.path])), default=None)
+    shared = common_lines(blocks, list(partner.blocks)) if partner else set()
+    kept = [i for i, mark in enumerate(marks) if mark != GOES]
+    if shared.issuperset(kept):
+        return [blocks[i] for i in kept]
+    return [blocks[i] for i in kept if marks[i] == STAYS or i not in shared]

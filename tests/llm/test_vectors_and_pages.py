@@ -86,6 +86,17 @@ def test_every_page_sees_its_neighbours(spark):
     assert sorted((r["page_id"], r["text"]) for r in got) == [(i, f"Story {i}") for i in range(150)]
 
 
+def test_articles_are_compared_too(spark):
+    """No name or element tells the repeated notice from the article around it; only the other page does."""
+    page = ("<nav><li>Home</li></nav><article><h1>Report {0}</h1><div class=x7>Sign up for our letter</div><p>As always.</p>"
+            "<div>Story {0}</div></article><footer>Imprint</footer>")
+    rows = [(i, f"http://h.org/{i}", page.format(i)) for i in range(3)]
+    rows += [(i, "http://copies.org/1", page.format(9)) for i in (10, 11, 12)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == ({i: f"Report {i}\nAs always.\nStory {i}" for i in range(3)}
+                   | {i: "Report 9\nSign up for our letter\nAs always.\nStory 9" for i in (10, 11, 12)})
+
+
 def test_names_never_set_the_article_apart():
     story = "<article><p>Story</p><p class='share-price'>Price</p><section id=related-work>Work</section></article>"
     for frame in ("<body class='no-sidebar'>{}</body>", "<body class=sidebar>{}</body>", "<div class='has-comments'>{}</div>",
@@ -102,6 +113,22 @@ def test_common_lines_are_a_longest_subsequence():
     assert common_lines([], ["a"]) == set()
 
 
+def test_common_lines_of_random_and_repetitive_pages():
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        a, b = ([str(x) for x in random.integers(0, 4, random.integers(0, 12))] for _ in range(2))
+        lengths = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                lengths[i + 1, j + 1] = lengths[i, j] + 1 if x == y else max(lengths[i, j + 1], lengths[i + 1, j])
+        shared = sorted(common_lines(a, b))
+        rest = iter(b)
+        assert len(shared) == lengths[-1, -1] and all(a[i] in rest for i in shared)
+    start = time.perf_counter()
+    assert len(common_lines(["a", *["0"] * 6000, "b"], ["c", *["0"] * 5000, "d"])) == 5000
+    assert time.perf_counter() - start < 5
+
+
 @pytest.mark.parametrize("piece", ["<a b ", '<a b "', "<a ' ", "<!x ", "<a \"'"])
 def test_broken_markup_is_read_in_linear_time(piece):
     start = time.perf_counter()
