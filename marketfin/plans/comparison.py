@@ -30,7 +30,7 @@ KEYS = {
 #: Columns from quantile sketches, which may differ between equal inputs.
 APPROXIMATE = {"avg_lat", "avg_lng", "p10", "p25", "p50_median", "p75", "p90"}
 
-OUTCOMES = ("added", "dropped", "changed", "unchanged")
+OUTCOMES = ("added", "dropped", "changed")
 
 
 def _equal(old: Column, new: Column, text: bool) -> Column:
@@ -71,14 +71,19 @@ def compare_refreshes(spark: SparkSession, warehouse_root: str, old: str, new: s
 
     def compare(table: str) -> DataFrame:
         layer, name = table.split(".")
-        compared = compare_tables(*[wh.read(layer, name, TABLES[table]) for wh in versions], KEYS[table], APPROXIMATE)
+        before, after = (wh.read(layer, name, TABLES[table]) for wh in versions)
         folder = f"{differences.rstrip('/')}/{name}"
-        compared.select("key", F.explode(F.filter("values", lambda v: v["outcome"] != "unchanged")).alias("v")).select(
-            F.lit(table).alias("table_name"), "key", "v.*").write.parquet(folder)
+        moved = (compare_tables(before, after, KEYS[table], APPROXIMATE)
+                 .select("key", F.explode(F.filter("values", lambda v: v["outcome"] != "unchanged")).alias("v"))
+                 .select(F.lit(table).alias("table_name"), "key", "v.*"))
+        moved.write.parquet(folder)
+        # Counted from what was written, so that the two versions are joined only once.
         columns = [c for c in TABLES[table].names if c not in KEYS[table] and c not in APPROXIMATE]
-        counts = compared.agg(*[F.struct(F.lit(c).alias("column_name"), *[
-            F.count_if(F.col("values")[i]["outcome"] == o).alias(o) for o in OUTCOMES]).alias(c) for i, c in enumerate(columns)])
-        return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*columns)))
+        counts = spark.read.schema(moved.schema).parquet(folder).agg(*[F.struct(F.lit(c).alias("column_name"), *[
+            F.count_if((F.col("column") == c) & (F.col("outcome") == o)).alias(o) for o in OUTCOMES]).alias(c) for c in columns])
+        rows = after.agg(F.count(F.lit(1))).scalar()
+        return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*columns))).withColumn(
+            "unchanged", rows - F.col("added") - F.col("changed"))
 
     with ThreadPoolExecutor(max_workers=len(KEYS)) as pool:
         return reduce(DataFrame.unionByName, pool.map(compare, KEYS))

@@ -115,7 +115,7 @@ class _Update:
         self.customers = self._keep(_keys(self.new["raw.customers"].select("customer_id"), within(old, zips).select("customer_id")),
                                     "changed_customers")
         chosen = within(raw, self.customers)
-        homes = _keys(chosen.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")))
+        homes = self._keep(_keys(chosen.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix"))), "changed_zips")
         centroids = clean.zip_centroids(within(table_of(self.after, "raw.geolocation"), homes))
         rows = self._write("ods.customers", clean.clean_customers(chosen, centroids), self.customers)
         self._write("dwh.dim_customer", star.dim_customer(rows), self.customers)
@@ -136,7 +136,9 @@ class _Update:
     def _person_payments(self, paid: DataFrame) -> None:
         rows = within(table_of(self.after, "dwh.fact_payments"), paid)
         people = within(table_of(self.after, "dwh.dim_customer"), rows.select("customer_id").distinct())
-        self._write("work.person_payments", payments_with_person(rows, people), paid)
+        rows = payments_with_person(rows, people)
+        # Written whole: the marts read it many times, and each time would look for the changed keys again.
+        self.after.write(without(table_of(self.before, "work.person_payments"), paid).unionByName(rows), *key_of("work.person_payments"))
 
     def _payment_summary(self, paid: DataFrame) -> None:
         """Months in which a payment came, went or changed."""

@@ -82,7 +82,9 @@ def _builders(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
         "ods.orders": lambda: clean.clean_orders(t("raw.orders")),
         "ods.order_payments": lambda: clean.clean_payments(t("raw.order_payments")),
         "ods.order_items": lambda: clean.clean_items(t("raw.order_items")),
-        "ods.customers": lambda: clean.clean_customers(t("raw.customers"), clean.zip_centroids(t("raw.geolocation"))),
+        # Once written, the few zip prefixes are known to be few, and customers need no shuffle to meet them.
+        "ods.customers": lambda: clean.clean_customers(
+            t("raw.customers"), wh.write_work(clean.zip_centroids(t("raw.geolocation")), "zip_centroids")),
         "dwh.dim_customer": lambda: star.dim_customer(t("ods.customers")),
         "dwh.dim_date": lambda: star.dim_date(t("ods.orders")),
         "dwh.dim_payment_method": lambda: star.dim_payment_method(t("ods.order_payments")),

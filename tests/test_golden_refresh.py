@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketfin.plans import reports
-from marketfin.plans.comparison import compare_refreshes, compare_tables
+from marketfin.plans.comparison import APPROXIMATE, KEYS, compare_refreshes, compare_tables
 from marketfin.plans.delivery import add_delivery
 from marketfin.plans.quality import Rules
 from marketfin.plans.refresh import full_refresh, resume_refresh
+from marketfin.sources.schemas import TABLES
 from marketfin.sources.warehouse import Warehouse
 
 FILES = {
@@ -268,6 +269,25 @@ def test_a_broken_off_refresh_goes_on(spark, refreshed, tmp_path):
     assert new != old and all((r["added"], r["dropped"], r["changed"]) == (0, 0, 0) and r["unchanged"] for r in compared)
 
 
+def test_compared_marts_are_joined_once(spark, tmp_path):
+    """The counts come from the written differences, so they need no join of their own."""
+    root, versions = str(tmp_path / "warehouse"), []
+    for change in (0, 1):
+        wh = Warehouse(spark, root)
+        for table in KEYS:
+            df = spark.createDataFrame([tuple(f.name if f.dataType.typeName() == "string" else None for f in TABLES[table])], TABLES[table])
+            if change:  # the same row with another figure, and one with a new key
+                figure = next(f.name for f in TABLES[table] if f.dataType.typeName() == "double" and f.name not in APPROXIMATE)
+                df = df.union(df.withColumn(KEYS[table][0], F.lit("new"))).withColumn(figure, F.lit(1.0))
+            wh.write(df, *table.split("."))
+        versions.append(wh.refresh_id)
+    compared = compare_refreshes(spark, root, *versions, str(tmp_path / "differences"))
+    assert "Join" not in compared._jdf.queryExecution().optimizedPlan().toString()
+    found = compared.collect()
+    assert {r["table_name"] for r in found} == set(KEYS) and all((r["added"], r["dropped"]) == (1, 0) for r in found)
+    assert all(r["changed"] + r["unchanged"] == 1 for r in found) and sum(r["changed"] for r in found) == len(KEYS)
+
+
 def test_compared_values_have_their_outcome(spark):
     old = spark.createDataFrame([("a", 1.0, "x"), (None, 2.0, None), ("gone", None, "y")], "k string, n double, t string")
     new = spark.createDataFrame([("a", 1.0 + 1e-14, "z"), (None, 2.5, None), ("came", 3.0, None)], "k string, n double, t string")
